@@ -55,6 +55,11 @@ def parse_json(text: Column | str, schema: T.DataType) -> Column:
     return F.from_json(text, schema)
 
 
+def is_valid_json(text: Column | str) -> Column:
+    """True when the text is valid JSON of any kind (object, array, number, string, null)."""
+    return F.get_json_object(text, "$").isNotNull()
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one valid JSON object."""
     return F.from_json(text, _OBJECT_OF_TEXT).isNotNull()

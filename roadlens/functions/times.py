@@ -21,7 +21,8 @@ def parse_instant(text: Column | str) -> Column:
 def parse_wall_time_as_utc(text: Column | str) -> Column:
     """Zone-less wall-clock text (``2025-11-14T16:15``) read as a UTC time; NULL if invalid."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(F.concat(col, F.lit("Z")))
+    # Parsed as wall time of the session zone, then the same wall time is taken in UTC.
+    return F.from_utc_timestamp(F.try_to_timestamp(col), F.current_timezone())
 
 
 def hour_floor(ts: Column | str) -> Column:

@@ -225,7 +225,7 @@ def traffic_payload_stats(fetches: DataFrame) -> DataFrame:
         "ingest_id",
         "ingest_timestamp",
         F.coalesce(F.octet_length("raw_payload"), F.lit(0)).cast("bigint").alias("payload_bytes"),
-        payloads.is_json_object("raw_payload").alias("valid_json"),
+        payloads.is_valid_json("raw_payload").alias("valid_json"),
         F.coalesce(F.size(stations), F.lit(0)).alias("_stations"),
         F.size(sensors).cast("bigint").alias("readings"),
         F.size(F.filter(sensors, lambda v: v["value"].isNull())).cast("bigint").alias("null_values"),
@@ -270,7 +270,7 @@ def weather_parse_failures(fetches: DataFrame) -> DataFrame:
     """Landed weather rows without usable current weather: unparseable, no current, or partial."""
     current = payloads.json_member("raw_payload", "current")
     current_is_object = payloads.is_json_object(current)
-    parsed = parse_weather(fetches.withColumn("_valid", payloads.is_json_object("raw_payload")).withColumn(
+    parsed = parse_weather(fetches.withColumn("_valid", payloads.is_valid_json("raw_payload")).withColumn(
         "_has_current", F.coalesce(current_is_object, F.lit(False))
     ), "ingest_id", "_valid", "_has_current")
     any_null = None

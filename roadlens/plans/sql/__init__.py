@@ -1,8 +1,11 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``<query>.sql`` file computes the result of the query of that name from the landed tables,
-registered as views under their own names. Tests run the SQL in DuckDB and compare the rows with
-the Spark job; the SQL shares no code with the jobs.
+Each ``<query>.sql`` file is the final part of a statement that computes the result of the
+query of that name from the landed tables, registered as views under their own names. The
+shared common table expressions (locations, stations, nearest location, weather snapshot,
+metrics, enriched rows, report) live in ``_common.sql``; a query file either starts with a
+``SELECT`` over them or with ``,`` to add CTEs of its own. Tests run the SQL in DuckDB and
+compare the rows with the Spark job; the SQL shares no code with the jobs.
 """
 
 from __future__ import annotations
@@ -10,10 +13,19 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _compose(common: str, body: str) -> str:
+    body = body.strip()
+    joiner = "\n" if body.startswith(",") else "\n"
+    return f"WITH {common.strip()}{joiner}{body}\n"
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name to DuckDB SQL, for every query that has a reference statement."""
+    """Query name to complete DuckDB SQL, for every query that has a reference statement."""
+    files = {e.name: e for e in resources.files(__name__).iterdir() if e.name.endswith(".sql")}
+    common = files["_common.sql"].read_text(encoding="utf-8")
     out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    for name, entry in files.items():
+        if name.startswith("_"):
+            continue
+        out[name[: -len(".sql")]] = _compose(common, entry.read_text(encoding="utf-8"))
     return dict(sorted(out.items()))

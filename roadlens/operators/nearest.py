@@ -4,9 +4,11 @@ Locations are bucketed into square grid cells of side ``g`` degrees. Each statio
 the locations in its own cell and the eight around it (an equi-join on cell keys against the
 small location dimension). Every location outside that 3 x 3 block is at least ``g`` away in
 latitude or longitude, so when the k-th best candidate is closer than that bound the answer is
-exact, ties included. Stations that are not yet resolved move to a coarser grid; a last level
-compares the few remaining stations with every location. The work per station is bounded by
-the local location density instead of the size of the location table.
+exact, ties included. Stations that are not yet resolved move to a coarser grid (4x per level).
+The last level's cells are at least twice the largest coordinate in use, so every location lies
+in every station's block there and the answer is exact without a bound check; only stations far
+from all locations ever reach it. The work per station is bounded by the local location
+density instead of the size of the location table, and every level is a hash join on cell keys.
 
 For great-circle distance, cells are latitude bands (all longitudes), which keeps the bound
 valid across the antimeridian: a location two bands away is at least ``R * g`` (radians) away.
@@ -46,19 +48,15 @@ def _order_key(metric: str, dist: Column) -> Column:
     return F.round(dist, 9) if metric == "haversine" else dist
 
 
-def _cells(cell: float | None, metric: str, lat: str, lon: str) -> tuple[Column, Column]:
-    if cell is None:
-        return F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+def _cells(cell: float, metric: str, lat: str, lon: str) -> tuple[Column, Column]:
     ci = F.floor(F.col(lat) / cell)
     cj = F.lit(0).cast("bigint") if metric == "haversine" else F.floor(F.col(lon) / cell)
     return ci, cj
 
 
-def _neighbour_cells(cell: float | None, metric: str) -> Column:
+def _neighbour_cells(cell: float, metric: str) -> Column:
     ci, cj = _cells(cell, metric, "latitude", "longitude")
-    if cell is None:
-        offsets = [(0, 0)]
-    elif metric == "haversine":
+    if metric == "haversine":
         offsets = [(d, 0) for d in (-1, 0, 1)]
     else:
         offsets = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
@@ -67,6 +65,22 @@ def _neighbour_cells(cell: float | None, metric: str) -> Column:
     )
 
 
+def _extent(df: DataFrame, lat: str, lon: str) -> float:
+    """Largest absolute finite coordinate of a table (0 when there is none)."""
+    big = F.greatest(F.abs(F.col(lat)), F.abs(F.col(lon)))
+    finite = ~(F.isnan(F.col(lat)) | F.isnan(F.col(lon)))
+    value = df.filter(finite).agg(F.max(big).alias("m")).first()["m"]
+    return 0.0 if value is None or math.isinf(value) else float(value)
+
+
+def grid_levels(cells: tuple[float, ...], extent: float, growth: float = 4.0) -> list[float]:
+    """Cell sizes to try, ending with one at least twice the coordinate extent."""
+    levels = list(cells)
+    while levels[-1] < 2.0 * extent:
+        levels.append(levels[-1] * growth)
+    return levels
+
+
 def nearest_locations(
     points: DataFrame,
     locations: DataFrame,
@@ -87,9 +101,10 @@ def nearest_locations(
     loc = locations.select("city_name", "w_lat", "w_lon")
     n_loc = location_rows if location_rows is not None else loc.count()
     pending = points.select(key, "latitude", "longitude")
+    extent = max(_extent(pending, "latitude", "longitude"), _extent(loc, "w_lat", "w_lon"))
+    levels = grid_levels(cells, extent)
     pieces = []
-    levels: list[float | None] = [*cells, None]
-    for cell in levels:
+    for level, cell in enumerate(levels):
         ci, cj = _cells(cell, metric, "w_lat", "w_lon")
         loc_cells = broadcast_if_small(
             loc.select("*", ci.alias("ci"), cj.alias("cj")), known_rows=n_loc
@@ -100,7 +115,8 @@ def nearest_locations(
             key, "city_name", _distance(metric).alias("_d")
         )
         cand = cand.withColumn("_o", _order_key(metric, F.col("_d")))
-        bound = None if cell is None else _bound(metric, cell)
+        last = level == len(levels) - 1
+        bound = None if last else _bound(metric, cell)
         if k == 1:
             best = cand.groupBy(key).agg(
                 F.min(F.struct("_o", "city_name", "_d")).alias("_b"), F.count("*").alias("_m")

@@ -43,8 +43,8 @@ def weather_defaults(df: DataFrame) -> DataFrame:
 
 def station_regions(station_fetches: DataFrame, weather_points: DataFrame) -> DataFrame:
     """One row per usable station: position and region (its nearest weather location)."""
-    stations = current_stations(station_fetches)
-    locations = location_dimension(weather_points)
+    stations = materialize(current_stations(station_fetches))
+    locations = materialize(location_dimension(weather_points))
     nearest = nearest_locations(stations, locations, k=1)
     return stations.join(nearest, "station_id").select(
         "station_id", "latitude", "longitude", F.col("city_name").alias("region_name")

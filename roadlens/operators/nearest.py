@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from roadlens.config import EARTH_RADIUS_KM
 from roadlens.functions.geo import haversine_km, planar_distance
 from roadlens.operators.joins import broadcast_if_small
+from roadlens.operators.materialize import materialize
 
-DEFAULT_CELLS = (0.5, 2.0, 8.0, 32.0)
+DEFAULT_CELLS = (1.0, 4.0, 16.0)
 
 
 def _distance(metric: str) -> Column:
@@ -100,59 +101,44 @@ def nearest_locations(
     """
     loc = locations.select("city_name", "w_lat", "w_lon")
     n_loc = location_rows if location_rows is not None else loc.count()
-    pending = points.select(key, "latitude", "longitude")
-    extent = max(_extent(pending, "latitude", "longitude"), _extent(loc, "w_lat", "w_lon"))
-    levels = grid_levels(cells, extent)
+    pending = materialize(points.select(key, "latitude", "longitude"))
+    remaining = pending.count()
+    out_cols = [key, "rank", "city_name", dist_col] if k > 1 else [key, "city_name", dist_col]
     pieces = []
-    for level, cell in enumerate(levels):
-        ci, cj = _cells(cell, metric, "w_lat", "w_lon")
-        loc_cells = broadcast_if_small(
-            loc.select("*", ci.alias("ci"), cj.alias("cj")), known_rows=n_loc
-        )
-        probes = pending.select(key, "latitude", "longitude", _neighbour_cells(cell, metric).alias("_c"))
-        probes = probes.select(key, "latitude", "longitude", "_c.ci", "_c.cj")
-        cand = probes.join(loc_cells, ["ci", "cj"]).select(
-            key, "city_name", _distance(metric).alias("_d")
+    levels = list(cells)
+    level = 0
+    while remaining > 0 and n_loc > 0:
+        if level == len(levels):
+            # The fine grids did not settle every point: add coarser levels up to one whose
+            # cells cover every coordinate in use, where the answer needs no bound check.
+            extent = max(_extent(pending, "latitude", "longitude"), _extent(loc, "w_lat", "w_lon"))
+            levels = grid_levels(tuple(levels), extent)
+            if level == len(levels):
+                levels.append(levels[-1] * 4.0)
+        cell = levels[level]
+        last = level == len(levels) - 1 and level >= len(cells)
+        top = _top_candidates(pending, loc, n_loc, cell, k, metric, key, dist_col)
+        if last:
+            pieces.append(top.select(*out_cols))
+            break
+        bound = _bound(metric, cell)
+        resolved = materialize(
+            top.filter(F.col("_all") | ((F.col("_m") == F.lit(k)) & (F.col("_kth") < bound))).select(*out_cols)
         )
-        cand = cand.withColumn("_o", _order_key(metric, F.col("_d")))
-        last = level == len(levels) - 1
-        bound = None if last else _bound(metric, cell)
-        if k == 1:
-            best = cand.groupBy(key).agg(
-                F.min(F.struct("_o", "city_name", "_d")).alias("_b"), F.count("*").alias("_m")
-            )
-            top = best.select(
-                key,
-                F.col("_b.city_name").alias("city_name"),
-                F.col("_b._d").alias(dist_col),
-                F.col("_b._d").alias("_kth"),
-                F.lit(1).alias("_m"),
-                (F.col("_m") == F.lit(n_loc)).alias("_all"),
-            )
-        else:
-            by_key = Window.partitionBy(key)
-            ranked = cand.withColumn(
-                "rank", F.row_number().over(by_key.orderBy("_o", "city_name"))
-            ).filter(F.col("rank") <= k)
-            top = ranked.select(
-                key,
-                "rank",
-                "city_name",
-                F.col("_d").alias(dist_col),
-                F.max("_d").over(by_key).alias("_kth"),
-                F.count("*").over(by_key).alias("_m"),
-            ).withColumn("_all", F.col("_m") == F.lit(n_loc))
-        if bound is None:
-            resolved = top
-        else:
-            resolved = top.filter(
-                F.col("_all") | ((F.col("_m") == F.lit(k)) & (F.col("_kth") < bound))
-            )
-        out_cols = [key, "rank", "city_name", dist_col] if k > 1 else [key, "city_name", dist_col]
-        pieces.append(resolved.select(*out_cols))
-        if bound is not None:
-            done = resolved.select(key).distinct() if k > 1 else resolved.select(key)
-            pending = pending.join(done, key, "left_anti")
+        pieces.append(resolved)
+        done = resolved.select(key).distinct() if k > 1 else resolved.select(key)
+        settled = done.count()
+        remaining -= settled
+        if remaining > 0 and settled > 0:
+            pending = materialize(pending.join(done, key, "left_anti"))
+        level += 1
+    if not pieces:
+        schema = points.select(key).schema
+        empty = points.sparkSession.createDataFrame([], schema)
+        extra = (
+            [F.lit(None).cast("int").alias("rank")] if k > 1 else []
+        ) + [F.lit(None).cast("string").alias("city_name"), F.lit(None).cast("double").alias(dist_col)]
+        return empty.select(key, *extra)
     result = pieces[0]
     for piece in pieces[1:]:
         result = result.unionByName(piece)
@@ -161,6 +147,46 @@ def nearest_locations(
     return result
 
 
+def _top_candidates(
+    pending: DataFrame, loc: DataFrame, n_loc: int, cell: float, k: int, metric: str, key: str, dist_col: str
+) -> DataFrame:
+    """Best ``k`` locations per point among the 3 x 3 block of cells, with resolution facts.
+
+    ``_kth`` is the k-th best distance, ``_m`` the number of kept candidates and ``_all`` whether
+    every location was a candidate.
+    """
+    ci, cj = _cells(cell, metric, "w_lat", "w_lon")
+    loc_cells = broadcast_if_small(loc.select("*", ci.alias("ci"), cj.alias("cj")), known_rows=n_loc)
+    probes = pending.select(key, "latitude", "longitude", _neighbour_cells(cell, metric).alias("_c"))
+    probes = probes.select(key, "latitude", "longitude", "_c.ci", "_c.cj")
+    cand = probes.join(loc_cells, ["ci", "cj"]).select(key, "city_name", _distance(metric).alias("_d"))
+    cand = cand.withColumn("_o", _order_key(metric, F.col("_d")))
+    if k == 1:
+        best = cand.groupBy(key).agg(
+            F.min(F.struct("_o", "city_name", "_d")).alias("_b"), F.count("*").alias("_n")
+        )
+        return best.select(
+            key,
+            F.col("_b.city_name").alias("city_name"),
+            F.col("_b._d").alias(dist_col),
+            F.col("_b._d").alias("_kth"),
+            F.lit(1).alias("_m"),
+            (F.col("_n") == F.lit(n_loc)).alias("_all"),
+        )
+    by_key = Window.partitionBy(key)
+    ranked = cand.withColumn("rank", F.row_number().over(by_key.orderBy("_o", "city_name"))).filter(
+        F.col("rank") <= k
+    )
+    return ranked.select(
+        key,
+        "rank",
+        "city_name",
+        F.col("_d").alias(dist_col),
+        F.max("_d").over(by_key).alias("_kth"),
+        F.count("*").over(by_key).alias("_m"),
+    ).withColumn("_all", F.col("_m") == F.lit(n_loc))
+
+
 def all_location_distances(
     points: DataFrame, locations: DataFrame, key: str = "station_id", location_rows: int | None = None
 ) -> DataFrame:

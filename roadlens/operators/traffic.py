@@ -20,23 +20,28 @@ def is_volume(name: Column | str, token: str = config.VOLUME_TOKEN) -> Column:
     return (F.col(name) if isinstance(name, str) else name).contains(token)
 
 
-def is_selected(
+def selection_test(
     name: Column | str,
     window: str = config.WINDOW_TOKEN,
     speed: str = config.SPEED_TOKEN,
     volume: str = config.VOLUME_TOKEN,
 ) -> Column:
-    """Name holds the window token and a speed or volume token; NULL names are not selected."""
+    """Name holds the window token and a speed or volume token (NULL for a NULL name)."""
     n = F.col(name) if isinstance(name, str) else name
-    return F.coalesce(n.contains(window) & (n.contains(speed) | n.contains(volume)), F.lit(False))
+    return n.contains(window) & (n.contains(speed) | n.contains(volume))
+
+
+def is_selected(name: Column | str, **tokens: str) -> Column:
+    """Like ``selection_test`` but false, not NULL, for a NULL name."""
+    return F.coalesce(selection_test(name, **tokens), F.lit(False))
 
 
 def select_sensors(readings: DataFrame, **tokens: str) -> DataFrame:
     """Keep the 60-minute mean-speed and vehicle-pass readings; units are not looked at.
 
-    The substring tests reach the Parquet scan as pushed filters.
+    The substring tests reach the Parquet scan as pushed filters (a NULL name fails them).
     """
-    return readings.filter(is_selected("sensor_name", **tokens))
+    return readings.filter(selection_test("sensor_name", **tokens))
 
 
 def speed_metric(mean: Column) -> Column:

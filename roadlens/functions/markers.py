@@ -48,10 +48,8 @@ def speed_text(value) -> Column:
 
 
 def marker_tooltip(region, speed) -> Column:
-    """'<region>: <speed> km/h', with NULL shown as n/a."""
-    return F.concat(
-        or_na(html_escape(region)), F.lit(": "), or_na(speed_text(speed)), F.lit(" km/h")
-    )
+    """'<region>: <speed> km/h' as plain text, with NULL shown as n/a."""
+    return F.concat(or_na(_c(region)), F.lit(": "), or_na(speed_text(speed)), F.lit(" km/h"))
 
 
 def marker_popup(region, status, speed, volume, condition, temperature, cause) -> Column:

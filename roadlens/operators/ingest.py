@@ -90,6 +90,35 @@ def landed_weather(responses: DataFrame) -> DataFrame:
     return raw_weather_envelope(_latest_run_rows(kept_responses(responses, "weather")))
 
 
+def land_run(
+    run_responses: DataFrame,
+    store,
+    feed: str,
+    table: str,
+    mode: str = "overwrite",
+    tag: str | None = None,
+) -> bool:
+    """Land the responses of one run into ``table``; returns whether anything was written.
+
+    Only responses the landing rule keeps are written. A run with none leaves the table as it
+    was; otherwise the table is overwritten or appended to, with its schema enforced. The kept
+    rows are materialized once, so the emptiness test and the write see the same rows and ids.
+    """
+    kept = kept_responses(run_responses, feed)
+    if feed == "weather":
+        rows = raw_weather_envelope(kept)
+    else:
+        rows = raw_envelope(kept, tag or (config.TRAFFIC_TAG if feed == "traffic" else config.STATIONS_TAG))
+    frozen = rows.checkpoint(eager=True)
+    if frozen.isEmpty():
+        return False
+    if mode == "append":
+        store.append(frozen, table)
+    else:
+        store.overwrite(frozen, table)
+    return True
+
+
 # --- fetching -------------------------------------------------------------------------------
 
 

@@ -9,24 +9,42 @@ from roadlens import config
 from roadlens.functions.urls import weather_request_url
 from roadlens.operators import ingest
 from roadlens.operators.dimensions import location_dimension
+from roadlens.plans.publish import BRONZE_STATIONS, BRONZE_TRAFFIC, BRONZE_WEATHER, publish
 from roadlens.sources.inputs import Inputs
 
 
 def land_traffic_feed_job(
-    spark: SparkSession, root: str, mode: str = "overwrite", tag: str = config.TRAFFIC_TAG
+    spark: SparkSession,
+    root: str,
+    mode: str = "overwrite",
+    tag: str = config.TRAFFIC_TAG,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The raw traffic table after landing every captured traffic run in batch-time order."""
-    return ingest.landed_traffic(Inputs(spark, root).api_responses, mode, tag)
+    """The raw traffic table after landing every captured traffic run in batch-time order.
 
+    With a warehouse, the raw traffic table is written with its schema enforced and left as it
+    was when no run succeeded.
+    """
+    landed = ingest.landed_traffic(Inputs(spark, root).api_responses, mode, tag)
+    return publish(landed, warehouse, BRONZE_TRAFFIC, "overwrite_if_nonempty")
 
-def land_station_feed_job(spark: SparkSession, root: str, tag: str = config.STATIONS_TAG) -> DataFrame:
-    """The raw station table: the newest successful station run."""
-    return ingest.landed_stations(Inputs(spark, root).api_responses, tag)
 
+def land_station_feed_job(
+    spark: SparkSession, root: str, tag: str = config.STATIONS_TAG, warehouse: str | None = None
+) -> DataFrame:
+    """The raw station table: the newest successful station run (written, schema enforced)."""
+    landed = ingest.landed_stations(Inputs(spark, root).api_responses, tag)
+    return publish(landed, warehouse, BRONZE_STATIONS, "overwrite_if_nonempty")
+
+
+def land_weather_feed_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The raw weather table: the kept responses of the newest run that kept any.
 
-def land_weather_feed_job(spark: SparkSession, root: str) -> DataFrame:
-    """The raw weather table: the kept responses of the newest run that kept any."""
-    return ingest.landed_weather(Inputs(spark, root).api_responses)
+    With a warehouse, the table is overwritten (schema enforced) and left untouched when no
+    response succeeded.
+    """
+    landed = ingest.landed_weather(Inputs(spark, root).api_responses)
+    return publish(landed, warehouse, BRONZE_WEATHER, "overwrite_if_nonempty")
 
 
 def weather_request_urls_job(

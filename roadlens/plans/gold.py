@@ -18,6 +18,7 @@ from roadlens.operators.materialize import materialize
 from roadlens.operators.nearest import all_location_distances, nearest_locations
 from roadlens.operators.traffic import select_sensors, station_metrics
 from roadlens.operators.weather import latest_weather_per_city, latest_weather_snapshot
+from roadlens.plans.publish import GOLD_ENRICHED, GOLD_REPORT, LOCATIONS, publish
 from roadlens.sources.inputs import Inputs
 
 
@@ -28,9 +29,12 @@ def _stations_and_locations(spark: SparkSession, root: str) -> tuple[DataFrame,
     return stations, locations, locations.count()
 
 
-def load_location_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    """The weather-location dimension built from the hand-typed location list."""
-    return location_dimension(Inputs(spark, root).weather_points)
+def load_location_dimension_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The weather-location dimension built from the hand-typed location list.
+
+    With a warehouse, the stored dimension table is replaced by the result.
+    """
+    return publish(location_dimension(Inputs(spark, root).weather_points), warehouse, LOCATIONS)
 
 
 def current_stations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -84,12 +88,16 @@ def latest_weather_per_city_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_weather_per_city(Inputs(spark, root).weather_fetches)
 
 
-def traffic_enriched_job(spark: SparkSession, root: str) -> DataFrame:
-    """Station metrics with region and the newest weather of the nearest location."""
+def traffic_enriched_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Station metrics with region and the newest weather of the nearest location.
+
+    With a warehouse, the enriched gold table is replaced (rows and schema) by the result.
+    """
     src = Inputs(spark, root)
-    return enrich.traffic_enriched(
+    enriched = enrich.traffic_enriched(
         src.sensor_readings, src.station_fetches, src.weather_points, src.weather_fetches
     )
+    return publish(enriched, warehouse, GOLD_ENRICHED)
 
 
 def traffic_enriched_asof_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +108,12 @@ def traffic_enriched_asof_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def congestion_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Plausible enriched rows labelled with status, road condition, wind warning and cause."""
-    return report.congestion_report(traffic_enriched_job(spark, root))
+def congestion_report_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Plausible enriched rows labelled with status, road condition, wind warning and cause.
+
+    With a warehouse, the analytics-ready gold table is replaced (rows and schema) by the result.
+    """
+    return publish(report.congestion_report(traffic_enriched_job(spark, root)), warehouse, GOLD_REPORT)
 
 
 def implausible_speed_rows_job(spark: SparkSession, root: str) -> DataFrame:

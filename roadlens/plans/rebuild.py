@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import enrich, parse, report
 from roadlens.operators.dimensions import location_dimension
+from roadlens.plans.publish import (
+    GOLD_ENRICHED,
+    GOLD_REPORT,
+    LOCATIONS,
+    SILVER_STATIONS,
+    SILVER_TRAFFIC,
+    SILVER_WEATHER,
+)
 from roadlens.session import scratch_folder
 from roadlens.sources.inputs import Inputs
 from roadlens.sources.store import TableStore
 
-SILVER_TRAFFIC = "silver_traffic"
-SILVER_WEATHER = "silver_weather"
-SILVER_STATIONS = "silver_stations"
-LOCATIONS = "dim_weather_locations"
-GOLD_ENRICHED = "gold_traffic_enriched"
-GOLD_REPORT = "gold_analytics_ready"
-
 
 def rebuild_from_raw(
     traffic_fetches: DataFrame,

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import parse
+from roadlens.plans.publish import SILVER_STATIONS, SILVER_TRAFFIC, SILVER_WEATHER, publish
 from roadlens.sources.inputs import Inputs
 
 
-def parse_traffic_job(spark: SparkSession, root: str) -> DataFrame:
+def parse_traffic_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One typed row per sensor reading of every landed traffic payload."""
-    return parse.parse_traffic(Inputs(spark, root).traffic_fetches)
+    return publish(parse.parse_traffic(Inputs(spark, root).traffic_fetches), warehouse, SILVER_TRAFFIC)
 
 
-def parse_weather_job(spark: SparkSession, root: str) -> DataFrame:
+def parse_weather_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One typed row per landed weather response."""
-    return parse.parse_weather(Inputs(spark, root).weather_fetches)
+    return publish(parse.parse_weather(Inputs(spark, root).weather_fetches), warehouse, SILVER_WEATHER)
 
 
-def parse_stations_job(spark: SparkSession, root: str) -> DataFrame:
+def parse_stations_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Station ids and positions inside the Finland box from the landed station feed."""
-    return parse.parse_stations(Inputs(spark, root).station_fetches)
+    return publish(parse.parse_stations(Inputs(spark, root).station_fetches), warehouse, SILVER_STATIONS)
 
 
 def first_record_check_job(spark: SparkSession, root: str) -> DataFrame:

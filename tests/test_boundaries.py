@@ -146,4 +146,6 @@ def test_marker_radius_bounds_and_escaping(spark):
     df = spark.createDataFrame([(0, "a<b"), (2600, "x&y"), (2601, None), (None, "q")], "v bigint, region string")
     rows = df.select(markers.marker_radius("v").alias("r"), markers.marker_tooltip("region", F.lit(None)).alias("t")).collect()
     assert [r.r for r in rows] == [2.0, 15.0, 15.0, None]
-    assert rows[0].t == "a&lt;b: n/a km/h" and rows[2].t == "n/a: n/a km/h"
+    assert rows[0].t == "a<b: n/a km/h" and rows[2].t == "n/a: n/a km/h"
+    popup = df.select(markers.marker_popup("region", F.lit(None), F.lit(None), "v", F.lit(None), F.lit(None), F.lit(None)).alias("p")).first().p
+    assert "a&lt;b" in popup and "<b>Status:</b> n/a" in popup

@@ -224,3 +224,18 @@ def snow_speed_impact(enriched_asof: DataFrame) -> DataFrame:
         F.avg(s.cast("double")).alias("mean_speed"),
         F.avg(F.when(s < 60, 1.0).otherwise(0.0)).alias("congested_share"),
     )
+
+
+def weather_code_impact(enriched_asof: DataFrame) -> DataFrame:
+    """Per region and weather code at measurement time: rows, mean speed, congested share.
+
+    Shows which weather, beyond snowfall, goes with slow traffic. Plausible speeds only; rows
+    without weather have code 0.
+    """
+    s = F.col("avg_speed_kmh")
+    plausible = enriched_asof.filter((s > 0) & (s < 150))
+    return plausible.groupBy("region_name", "weather_code").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(s.cast("double")).alias("mean_speed"),
+        F.avg(F.when(s < 60, 1.0).otherwise(0.0)).alias("congested_share"),
+    )

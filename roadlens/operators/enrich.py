@@ -109,7 +109,7 @@ def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> Dat
         F.min(F.struct("ingest_id", *values)).alias("_w")
     )
     nxt = Window.partitionBy("_city").orderBy("_from")
-    spans = per_time.withColumn("_to", F.lead("_from").over(nxt))
+    spans = materialize(per_time.withColumn("_to", F.lead("_from").over(nxt)))
     bounded = spans.filter(F.col("_to").isNotNull()).select(
         "_city", "_from", "_to", "_w",
         F.explode(
@@ -120,6 +120,7 @@ def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> Dat
         F.col("_city").alias("_tcity"), F.col("_from").alias("_tfrom"), F.col("_w").alias("_tw")
     )
     keyed = rows.withColumn("_h", _hour_index(F.col(ts)))
+    bounded = materialize(bounded)
     b = broadcast_if_small(bounded)
     hit = keyed.join(
         b,

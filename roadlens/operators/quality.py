@@ -367,8 +367,8 @@ def weather_history_by_city(fetches: DataFrame) -> DataFrame:
     """Daily weather per location from all batches; rows sharing an ingest_id count once."""
     from roadlens.functions.times import utc_date
 
-    once = fetches.dropDuplicates(["ingest_id"])
-    parsed = parse_weather(once)
+    # Rows sharing an ingest_id are copies: parse first, so the shuffle carries typed values only.
+    parsed = parse_weather(fetches, "ingest_id").dropDuplicates(["ingest_id"])
     return parsed.groupBy("city_name", utc_date("ingest_timestamp").alias("day")).agg(
         F.countDistinct("ingest_timestamp").alias("batches"),
         F.min("temperature_c").alias("min_temp"),
@@ -552,3 +552,26 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table_name", F.col("row_count").cast("bigint").alias("row_count"))
 
+
+
+def station_data_availability(metrics: DataFrame) -> DataFrame:
+    """Per station and UTC day: reporting hours, and how many carry both speed and volume.
+
+    A station whose hours mostly lack one metric cannot be labelled reliably (speed-only rows
+    get no volume cause, volume-only rows are dropped). Rows without station or time are left out.
+    """
+    from roadlens.functions.times import utc_date
+
+    timed = metrics.filter(F.col("station_id").isNotNull() & F.col("measured_time").isNotNull())
+    per_hour = timed.groupBy("station_id", hour_floor("measured_time").alias("_h")).agg(
+        F.max(F.col("avg_speed_kmh").isNotNull() & F.col("total_volume_cars").isNotNull()).alias("_both"),
+        F.max(F.col("avg_speed_kmh").isNotNull()).alias("_speed"),
+        F.max(F.col("total_volume_cars").isNotNull()).alias("_volume"),
+    )
+    daily = per_hour.groupBy("station_id", utc_date("_h").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        _count_if(F.col("_both")).alias("complete_hours"),
+        _count_if(F.col("_speed") & ~F.col("_volume")).alias("speed_only_hours"),
+        _count_if(~F.col("_speed") & F.col("_volume")).alias("volume_only_hours"),
+    )
+    return daily.withColumn("complete_share", F.col("complete_hours").cast("double") / F.col("hours").cast("double"))

@@ -80,3 +80,8 @@ def congestion_clusters_job(spark: SparkSession, root: str, distance: float = 0.
     """Spatial clusters of stations congested in the same hour."""
     stations = current_stations(Inputs(spark, root).station_fetches)
     return congestion_clusters(congestion_report_job(spark, root), stations, distance)
+
+
+def weather_code_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed and congested share per region and weather code at measurement time."""
+    return D.weather_code_impact(traffic_enriched_asof_job(spark, root))

@@ -135,3 +135,8 @@ def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     src = Inputs(spark, root)
     return Q.table_row_counts({name: src(name) for name in INPUT_SCHEMAS})
 
+
+
+def station_data_availability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day: reporting hours and the share that carry both speed and volume."""
+    return Q.station_data_availability(station_metrics(Inputs(spark, root).sensor_readings))

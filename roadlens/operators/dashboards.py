@@ -6,6 +6,8 @@ task before the shuffle, so a busy region or station costs one partial row per t
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,8 +134,6 @@ def previous_row(
     busy key never lands in a single task: the first row of an hour takes its predecessor from
     the last rows of the preceding hours, which is a small one-row-per-key-and-hour table.
     """
-    import math
-
     hour = F.floor(F.unix_seconds(ts) / 3600)
     keyed = rows.withColumn("_b", hour)
     packed = F.struct(F.col(ts).alias("t"), *[F.col(v).alias(v) for v in values])

@@ -6,15 +6,16 @@ can be fixed at the source. All are aggregations or filters over the landed tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.config import FINLAND_BOX, BoundingBox
 from roadlens.functions import payloads
 from roadlens.functions.geo import in_box, planar_distance
-from roadlens.functions.times import hour_floor, seconds_between
+from roadlens.functions.times import hour_floor, seconds_between, utc_date
+from roadlens.operators.dimensions import station_candidates
 from roadlens.operators.joins import broadcast_if_small
-from roadlens.operators.parse import parse_traffic, parse_weather, station_features
+from roadlens.operators.parse import parse_weather, station_features
 from roadlens.operators.traffic import is_selected, is_speed, is_volume
 from roadlens.operators.weather import USABLE_VALUES
 
@@ -152,8 +153,6 @@ def split_time_groups(metrics: DataFrame) -> DataFrame:
     such time takes the nearest one from running maxima and minima over a one-row-per-hour
     summary of the station.
     """
-    from pyspark.sql import Window
-
     has_speed = F.col("avg_speed_kmh").isNotNull()
     has_volume = F.col("total_volume_cars").isNotNull()
     kind = F.when(has_speed & ~has_volume, "speed_only").when(~has_speed & has_volume, "volume_only")
@@ -365,8 +364,6 @@ def weather_dimension_conflicts(points: DataFrame) -> DataFrame:
 
 def weather_history_by_city(fetches: DataFrame) -> DataFrame:
     """Daily weather per location from all batches; rows sharing an ingest_id count once."""
-    from roadlens.functions.times import utc_date
-
     # Rows sharing an ingest_id are copies: parse first, so the shuffle carries typed values only.
     parsed = parse_weather(fetches, "ingest_id").dropDuplicates(["ingest_id"])
     return parsed.groupBy("city_name", utc_date("ingest_timestamp").alias("day")).agg(
@@ -439,8 +436,6 @@ def rejected_stations(fetches: DataFrame, box: BoundingBox = FINLAND_BOX) -> Dat
 
 def station_positions(fetches: DataFrame, box: BoundingBox = FINLAND_BOX) -> DataFrame:
     """Positions kept by the station parse with their fetch time, station id not NULL."""
-    from roadlens.operators.dimensions import station_candidates
-
     return station_candidates(fetches, box)
 
 
@@ -475,8 +470,6 @@ def station_feed_diff(positions: DataFrame, fetch_times: DataFrame) -> DataFrame
     ``fetch_times`` holds every distinct fetch time (including fetches with no usable station);
     each fetch is paired with its predecessor by a window over that small table.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy("fetch_time")
     order = fetch_times.select(F.col("ingest_timestamp").alias("fetch_time")).distinct()
     pairs = order.select("fetch_time", F.lag("fetch_time").over(w).alias("prev_time")).filter(
@@ -560,8 +553,6 @@ def station_data_availability(metrics: DataFrame) -> DataFrame:
     A station whose hours mostly lack one metric cannot be labelled reliably (speed-only rows
     get no volume cause, volume-only rows are dropped). Rows without station or time are left out.
     """
-    from roadlens.functions.times import utc_date
-
     timed = metrics.filter(F.col("station_id").isNotNull() & F.col("measured_time").isNotNull())
     per_hour = timed.groupBy("station_id", hour_floor("measured_time").alias("_h")).agg(
         F.max(F.col("avg_speed_kmh").isNotNull() & F.col("total_volume_cars").isNotNull()).alias("_both"),

@@ -18,7 +18,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job and write its result")
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding the landed tables")
-    run.add_argument("--out", required=True, help="where to write the result (Parquet)")
+    run.add_argument("--out", required=True, help="new folder for the result (Parquet); must not exist")
     run.add_argument("--master", default=None)
     explain = sub.add_parser("explain", help="print the physical plan of a job")
     explain.add_argument("job")
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "explain":
         df.explain("formatted")
     else:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     return 0
 
 

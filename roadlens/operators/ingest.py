@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens import config
+from roadlens.operators.materialize import materialize
 from roadlens.operators.quality import landing_rule
 
 RAW_FEED_COLUMNS = ["ingest_id", "source_system", "raw_payload", "ingest_timestamp"]
@@ -109,7 +110,7 @@ def land_run(
         rows = raw_weather_envelope(kept)
     else:
         rows = raw_envelope(kept, tag or (config.TRAFFIC_TAG if feed == "traffic" else config.STATIONS_TAG))
-    frozen = rows.checkpoint(eager=True)
+    frozen = materialize(rows)
     if frozen.isEmpty():
         return False
     if mode == "append":

@@ -1,0 +1,43 @@
+"""An append-only log of committed data folders.
+
+Writers put every write into a fresh folder and then record it here; readers take only recorded
+folders. A write that failed half way is never recorded, so it is never read, and nothing is
+ever deleted: replacing a table is recording a new folder that supersedes the old ones. The log
+holds one small row per write, so it grows with the number of writes, not with the data.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import Row, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+LOG_SCHEMA = "stamp string, folder string, op string, batch_id bigint, schema string"
+
+
+def new_stamp() -> str:
+    """A sortable, unique name part: nanosecond time then a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class CommitLog:
+    """Commit records under ``<base>/_commits``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.path = f"{self.base}/_commits"
+
+    def record(self, folder: str, op: str, schema: str, batch_id: int | None = None) -> None:
+        row = [(new_stamp(), folder, op, batch_id, schema)]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def entries(self) -> list[Row]:
+        """Every commit, oldest first."""
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
+        except AnalysisException:
+            return []
+        return sorted(rows, key=lambda r: r.stamp)

@@ -1,28 +1,39 @@
 """Table sinks: overwrite with schema enforcement, append, replace, and write-if-nonempty.
 
-Tables are Parquet folders under a warehouse root (a shared file system or object store).
-Parquet has no transactions, so an overwrite is not atomic: a reader during the write can see
-a partial table. The store always writes a complete new table before the old one is dropped
-by Spark's overwrite, and never deletes anything it did not write itself.
+A table is a folder under a warehouse root (a shared file system or object store). Every write
+goes into a new data folder inside it and is then recorded in the table's commit log
+(``roadlens.sources.commits``); the table is the data of the newest overwrite or replace plus the
+appends recorded after it. Readers therefore see either the old or the new table, never a half
+written one, and nothing is deleted: superseded folders stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from roadlens.session import checkpoint_root
+from roadlens.sources.commits import CommitLog, new_stamp
+
+REPLACING = ("overwrite", "replace")
 
 
 class SchemaMismatch(ValueError):
     """Raised when a write would change the schema of a table that enforces its schema."""
 
 
+class TableNotFound(LookupError):
+    """Raised when reading a table that has never been written."""
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """Named tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,21 +42,36 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+    def _log(self, name: str) -> CommitLog:
+        return CommitLog(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def _current(self, name: str) -> tuple[list[str], StructType | None]:
+        entries = self._log(name).entries()
+        start = 0
+        for i, e in enumerate(entries):
+            if e.op in REPLACING:
+                start = i
+        live = entries[start:]
+        schema = StructType.fromJson(json.loads(live[-1].schema)) if live else None
+        return [e.folder for e in live], schema
+
+    def exists(self, name: str) -> bool:
+        return bool(self._current(name)[0])
 
     def schema(self, name: str) -> StructType | None:
-        try:
-            return self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return None
+        return self._current(name)[1]
+
+    def read(self, name: str) -> DataFrame:
+        folders, schema = self._current(name)
+        if not folders:
+            raise TableNotFound(name)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, df: DataFrame, name: str, op: str) -> DataFrame:
+        folder = f"{self.path(name)}/data-{new_stamp()}"
+        df.write.mode("errorifexists").parquet(folder)
+        self._log(name).record(folder, op, df.schema.json())
+        return self.read(name)
 
     def _check_schema(self, df: DataFrame, name: str) -> None:
         existing = self.schema(name)
@@ -57,19 +83,16 @@ class TableStore:
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace the rows of a table; the columns and types must stay as they are."""
         self._check_schema(df, name)
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        return self._write(df, name, "overwrite")
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to a table; the columns and types must match."""
         self._check_schema(df, name)
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name)
+        return self._write(df, name, "append")
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace rows and schema of a table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name)
+        return self._write(df, name, "replace")
 
     def overwrite_if_nonempty(self, df: DataFrame, name: str, checkpoint: bool = True) -> bool:
         """Overwrite only when ``df`` has rows; otherwise leave the old table untouched.
@@ -77,6 +100,8 @@ class TableStore:
         ``df`` is materialized once through a reliable checkpoint so that the emptiness test
         and the write see the same rows even when the input is not repeatable.
         """
+        if checkpoint:
+            checkpoint_root(self.spark)
         frozen = df.checkpoint(eager=True) if checkpoint else df
         if frozen.isEmpty():
             return False

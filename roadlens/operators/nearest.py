@@ -94,14 +94,15 @@ def nearest_locations(
 ) -> DataFrame:
     """The ``k`` closest locations per point, ranked by distance then ``city_name``.
 
-    ``points`` has ``key``, ``latitude``, ``longitude`` (one row per key, coordinates not NULL);
+    ``points`` has ``key``, ``latitude``, ``longitude`` (one row per key, coordinates not NULL),
+    best materialized by the caller since every grid level reads it;
     ``locations`` has ``city_name``, ``w_lat``, ``w_lon`` (coordinates not NULL). Output:
     ``key``, ``rank`` (1..k, no gaps; only when k > 1), ``city_name`` and ``dist_col``. Every
     point gets min(k, number of locations) rows, however far away it is.
     """
     loc = locations.select("city_name", "w_lat", "w_lon")
     n_loc = location_rows if location_rows is not None else loc.count()
-    pending = materialize(points.select(key, "latitude", "longitude"))
+    pending = points.select(key, "latitude", "longitude")
     remaining = pending.count()
     out_cols = [key, "rank", "city_name", dist_col] if k > 1 else [key, "city_name", dist_col]
     pieces = []

@@ -2,19 +2,21 @@
 
 Writers put every write into a fresh folder and then record it here; readers take only recorded
 folders. A write that failed half way is never recorded, so it is never read, and nothing is
-ever deleted: replacing a table is recording a new folder that supersedes the old ones. The log
-holds one small row per write, so it grows with the number of writes, not with the data.
+ever deleted: replacing a table is recording a new folder that supersedes the old ones.
+
+Each commit is one small JSON file under ``<base>/_commits``, created through the cluster's file
+system (any Hadoop-compatible store) without running a Spark job. The log grows with the number
+of writes, not with the data.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import Row, SparkSession
-from pyspark.sql.utils import AnalysisException
-
-LOG_SCHEMA = "stamp string, folder string, op string, batch_id bigint, schema string"
+from pyspark.sql import SparkSession
 
 
 def new_stamp() -> str:
@@ -22,6 +24,15 @@ def new_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class Commit:
+    stamp: str
+    folder: str
+    op: str
+    batch_id: int | None
+    schema: str
+
+
 class CommitLog:
     """Commit records under ``<base>/_commits``."""
 
@@ -29,15 +40,34 @@ class CommitLog:
         self.spark = spark
         self.base = base.rstrip("/")
         self.path = f"{self.base}/_commits"
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._dir = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def record(self, folder: str, op: str, schema: str, batch_id: int | None = None) -> None:
-        row = [(new_stamp(), folder, op, batch_id, schema)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def record(self, folder: str, op: str, schema: str, batch_id: int | None = None) -> Commit:
+        commit = Commit(new_stamp(), folder, op, batch_id, schema)
+        target = self._jvm.org.apache.hadoop.fs.Path(self._dir, f"{commit.stamp}.json")
+        out = self._fs.create(target, False)
+        try:
+            out.write(bytearray(json.dumps(commit.__dict__).encode("utf-8")))
+        finally:
+            out.close()
+        return commit
 
-    def entries(self) -> list[Row]:
+    def entries(self) -> list[Commit]:
         """Every commit, oldest first."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
-        except AnalysisException:
+        if not self._fs.exists(self._dir):
             return []
-        return sorted(rows, key=lambda r: r.stamp)
+        names = sorted(
+            s.getPath().getName() for s in self._fs.listStatus(self._dir) if s.getPath().getName().endswith(".json")
+        )
+        commits = []
+        for name in names:
+            stream = self._fs.open(self._jvm.org.apache.hadoop.fs.Path(self._dir, name))
+            try:
+                text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            commits.append(Commit(**json.loads(text)))
+        return commits

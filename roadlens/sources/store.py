@@ -45,13 +45,16 @@ class TableStore:
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self.spark, self.path(name))
 
-    def _current(self, name: str) -> tuple[list[str], StructType | None]:
-        entries = self._log(name).entries()
+    @staticmethod
+    def _live(entries) -> list:
         start = 0
         for i, e in enumerate(entries):
             if e.op in REPLACING:
                 start = i
-        live = entries[start:]
+        return entries[start:]
+
+    def _current(self, name: str) -> tuple[list[str], StructType | None]:
+        live = self._live(self._log(name).entries())
         schema = StructType.fromJson(json.loads(live[-1].schema)) if live else None
         return [e.folder for e in live], schema
 
@@ -67,32 +70,32 @@ class TableStore:
             raise TableNotFound(name)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, df: DataFrame, name: str, op: str) -> DataFrame:
+    def _write(self, df: DataFrame, name: str, op: str, enforce_schema: bool) -> DataFrame:
+        log = self._log(name)
+        live = self._live(log.entries())
+        if enforce_schema and live:
+            existing = StructType.fromJson(json.loads(live[-1].schema))
+            if _shape(existing) != _shape(df.schema):
+                raise SchemaMismatch(
+                    f"table {name} has columns {_shape(existing)}, the write has {_shape(df.schema)}"
+                )
         folder = f"{self.path(name)}/data-{new_stamp()}"
         df.write.mode("errorifexists").parquet(folder)
-        self._log(name).record(folder, op, df.schema.json())
-        return self.read(name)
-
-    def _check_schema(self, df: DataFrame, name: str) -> None:
-        existing = self.schema(name)
-        if existing is not None and _shape(existing) != _shape(df.schema):
-            raise SchemaMismatch(
-                f"table {name} has columns {_shape(existing)}, the write has {_shape(df.schema)}"
-            )
+        log.record(folder, op, df.schema.json())
+        folders = [folder] if op in REPLACING else [e.folder for e in live] + [folder]
+        return self.spark.read.schema(df.schema).parquet(*folders)
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Replace the rows of a table; the columns and types must stay as they are."""
-        self._check_schema(df, name)
-        return self._write(df, name, "overwrite")
+        return self._write(df, name, "overwrite", enforce_schema=True)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to a table; the columns and types must match."""
-        self._check_schema(df, name)
-        return self._write(df, name, "append")
+        return self._write(df, name, "append", enforce_schema=True)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace rows and schema of a table."""
-        return self._write(df, name, "replace")
+        return self._write(df, name, "replace", enforce_schema=False)
 
     def overwrite_if_nonempty(self, df: DataFrame, name: str, checkpoint: bool = True) -> bool:
         """Overwrite only when ``df`` has rows; otherwise leave the old table untouched.

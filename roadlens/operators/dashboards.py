@@ -6,12 +6,11 @@ task before the shuffle, so a busy region or station costs one partial row per t
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.times import utc_date, utc_hour_of_day
+from roadlens.operators.sequences import previous_row
 
 
 def _count_if(cond) -> F.Column:
@@ -124,39 +123,6 @@ def region_status_now(latest: DataFrame) -> DataFrame:
     )
 
 
-def previous_row(
-    rows: DataFrame, key: str, ts: str, values: list[str], lookback_hours: float
-) -> DataFrame:
-    """Each row with the time and values of the previous row of the same key, if recent.
-
-    The previous row is the one with the greatest earlier ``ts``; it is returned only when it
-    lies within ``lookback_hours`` (otherwise NULL). Windows run per (key, hour) so that one
-    busy key never lands in a single task: the first row of an hour takes its predecessor from
-    the last rows of the preceding hours, which is a small one-row-per-key-and-hour table.
-    """
-    hour = F.floor(F.unix_seconds(ts) / 3600)
-    keyed = rows.withColumn("_b", hour)
-    packed = F.struct(F.col(ts).alias("t"), *[F.col(v).alias(v) for v in values])
-    lasts = keyed.groupBy(key, "_b").agg(F.max_by(packed, F.col(ts)).alias("_last"))
-    reach = max(1, math.ceil(lookback_hours))
-    shifted = lasts.select(
-        key,
-        F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + reach)).alias("_b"),
-        "_last",
-    )
-    carry = shifted.groupBy(key, "_b").agg(F.max_by("_last", F.col("_last.t")).alias("_carry"))
-    w = Window.partitionBy(key, "_b").orderBy(ts)
-    in_bucket = keyed.withColumn("_prev", F.lag(packed).over(w))
-    joined = in_bucket.join(carry, [key, "_b"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    recent = F.unix_micros(ts) - F.unix_micros(prev["t"]) <= F.lit(int(lookback_hours * 3600 * 1_000_000))
-    return joined.select(
-        *rows.columns,
-        F.when(recent, prev["t"]).alias("prev_time"),
-        *[F.when(recent, prev[v]).alias(f"prev_{v}") for v in values],
-    )
-
-
 def speed_drop_alerts(report: DataFrame, drop_kmh: float = 30.0, within_hours: float = 2.0) -> DataFrame:
     """Rows whose speed fell by at least ``drop_kmh`` from the station's previous report.
 

@@ -8,7 +8,7 @@ adaptive execution can split when one station is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.dimensions import current_stations, location_dimension
@@ -16,6 +16,7 @@ from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.materialize import materialize
 from roadlens.operators.nearest import nearest_locations
 from roadlens.operators.parse import parse_weather
+from roadlens.operators.sequences import with_next_time
 from roadlens.operators.traffic import station_metrics
 from roadlens.operators.weather import latest_weather_snapshot
 
@@ -93,25 +94,6 @@ def _hour_index(ts):
     return F.floor(F.unix_seconds(ts) / 3600)
 
 
-def _with_next_time(df: DataFrame, key: str, ts: str, out: str) -> DataFrame:
-    """Add the next greater ``ts`` of the same ``key`` (NULL for the last), without one task per key.
-
-    Windows run per (key, day); the last row of a day takes the first time of the key's next
-    day with rows, found from a one-row-per-key-and-day summary.
-    """
-    day = F.floor(F.unix_seconds(ts) / 86400)
-    keyed = df.withColumn("_day", day)
-    in_day = keyed.withColumn("_next_in_day", F.lead(ts).over(Window.partitionBy(key, "_day").orderBy(ts)))
-    firsts = keyed.groupBy(key, "_day").agg(F.min(ts).alias("_first"))
-    following = firsts.select(
-        key, "_day", F.lead("_first").over(Window.partitionBy(key).orderBy("_day")).alias("_next_day_first")
-    )
-    joined = in_day.join(broadcast_if_small(following), [key, "_day"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"))).drop(
-        "_day", "_next_in_day", "_next_day_first"
-    )
-
-
 def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> DataFrame:
     """Attach to each row the weather of ``city`` landed last at or before ``ts``.
 
@@ -127,7 +109,7 @@ def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> Dat
     per_time = weather.groupBy(F.col("city_name").alias("_city"), F.col("ingest_timestamp").alias("_from")).agg(
         F.min(F.struct("ingest_id", *values)).alias("_w")
     )
-    spans = materialize(_with_next_time(per_time, "_city", "_from", "_to"))
+    spans = materialize(with_next_time(per_time, "_city", "_from", "_to"))
     bounded = spans.filter(F.col("_to").isNotNull()).select(
         "_city", "_from", "_to", "_w",
         F.explode(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from roadlens.sources.store import TableStore
 
 # Table names of the layers.
+API_RESPONSES = "api_responses"
 BRONZE_TRAFFIC = "bronze_traffic_raw"
 BRONZE_STATIONS = "bronze_stations_raw"
 BRONZE_WEATHER = "bronze_weather_raw"

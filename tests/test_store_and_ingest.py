@@ -6,6 +6,7 @@ Response bodies and URLs are made up for the test.
 from __future__ import annotations
 
 import re
+import zlib
 from datetime import datetime, timezone
 
 import pytest
@@ -83,3 +84,44 @@ def test_fetch_returns_failures_as_rows(spark):
     assert got["ok"].status_code == 200 and got["ok"].body == '{"current": {}}' and got["ok"].received_at is not None
     assert got["busy"].status_code == 429
     assert got["gone"].status_code is None and got["gone"].received_at is None
+
+
+def test_weather_fetch_run_lands_successes_and_keeps_table_on_total_failure(spark, data_dir, tmp_path):
+    import os
+
+    from roadlens.plans.bronze import fetch_feed_run, fetch_weather_run
+    from roadlens.plans.publish import API_RESPONSES, BRONZE_TRAFFIC, BRONZE_WEATHER
+
+    root = os.path.join(data_dir, "sf0.001")
+    wh = str(tmp_path / "wh")
+
+    def half_fail(url):
+        # Made-up answers: every other location is throttled.
+        return (200, '{"current": {"temperature_2m": 1.0}}') if zlib.crc32(url.encode()) % 2 == 0 else (429, "slow down")
+
+    def all_fail(url):
+        return (None, None)
+
+    t1, t2 = datetime(2025, 11, 1, 1, tzinfo=UTC), datetime(2025, 11, 1, 2, tzinfo=UTC)
+    assert fetch_weather_run(spark, root, wh, t1, half_fail, partitions=3)
+    store = TableStore(spark, wh)
+    landed = store.read(BRONZE_WEATHER).count()
+    answered = store.read(API_RESPONSES).filter("status_code = 200").count()
+    assert landed == answered > 0
+    assert not fetch_weather_run(spark, root, wh, t2, all_fail, partitions=3)
+    assert store.read(BRONZE_WEATHER).count() == landed
+    assert store.read(API_RESPONSES).count() == 2 * store.read(API_RESPONSES).filter(f"run_started_at = '{t1.strftime('%Y-%m-%d %H:%M:%S')}'").count()
+    assert fetch_feed_run(spark, wh, "traffic", "u", t1, lambda url: (200, '{"stations": []}'))
+    assert [r.raw_payload for r in store.read(BRONZE_TRAFFIC).collect()] == ['{"stations": []}']
+
+
+def test_fetch_pauses_within_each_partition(spark):
+    import time
+
+    requests = spark.createDataFrame(
+        [(f"q{i}", None, f"u{i}", datetime(2025, 11, 1, tzinfo=UTC)) for i in range(5)],
+        "request_id string, city_name string, request_url string, run_started_at timestamp",
+    ).coalesce(1)
+    start = time.perf_counter()
+    rows = ingest.fetch(requests, lambda url: (200, "ok"), per_partition_pause_every=2, pause_s=0.3).collect()
+    assert len(rows) == 5 and time.perf_counter() - start >= 0.6

@@ -1,14 +1,17 @@
 """Spatial clusters of stations congested in the same hour (connected components).
 
-Links join members closer than ``D`` degrees. Candidate links come from a grid of side ``D``:
-each member is compared only with members in its own and the eight neighbouring cells of the
-same hour, so the link list is the graph itself, not all pairs of an hour. Components are found
-by min-label propagation with pointer jumping; each round is a pair of joins and a grouping,
-and the labels are checkpointed every round so that lineage stays short.
+Members closer than ``D`` degrees are linked. Links come from a grid whose cells are small
+enough that each cell's members are all within ``D`` of one another, so a cell needs only a star
+of links, and between cells one link per member and neighbouring cell suffices; nothing pairs
+every member of a crowded area with every other. Components are found by min-label propagation
+with pointer jumping; each round is a pair of joins and a grouping, and the labels are
+checkpointed every round so that lineage stays short.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +20,25 @@ from roadlens.operators.materialize import materialize
 
 
 def proximity_links(members: DataFrame, key: list[str], node: str, distance: float) -> DataFrame:
-    """Undirected links (both directions) between members of the same ``key`` within ``distance``."""
-    cell_i = F.floor(F.col("latitude") / distance)
-    cell_j = F.floor(F.col("longitude") / distance)
-    own = members.select(*key, node, "latitude", "longitude", cell_i.alias("ci"), cell_j.alias("cj"))
-    offsets = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
+    """Links (both directions) that connect exactly the members lying within ``distance``.
+
+    Cells have side ``distance / sqrt(2)``, so all members of one cell are within ``distance`` of
+    each other: each is linked to its cell's smallest member instead of to every other one. Links
+    between cells come from probing the 24 cells around each member and keeping, per member and
+    probed cell, one partner within ``distance`` (the smallest id); the partial aggregation right
+    after the probe join means the shuffle carries at most 24 rows per member, not the pairs of a
+    crowded area. Whenever two cells hold a close pair, this keeps a link between them, so the
+    connected components equal those of the full proximity graph.
+    """
+    side = distance / math.sqrt(2.0)
+    own = members.select(
+        *key, node, "latitude", "longitude",
+        F.floor(F.col("latitude") / side).alias("ci"), F.floor(F.col("longitude") / side).alias("cj"),
+    )
+    heads = own.groupBy(*key, "ci", "cj").agg(F.min(node).alias("_head"))
+    in_cell = own.join(heads, [*key, "ci", "cj"]).filter(F.col(node) != F.col("_head"))
+    star = in_cell.select(*key, F.col(node).alias("src"), F.col("_head").alias("dst"))
+    offsets = [(di, dj) for di in range(-2, 3) for dj in range(-2, 3) if (di, dj) != (0, 0)]
     probes = own.select(
         *key,
         F.col(node).alias("_a"),
@@ -31,9 +48,17 @@ def proximity_links(members: DataFrame, key: list[str], node: str, distance: flo
             F.array(*[F.struct((F.col("ci") + di).alias("ci"), (F.col("cj") + dj).alias("cj")) for di, dj in offsets])
         ).alias("_c"),
     ).select(*key, "_a", "_alat", "_alon", "_c.ci", "_c.cj")
-    pairs = probes.join(own, [*key, "ci", "cj"]).filter(F.col("_a") != F.col(node))
     close = planar_distance("_alat", "_alon", "latitude", "longitude") <= distance
-    return pairs.filter(close).select(*key, F.col("_a").alias("src"), F.col(node).alias("dst"))
+    partners = (
+        probes.join(own, [*key, "ci", "cj"])
+        .filter(close)
+        .groupBy(*key, "_a", "ci", "cj")
+        .agg(F.min(node).alias("_b"))
+    )
+    across = partners.select(*key, F.col("_a").alias("src"), F.col("_b").alias("dst"))
+    one_way = star.unionByName(across)
+    reverse = one_way.select(*key, F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return one_way.unionByName(reverse)
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, key: list[str], node: str) -> DataFrame:

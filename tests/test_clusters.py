@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from roadlens.operators.clusters import congestion_clusters
 
 
@@ -41,4 +39,17 @@ def test_clusters_match_union_find(spark):
     positions = spark.createDataFrame(stations + [(9999, 60.1, 24.1)], "station_id bigint, latitude double, longitude double")
     got = {r.station_id: (r.cluster_id, r.cluster_size) for r in congestion_clusters(report, positions, 0.1).collect()}
     assert got == _union_find(stations, 0.1)
-    assert F is not None
+
+
+def test_dense_area_and_several_hours(spark):
+    rng = random.Random(9)
+    dense = [(i, 61.0 + rng.random() * 0.04, 25.0 + rng.random() * 0.04) for i in range(200)]
+    sparse = [(1000 + i, 60 + rng.random() * 2, 22 + rng.random() * 4) for i in range(150)]
+    h1, h2 = datetime(2025, 11, 1, 8), datetime(2025, 11, 1, 9)
+    rows = [(h1, s[0], "CONGESTED") for s in dense + sparse] + [(h2, s[0], "CONGESTED") for s in sparse[:80]]
+    report = spark.createDataFrame(rows, "match_hour timestamp, station_id bigint, traffic_status string")
+    positions = spark.createDataFrame(dense + sparse, "station_id bigint, latitude double, longitude double")
+    got = {(r.match_hour, r.station_id): (r.cluster_id, r.cluster_size) for r in congestion_clusters(report, positions, 0.1).collect()}
+    want = {(h1, k): v for k, v in _union_find(dense + sparse, 0.1).items()}
+    want.update({(h2, k): v for k, v in _union_find(sparse[:80], 0.1).items()})
+    assert got == want

@@ -17,7 +17,7 @@ from roadlens.operators.dimensions import station_candidates
 from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.parse import parse_weather, station_features
 from roadlens.operators.traffic import is_selected, is_speed, is_volume
-from roadlens.operators.weather import USABLE_VALUES
+from roadlens.operators.weather import USABLE_VALUES, time_literal
 
 READING_COLUMNS = [
     "ingest_timestamp", "station_id", "sensor_id", "sensor_name", "sensor_value", "unit", "measured_time",
@@ -382,7 +382,7 @@ def weather_staleness(fetches: DataFrame, locations: DataFrame, newest_batch) ->
     usable = None
     for c in USABLE_VALUES:
         usable = F.col(c).isNotNull() if usable is None else usable | F.col(c).isNotNull()
-    newest = F.lit(newest_batch).cast("timestamp")
+    newest = time_literal(newest_batch)
     per_city = parsed.groupBy("city_name").agg(
         F.max(F.when(usable, F.col("ingest_timestamp"))).alias("last_usable"),
         F.max(F.col("ingest_timestamp") == newest).alias("in_newest"),

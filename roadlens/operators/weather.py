@@ -15,13 +15,21 @@ SNAPSHOT_COLUMNS = [
 USABLE_VALUES = ["temperature_c", "snowfall_cm", "wind_speed_kmh", "weather_code"]
 
 
-def newest_batch_time(fetches: DataFrame, ts: str = "ingest_timestamp"):
-    """The newest landing time of a table (one scalar; None for an empty table).
+def newest_batch_time(fetches: DataFrame, ts: str = "ingest_timestamp") -> int | None:
+    """The newest landing time of a table in epoch microseconds (None for an empty table).
 
-    Reading one column of the whole table is cheap, and returning a literal lets the following
-    equality filter reach the Parquet scan, where row groups of older batches are skipped.
+    Reading one column of the whole table is cheap, and a literal lets the following equality
+    filter reach the Parquet scan, where row groups of older batches are skipped. Microseconds
+    keep the value exact whatever the local time zone of the process.
     """
-    return fetches.agg(F.max(ts).alias("m")).first()["m"]
+    return fetches.agg(F.max(F.unix_micros(ts)).alias("m")).first()["m"]
+
+
+def time_literal(micros: int | None):
+    """A timestamp literal from epoch microseconds (NULL for None), folded to a constant."""
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(micros))
 
 
 def latest_batch(df: DataFrame, ts: str = "ingest_timestamp") -> DataFrame:
@@ -29,7 +37,7 @@ def latest_batch(df: DataFrame, ts: str = "ingest_timestamp") -> DataFrame:
     newest = newest_batch_time(df.select(ts), ts)
     if newest is None:
         return df.limit(0)
-    return df.filter(F.col(ts) == F.lit(newest))
+    return df.filter(F.col(ts) == time_literal(newest))
 
 
 def latest_weather_snapshot(fetches: DataFrame) -> DataFrame:

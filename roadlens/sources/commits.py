@@ -45,9 +45,14 @@ class CommitLog:
         self._dir = jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @staticmethod
+    def _batch_prefix(batch_id: int) -> str:
+        return f"batch-{batch_id:020d}-"
+
     def record(self, folder: str, op: str, schema: str, batch_id: int | None = None) -> Commit:
         commit = Commit(new_stamp(), folder, op, batch_id, schema)
-        target = self._jvm.org.apache.hadoop.fs.Path(self._dir, f"{commit.stamp}.json")
+        prefix = self._batch_prefix(batch_id) if batch_id is not None else ""
+        target = self._jvm.org.apache.hadoop.fs.Path(self._dir, f"{prefix}{commit.stamp}.json")
         out = self._fs.create(target, False)
         try:
             out.write(bytearray(json.dumps(commit.__dict__).encode("utf-8")))
@@ -55,6 +60,12 @@ class CommitLog:
             out.close()
         return commit
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a commit for this batch id exists (one listing of a name prefix)."""
+        pattern = self._jvm.org.apache.hadoop.fs.Path(self._dir, f"{self._batch_prefix(batch_id)}*.json")
+        found = self._fs.globStatus(pattern)
+        return found is not None and len(found) > 0
+
     def entries(self) -> list[Commit]:
         """Every commit, oldest first."""
         if not self._fs.exists(self._dir):
@@ -70,4 +81,4 @@ class CommitLog:
             finally:
                 stream.close()
             commits.append(Commit(**json.loads(text)))
-        return commits
+        return sorted(commits, key=lambda c: c.stamp)

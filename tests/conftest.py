@@ -17,7 +17,10 @@ def spark(tmp_path_factory):
         master="local[4]",
         app_name="roadlens-tests",
         shuffle_partitions=8,
-        conf={"spark.ui.showConsoleProgress": "false"},
+        conf={
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -125,3 +125,12 @@ def test_fetch_pauses_within_each_partition(spark):
     start = time.perf_counter()
     rows = ingest.fetch(requests, lambda url: (200, "ok"), per_partition_pause_every=2, pause_s=0.3).collect()
     assert len(rows) == 5 and time.perf_counter() - start >= 0.6
+
+
+def test_ensure_namespace_creates_and_selects(spark):
+    from roadlens.sources.store import ensure_namespace
+
+    catalog, database = ensure_namespace(spark, "road_data")
+    assert database == "road_data" and catalog
+    assert ensure_namespace(spark, "road_data")[1] == "road_data"
+    spark.catalog.setCurrentDatabase("default")

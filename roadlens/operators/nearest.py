@@ -91,6 +91,7 @@ def nearest_locations(
     cells: tuple[float, ...] = DEFAULT_CELLS,
     dist_col: str = "dist_score",
     location_rows: int | None = None,
+    direct_pairs: int = 1_000_000,
 ) -> DataFrame:
     """The ``k`` closest locations per point, ranked by distance then ``city_name``.
 
@@ -98,7 +99,9 @@ def nearest_locations(
     best materialized by the caller since every grid level reads it;
     ``locations`` has ``city_name``, ``w_lat``, ``w_lon`` (coordinates not NULL). Output:
     ``key``, ``rank`` (1..k, no gaps; only when k > 1), ``city_name`` and ``dist_col``. Every
-    point gets min(k, number of locations) rows, however far away it is.
+    point gets min(k, number of locations) rows, however far away it is. Once the unsettled
+    points times the locations is at most ``direct_pairs``, they go straight to the level whose
+    cells cover everything, which settles them in one step.
     """
     loc = locations.select("city_name", "w_lat", "w_lon")
     n_loc = location_rows if location_rows is not None else loc.count()
@@ -109,13 +112,16 @@ def nearest_locations(
     levels = list(cells)
     level = 0
     while remaining > 0 and n_loc > 0:
-        if level == len(levels):
-            # The fine grids did not settle every point: add coarser levels up to one whose
+        jump = 0 < level < len(cells) and remaining * n_loc <= direct_pairs
+        if jump or level == len(levels):
+            # Few points left, or the fine grids are used up: add coarser levels up to one whose
             # cells cover every coordinate in use, where the answer needs no bound check.
             extent = max(_extent(pending, "latitude", "longitude"), _extent(loc, "w_lat", "w_lon"))
-            levels = grid_levels(tuple(levels), extent)
-            if level == len(levels):
+            levels = grid_levels(tuple(cells), extent)
+            if len(levels) == len(cells):
                 levels.append(levels[-1] * 4.0)
+            if jump:
+                level = len(levels) - 1
         cell = levels[level]
         last = level == len(levels) - 1 and level >= len(cells)
         top = _top_candidates(pending, loc, n_loc, cell, k, metric, key, dist_col)

@@ -37,13 +37,14 @@ def _data(seed):
     return points, locations
 
 
+@pytest.mark.parametrize("direct_pairs", [0, 1_000_000])
 @pytest.mark.parametrize("metric", ["planar", "haversine"])
 @pytest.mark.parametrize("k", [1, 3])
-def test_grid_search_equals_brute_force(spark, metric, k):
+def test_grid_search_equals_brute_force(spark, metric, k, direct_pairs):
     points, locations = _data(7)
     pdf = spark.createDataFrame(points, "station_id bigint, latitude double, longitude double")
     ldf = spark.createDataFrame(locations, "city_name string, w_lat double, w_lon double")
-    got = nearest_locations(pdf, ldf, k=k, metric=metric, dist_col="d").collect()
+    got = nearest_locations(pdf, ldf, k=k, metric=metric, dist_col="d", direct_pairs=direct_pairs).collect()
     want = _brute(points, locations, k, metric)
     by_station: dict[int, list] = {}
     for r in got:

@@ -56,8 +56,10 @@ MARKER_RADIUS_DIVISOR = 200.0
 MARKER_RADIUS_CAP = 15.0
 MARKER_LIMIT = 1000
 
-# Largest dimension (rows) that joins ship to every task instead of shuffling the large side.
+# Largest dimension that joins ship to every task instead of shuffling the large side: a row
+# limit and a limit on the estimated bytes (rows times the schema's default row width).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 # Mean earth radius for great-circle distances (km).
 EARTH_RADIUS_KM = 6371.0

@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.config import BROADCAST_MAX_ROWS
+from roadlens.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types (Spark's default sizes)."""
+    return max(1, int(df._jdf.schema().defaultSize()))
 
 
 def broadcast_if_small(
-    dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+    dim: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    known_rows: int | None = None,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+    """Mark ``dim`` for broadcast when its measured row count and estimated bytes are small.
 
-    The row count is measured (or passed in when already known). Larger dimensions are left
-    unmarked, so the join shuffles both sides and adaptive execution can still pick a broadcast
-    from runtime sizes or split skewed partitions.
+    The row count is measured (or passed in when already known) and multiplied by the estimated
+    row width. Larger dimensions are left unmarked, so the join shuffles both sides and adaptive
+    execution can still pick a broadcast from runtime sizes or split skewed partitions.
     """
     rows = known_rows if known_rows is not None else dim.count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    if rows <= max_rows and rows * row_width(dim) <= max_bytes:
+        return F.broadcast(dim)
+    return dim

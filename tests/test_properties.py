@@ -79,3 +79,16 @@ def test_an_older_weather_batch_changes_nothing(spark, data_dir):
     )
     after = normalized([r.asDict() for r in latest_weather_snapshot(fetches.unionByName(stale)).collect()], cols)
     assert before == after
+
+
+def test_broadcast_only_below_both_limits(spark):
+    from roadlens.operators.joins import broadcast_if_small, row_width
+
+    small = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    assert row_width(small) == 8 + 20
+    hinted = broadcast_if_small(small).join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower()
+    too_many = broadcast_if_small(small, max_rows=0)
+    too_wide = broadcast_if_small(small, max_bytes=10)
+    for df in (too_many, too_wide):
+        assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()

@@ -16,6 +16,7 @@ from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.materialize import materialize
 from roadlens.operators.nearest import nearest_locations
 from roadlens.operators.parse import parse_weather
+from roadlens.operators.quality import deduplicate_readings
 from roadlens.operators.sequences import with_next_time
 from roadlens.operators.traffic import station_metrics
 from roadlens.operators.weather import latest_weather_snapshot
@@ -83,8 +84,15 @@ def traffic_enriched(
     station_fetches: DataFrame,
     weather_points: DataFrame,
     weather_fetches: DataFrame,
+    deduplicate: bool = False,
 ) -> DataFrame:
-    """Mean speed and total volume per station and time, with region and the newest weather."""
+    """Mean speed and total volume per station and time, with region and the newest weather.
+
+    Every landed reading counts, so a reading landed twice doubles its volume; with
+    ``deduplicate`` each measurement counts once (the earliest landed copy).
+    """
+    if deduplicate:
+        readings = deduplicate_readings(readings)
     metrics = station_metrics(readings)
     context = station_context(station_fetches, weather_points, weather_fetches)
     return enrich_metrics(metrics, context)

@@ -88,14 +88,17 @@ def latest_weather_per_city_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_weather_per_city(Inputs(spark, root).weather_fetches)
 
 
-def traffic_enriched_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def traffic_enriched_job(
+    spark: SparkSession, root: str, warehouse: str | None = None, deduplicate: bool = False
+) -> DataFrame:
     """Station metrics with region and the newest weather of the nearest location.
 
-    With a warehouse, the enriched gold table is replaced (rows and schema) by the result.
+    With a warehouse, the enriched gold table is replaced (rows and schema) by the result; with
+    ``deduplicate``, re-landed readings count once.
     """
     src = Inputs(spark, root)
     enriched = enrich.traffic_enriched(
-        src.sensor_readings, src.station_fetches, src.weather_points, src.weather_fetches
+        src.sensor_readings, src.station_fetches, src.weather_points, src.weather_fetches, deduplicate
     )
     return publish(enriched, warehouse, GOLD_ENRICHED)
 

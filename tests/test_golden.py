@@ -102,3 +102,22 @@ def test_marker_radius_and_text(scenario):
     assert markers[1].tooltip == "Helsinki: 52.5 km/h"
     assert markers[3].color == "#ff9933" and markers[1].color == "#ff3333" and markers[4].color == "#33cc33"
     assert "n/a" in markers[3].popup
+
+
+def test_deduplicated_enrichment_counts_a_relanded_reading_once(spark):
+    readings = spark.createDataFrame(
+        [(datetime(2024, 1, 15, 12, 5, tzinfo=UTC), 4, 10, "OHITUKSET_60MIN_A", 3000.0, "u", T),
+         (datetime(2024, 1, 15, 15, 5, tzinfo=UTC), 4, 10, "OHITUKSET_60MIN_A", 3000.0, "u", T)],
+        "ingest_timestamp timestamp, station_id bigint, sensor_id bigint, sensor_name string, sensor_value double, "
+        "unit string, measured_time timestamp",
+    )
+    points = spark.createDataFrame(LOCATIONS, "city_name string, w_lat double, w_lon double")
+    features = [{"id": 4, "geometry": {"coordinates": [25.05, 60.30, 0.0]}}]
+    stations = spark.createDataFrame(
+        [("s", "st", json.dumps({"features": features}), datetime(2024, 1, 15, 6, tzinfo=UTC))],
+        "ingest_id string, source_system string, raw_payload string, ingest_timestamp timestamp",
+    )
+    weather = spark.createDataFrame([], "ingest_id string, city_name string, raw_payload string, ingest_timestamp timestamp")
+    doubled = traffic_enriched(readings, stations, points, weather).first().total_volume_cars
+    once = traffic_enriched(readings, stations, points, weather, deduplicate=True).first().total_volume_cars
+    assert (doubled, once) == (6000, 3000)

@@ -27,30 +27,37 @@ WEATHER_COLUMNS = [
 WEATHER_VALUE_COLUMNS = ["temperature_c", "wind_speed_kmh", "snowfall_cm", "rain_mm", "weather_code"]
 
 
-def traffic_sensor_values(fetches: DataFrame, *keep: str) -> DataFrame:
+def traffic_sensor_values(
+    fetches: DataFrame, *keep: str, spread_partitions: int | None = None
+) -> DataFrame:
     """One row per sensor value of every station of every landed traffic payload.
 
     Returns the columns in ``keep`` (from the landed row) plus ``station_id`` and a struct
     ``sensor`` with the raw typed fields. Payloads that are not JSON, or have NULL or empty
-    arrays, give no rows.
+    arrays, give no rows. When a whole feed lands as one row, one task parses it;
+    ``spread_partitions`` then spreads its stations over that many partitions before their
+    sensors are flattened.
     """
     parsed = fetches.select(
         *keep, payloads.parse_json("raw_payload", payloads.TRAFFIC_PAYLOAD).alias("_p")
     )
     stations = parsed.select(*keep, F.explode("_p.stations").alias("_s"))
+    if spread_partitions:
+        stations = stations.repartition(spread_partitions)
     return stations.select(
         *keep, F.col("_s.id").alias("station_id"), F.explode("_s.sensorValues").alias("sensor")
     )
 
 
-def parse_traffic(fetches: DataFrame) -> DataFrame:
+def parse_traffic(fetches: DataFrame, spread_partitions: int | None = None) -> DataFrame:
     """Raw traffic payloads to one typed row per sensor reading, keeping the landing batch time.
 
     ``name`` becomes ``sensor_name``, ``value`` ``sensor_value`` (NULL when not a JSON number),
     ``shortName`` ``unit`` and ``measuredTime`` ``measured_time`` (NULL when unparseable).
-    Nothing is filtered or deduplicated.
+    Nothing is filtered or deduplicated. ``spread_partitions`` is for feeds landed as a few
+    very large payloads (see ``traffic_sensor_values``).
     """
-    values = traffic_sensor_values(fetches, "ingest_timestamp")
+    values = traffic_sensor_values(fetches, "ingest_timestamp", spread_partitions=spread_partitions)
     return values.select(
         "ingest_timestamp",
         "station_id",

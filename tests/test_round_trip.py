@@ -68,3 +68,11 @@ def test_station_payloads_round_trip(spark):
                              F.current_timestamp().alias("ingest_timestamp"))
     got = sorted(tuple(r) for r in parse_stations(landed).collect())
     assert got == sorted(points)
+
+
+def test_spreading_a_whole_feed_payload_keeps_every_reading(spark, data_dir):
+    fetches = spark.read.parquet(os.path.join(data_dir, "sf0.001", "traffic_fetches.parquet"))
+    cols = ["ingest_timestamp", "station_id", "sensor_name", "sensor_value", "unit", "measured_time"]
+    plain = normalized([r.asDict() for r in parse_traffic(fetches).collect()], cols)
+    spread = normalized([r.asDict() for r in parse_traffic(fetches, spread_partitions=5).collect()], cols)
+    assert plain == spread

@@ -8,6 +8,8 @@ adaptive execution can split when one station is hot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,14 @@ def weather_defaults(df: DataFrame) -> DataFrame:
 
 
 def station_regions(station_fetches: DataFrame, weather_points: DataFrame) -> DataFrame:
-    """One row per usable station: position and region (its nearest weather location)."""
-    stations = materialize(current_stations(station_fetches))
-    locations = materialize(location_dimension(weather_points))
+    """One row per usable station: position and region (its nearest weather location).
+
+    The station and location dimensions are independent small jobs, so they run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        stations_job = pool.submit(lambda: materialize(current_stations(station_fetches)))
+        locations_job = pool.submit(lambda: materialize(location_dimension(weather_points)))
+        stations, locations = stations_job.result(), locations_job.result()
     nearest = nearest_locations(stations, locations, k=1)
     return stations.join(nearest, "station_id").select(
         "station_id", "latitude", "longitude", F.col("city_name").alias("region_name")
@@ -57,8 +64,12 @@ def station_context(
     station_fetches: DataFrame, weather_points: DataFrame, weather_fetches: DataFrame
 ) -> DataFrame:
     """Per station: position, region and the newest weather snapshot of that region (or defaults)."""
-    regions = station_regions(station_fetches, weather_points)
-    snapshot = latest_weather_snapshot(weather_fetches).withColumnRenamed("city_name", "region_name")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        regions_job = pool.submit(station_regions, station_fetches, weather_points)
+        snapshot_job = pool.submit(
+            lambda: materialize(latest_weather_snapshot(weather_fetches).withColumnRenamed("city_name", "region_name"))
+        )
+        regions, snapshot = regions_job.result(), snapshot_job.result()
     joined = regions.join(broadcast_if_small(snapshot), "region_name", "left")
     context = weather_defaults(
         joined.select(

@@ -7,6 +7,8 @@ job that writes every layer).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,12 @@ from roadlens.sources.inputs import Inputs
 
 
 def _stations_and_locations(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
+    """Both small dimensions, built as concurrent jobs."""
     src = Inputs(spark, root)
-    stations = materialize(current_stations(src.station_fetches))
-    locations = materialize(location_dimension(src.weather_points))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        stations_job = pool.submit(lambda: materialize(current_stations(src.station_fetches)))
+        locations_job = pool.submit(lambda: materialize(location_dimension(src.weather_points)))
+        stations, locations = stations_job.result(), locations_job.result()
     return stations, locations, locations.count()
 
 

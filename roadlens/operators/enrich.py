@@ -113,20 +113,20 @@ def _hour_index(ts):
     return F.floor(F.unix_seconds(ts) / 3600)
 
 
-def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> DataFrame:
-    """Attach to each row the weather of ``city`` landed last at or before ``ts``.
+WEATHER_VALUES = ["temperature_c", "snowfall_cm", "wind_speed_kmh", "weather_code"]
+
+
+def weather_validity(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validity intervals of parsed weather, as two small materialized lookup tables.
 
     ``weather`` is parsed weather with ``ingest_id``; among rows landed at the same time the
     smallest ``ingest_id`` wins. Each landed time is valid until the next one of the same
-    location; bounded validity intervals are cut into hour buckets so that the as-of lookup is
-    an equi-join on (location, hour) plus a range test, and the open last interval of each
-    location is a per-location lookup. Both lookup tables grow with locations x hours, not with
-    the readings, and are broadcast when their measured size allows. Adds ``temperature_c``,
-    ``snowfall_cm``, ``wind_speed_kmh``, ``weather_code`` and ``weather_time`` (NULL when none).
+    location. Bounded intervals are cut into hour buckets (``_city``, ``_h``, ``_from``, ``_to``,
+    ``_w``); the open last interval of each location is kept apart (``_tcity``, ``_tfrom``,
+    ``_tw``). Both grow with locations x hours, not with the readings.
     """
-    values = ["temperature_c", "snowfall_cm", "wind_speed_kmh", "weather_code"]
     per_time = weather.groupBy(F.col("city_name").alias("_city"), F.col("ingest_timestamp").alias("_from")).agg(
-        F.min(F.struct("ingest_id", *values)).alias("_w")
+        F.min(F.struct("ingest_id", *WEATHER_VALUES)).alias("_w")
     )
     spans = materialize(with_next_time(per_time, "_city", "_from", "_to"))
     bounded = spans.filter(F.col("_to").isNotNull()).select(
@@ -138,8 +138,21 @@ def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> Dat
     tail = spans.filter(F.col("_to").isNull()).select(
         F.col("_city").alias("_tcity"), F.col("_from").alias("_tfrom"), F.col("_w").alias("_tw")
     )
+    return materialize(bounded), tail
+
+
+def attach_weather_asof(
+    rows: DataFrame, validity: tuple[DataFrame, DataFrame], city: str, ts: str
+) -> DataFrame:
+    """Attach to each row the weather of ``city`` landed last at or before ``ts``.
+
+    The lookup is an equi-join on (location, hour) plus a range test against the bucketed
+    intervals, then a per-location lookup of the open last interval; both tables are broadcast
+    when their measured size allows. Adds ``temperature_c``, ``snowfall_cm``, ``wind_speed_kmh``,
+    ``weather_code`` and ``weather_time`` (NULL when none).
+    """
+    bounded, tail = validity
     keyed = rows.withColumn("_h", _hour_index(F.col(ts)))
-    bounded = materialize(bounded)
     b = broadcast_if_small(bounded)
     hit = keyed.join(
         b,
@@ -152,11 +165,16 @@ def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> Dat
     when_ = F.coalesce(F.col("_from"), F.col("_tfrom"))
     return both.select(
         *rows.columns,
-        *[w[c].alias(c) for c in values],
+        *[w[c].alias(c) for c in WEATHER_VALUES],
         when_.alias("weather_time"),
     )
 
 
+def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> DataFrame:
+    """Attach to each row the weather of ``city`` landed last at or before ``ts``."""
+    return attach_weather_asof(rows, weather_validity(weather), city, ts)
+
+
 def traffic_enriched_asof(
     readings: DataFrame,
     station_fetches: DataFrame,
@@ -169,13 +187,16 @@ def traffic_enriched_asof(
     landed last at or before ``measured_time``. No such row, or a NULL time, gives no weather.
     """
     metrics = station_metrics(readings)
-    regions = materialize(station_regions(station_fetches, weather_points))
+    weather = parse_weather(
+        weather_fetches.select("ingest_id", "city_name", "raw_payload", "ingest_timestamp"), "ingest_id"
+    )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        regions_job = pool.submit(lambda: materialize(station_regions(station_fetches, weather_points)))
+        validity_job = pool.submit(weather_validity, weather)
+        regions, validity = regions_job.result(), validity_job.result()
     joined = metrics.join(broadcast_if_small(regions), "station_id").select(
         "measured_time", "station_id", "region_name", "latitude", "longitude",
         "avg_speed_kmh", "total_volume_cars",
     )
-    weather = parse_weather(
-        weather_fetches.select("ingest_id", "city_name", "raw_payload", "ingest_timestamp"), "ingest_id"
-    )
-    with_weather = weather_asof(joined, weather, "region_name", "measured_time")
+    with_weather = attach_weather_asof(joined, validity, "region_name", "measured_time")
     return weather_defaults(with_weather).select(*ASOF_COLUMNS)

@@ -25,3 +25,20 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
 
 def test_every_reference_statement_has_a_job():
     assert set(SQL) <= set(JOBS)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["parse_weather", "congestion_report", "hourly_speed_profile", "region_daily_volume", "weather_history_by_city"],
+)
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.01")
+    expected = duckdb_rows(root, SQL[name])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = JOBS[name](spark, root)
+        n_got, n_want, diffs = compare(got, expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert n_got == n_want and not diffs, (n_got, n_want, diffs)

@@ -1,6 +1,7 @@
 """Landed input tables: names, schemas and a reader that prunes columns at the scan.
 
-The feed jobs land six tables as Parquet, one folder or file per table, under a common root.
+The feed jobs land six tables under a common root: either a folder holding one Parquet file or
+folder per table, or ``catalog:<database>`` for tables registered in the session catalog.
 """
 
 from __future__ import annotations
@@ -29,14 +30,25 @@ INPUT_SCHEMAS = {
 }
 
 
+CATALOG_PREFIX = "catalog:"
+
+
+def catalog_table(root: str, name: str) -> str | None:
+    """``database.name`` when ``root`` names a catalog database, else None."""
+    if root.startswith(CATALOG_PREFIX):
+        return f"{root[len(CATALOG_PREFIX):]}.{name}"
+    return None
+
+
 def table_path(root: str, name: str) -> str:
-    """Location of an input table under ``root``."""
+    """Location of an input table under a folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """Read one landed table; naming ``columns`` keeps the scan to those columns only."""
-    df = spark.read.parquet(table_path(root, name))
+    registered = catalog_table(root, name)
+    df = spark.read.table(registered) if registered else spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
 

@@ -134,3 +134,18 @@ def test_ensure_namespace_creates_and_selects(spark):
     assert database == "road_data" and catalog
     assert ensure_namespace(spark, "road_data")[1] == "road_data"
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_jobs_read_catalog_tables(spark, data_dir):
+    import os
+
+    from roadlens.plans.catalog import JOBS
+    from roadlens.sources.inputs import INPUT_SCHEMAS
+
+    root = os.path.join(data_dir, "sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS landed_feeds")
+    for name in INPUT_SCHEMAS:
+        spark.read.parquet(f"{root}/{name}.parquet").write.mode("overwrite").saveAsTable(f"landed_feeds.{name}")
+    from_files = JOBS["congestion_report"](spark, root).count()
+    from_catalog = JOBS["congestion_report"](spark, "catalog:landed_feeds").count()
+    assert from_files == from_catalog > 0

@@ -24,6 +24,9 @@ def new_stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+COMMIT_SCHEMA = "stamp string, folder string, op string, batch_id bigint, schema string"
+
+
 @dataclass(frozen=True)
 class Commit:
     stamp: str
@@ -66,13 +69,19 @@ class CommitLog:
         found = self._fs.globStatus(pattern)
         return found is not None and len(found) > 0
 
-    def entries(self) -> list[Commit]:
-        """Every commit, oldest first."""
+    def entries(self, direct_limit: int = 64) -> list[Commit]:
+        """Every commit, oldest first.
+
+        A short log is read file by file from the driver; a longer one with one Spark scan.
+        """
         if not self._fs.exists(self._dir):
             return []
         names = sorted(
             s.getPath().getName() for s in self._fs.listStatus(self._dir) if s.getPath().getName().endswith(".json")
         )
+        if len(names) > direct_limit:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.path}/*.json").collect()
+            return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.stamp)
         commits = []
         for name in names:
             stream = self._fs.open(self._jvm.org.apache.hadoop.fs.Path(self._dir, name))

@@ -149,3 +149,14 @@ def test_jobs_read_catalog_tables(spark, data_dir):
     from_files = JOBS["congestion_report"](spark, root).count()
     from_catalog = JOBS["congestion_report"](spark, "catalog:landed_feeds").count()
     assert from_files == from_catalog > 0
+
+
+def test_long_commit_logs_read_the_same_either_way(spark, tmp_path):
+    from roadlens.sources.commits import CommitLog
+
+    log = CommitLog(spark, str(tmp_path / "t"))
+    for i in range(5):
+        log.record(f"folder-{i}", "append", "{}", i)
+    direct = log.entries(direct_limit=100)
+    scanned = log.entries(direct_limit=0)
+    assert direct == scanned and [c.folder for c in direct] == [f"folder-{i}" for i in range(5)]

@@ -205,3 +205,20 @@ def weather_code_impact(enriched_asof: DataFrame) -> DataFrame:
         F.avg(s.cast("double")).alias("mean_speed"),
         F.avg(F.when(s < 60, 1.0).otherwise(0.0)).alias("congested_share"),
     )
+
+
+def speed_by_volume_band(report: DataFrame, band: int = 100) -> DataFrame:
+    """Per region and volume band: rows, mean speed and congested share (speed-flow relation).
+
+    ``volume_band`` is the lower edge of the band of ``band`` vehicles per hour that holds the
+    row's volume; rows without volume are left out. Speed falling as volume rises marks
+    congestion caused by demand rather than by weather or incidents.
+    """
+    with_volume = report.filter(F.col("total_volume_cars").isNotNull())
+    bucket = (F.floor(F.col("total_volume_cars") / band) * band).cast("bigint")
+    s = F.col("avg_speed_kmh")
+    return with_volume.groupBy("region_name", bucket.alias("volume_band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(s.cast("double")).alias("mean_speed"),
+        F.avg(F.when(F.col("traffic_status") == "CONGESTED", 1.0).otherwise(0.0)).alias("congested_share"),
+    )

@@ -85,3 +85,8 @@ def congestion_clusters_job(spark: SparkSession, root: str, distance: float = 0.
 def weather_code_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean speed and congested share per region and weather code at measurement time."""
     return D.weather_code_impact(traffic_enriched_asof_job(spark, root))
+
+
+def speed_by_volume_band_job(spark: SparkSession, root: str, band: int = 100) -> DataFrame:
+    """Mean speed and congested share per region and band of hourly volume."""
+    return D.speed_by_volume_band(congestion_report_job(spark, root), band)

@@ -64,6 +64,12 @@ class TableStore:
     def schema(self, name: str) -> StructType | None:
         return self._current(name)[1]
 
+    def superseded(self, name: str) -> list[str]:
+        """Data folders no longer part of the table, for an operator to archive or remove."""
+        entries = self._log(name).entries()
+        live = {e.folder for e in self._live(entries)}
+        return [e.folder for e in entries if e.folder not in live]
+
     def read(self, name: str) -> DataFrame:
         folders, schema = self._current(name)
         if not folders:

@@ -30,6 +30,19 @@ def test_overwrite_enforces_schema_and_replace_does_not(spark, tmp_path):
     assert store.read("t").columns == ["k"]
 
 
+def test_superseded_folders_are_listed_not_removed(spark, tmp_path):
+    import os
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    first = store.path("t")
+    store.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
+    store.append(spark.createDataFrame([(2, "b")], "k bigint, v string"), "t")
+    store.overwrite(spark.createDataFrame([(3, "c")], "k bigint, v string"), "t")
+    old = store.superseded("t")
+    assert len(old) == 2 and all(os.path.isdir(f) for f in old) and old[0].startswith(first)
+    assert [r.k for r in store.read("t").collect()] == [3]
+
+
 def test_overwrite_if_nonempty_keeps_the_old_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     store.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")

@@ -13,8 +13,14 @@ def _c(x: Column | str) -> Column:
 
 
 def coordinate_text(value) -> Column:
-    """Shortest decimal text that reads back to the same double, keeping one digit after the point."""
-    return _c(value).cast("double").cast("string")
+    """Shortest plain decimal text that reads back to the same double (60.17, 25.0, 0.0001).
+
+    Going through a decimal keeps the digits of the double's shortest form but never switches
+    to exponent notation; trailing zeros are dropped, keeping one digit after the point.
+    """
+    digits = _c(value).cast("double").try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(digits, "0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def weather_request_url(lat, lon, base: str = config.WEATHER_ENDPOINT) -> Column:

@@ -149,3 +149,12 @@ def test_marker_radius_bounds_and_escaping(spark):
     assert rows[0].t == "a<b: n/a km/h" and rows[2].t == "n/a: n/a km/h"
     popup = df.select(markers.marker_popup("region", F.lit(None), F.lit(None), "v", F.lit(None), F.lit(None), F.lit(None)).alias("p")).first().p
     assert "a&lt;b" in popup and "<b>Status:</b> n/a" in popup
+
+
+def test_coordinates_in_urls_are_plain_shortest_decimals(spark):
+    from roadlens.functions.urls import coordinate_text
+
+    values = [60.17, 25.0, 0.0001, -33.8688, 151.2093, 69.9, 120.00001, 0.5, -0.0005]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.t for r in df.select(coordinate_text("v").alias("t")).collect()]
+    assert got == ["60.17", "25.0", "0.0001", "-33.8688", "151.2093", "69.9", "120.00001", "0.5", "-0.0005"]

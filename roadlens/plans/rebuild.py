@@ -7,6 +7,8 @@ computed: the written table cuts the lineage, so a lost executor only recomputes
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import enrich, parse, report
@@ -38,10 +40,15 @@ def rebuild_from_raw(
     newest batch with the smallest ingest id per location), so they are derived from the raw
     feeds, while the readings come from the cleaned traffic table.
     """
-    silver_traffic = store.replace(parse.parse_traffic(traffic_fetches), SILVER_TRAFFIC)
-    store.replace(parse.parse_weather(weather_fetches), SILVER_WEATHER)
-    store.replace(parse.parse_stations(station_fetches), SILVER_STATIONS)
-    locations = store.replace(location_dimension(weather_points), LOCATIONS)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        # The cleaned tables depend only on the raw ones, so they are written as concurrent jobs.
+        traffic_job = pool.submit(store.replace, parse.parse_traffic(traffic_fetches), SILVER_TRAFFIC)
+        weather_job = pool.submit(store.replace, parse.parse_weather(weather_fetches), SILVER_WEATHER)
+        stations_job = pool.submit(store.replace, parse.parse_stations(station_fetches), SILVER_STATIONS)
+        locations_job = pool.submit(store.replace, location_dimension(weather_points), LOCATIONS)
+        silver_traffic, locations = traffic_job.result(), locations_job.result()
+        weather_job.result()
+        stations_job.result()
     enriched = enrich.traffic_enriched(silver_traffic, station_fetches, locations, weather_fetches)
     enriched = store.replace(enriched, GOLD_ENRICHED)
     return store.replace(report.congestion_report(enriched), GOLD_REPORT)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,9 @@ def build_session(
     return spark
 
 
+_CHECKPOINT_LOCK = threading.Lock()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only for local sessions.
 
@@ -53,6 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     would be lost with the executor that wrote it.
     """
     sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    with _CHECKPOINT_LOCK:
+        return _set_checkpoint_root(sc)
+
+
+def _set_checkpoint_root(sc) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -100,16 +100,11 @@ def region_daily_volume(enriched: DataFrame) -> DataFrame:
 def latest_status_per_station(report: DataFrame) -> DataFrame:
     """Each station's newest report row: time, region, speed, status and cause."""
     timed = report.filter(F.col("measured_time").isNotNull())
+    fields = ("measured_time", "region_name", "avg_speed_kmh", "traffic_status", "probable_cause")
     best = timed.groupBy("station_id").agg(
-        F.max_by(
-            F.struct("measured_time", "region_name", "avg_speed_kmh", "traffic_status", "probable_cause"),
-            F.col("measured_time"),
-        ).alias("_r")
-    )
-    return best.select(
-        "station_id",
-        *[F.col(f"_r.{c}").alias(c) for c in ("measured_time", "region_name", "avg_speed_kmh", "traffic_status", "probable_cause")],
+        F.max_by(F.struct(*fields), F.col("measured_time")).alias("_r")
     )
+    return best.select("station_id", *[F.col(f"_r.{c}").alias(c) for c in fields])
 
 
 def region_status_now(latest: DataFrame) -> DataFrame:

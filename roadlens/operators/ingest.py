@@ -27,6 +27,10 @@ RESPONSE_SCHEMA = (
     "run_started_at timestamp, received_at timestamp"
 )
 
+RESPONSE_COLUMNS = [
+    "request_id", "city_name", "request_url", "status_code", "body", "run_started_at", "received_at",
+]
+
 Transport = Callable[[str], tuple[int | None, str | None]]
 
 
@@ -170,7 +174,7 @@ def fetch(
             out["status_code"] = pd.array(statuses, dtype="Int32")
             out["body"] = bodies
             out["received_at"] = pd.to_datetime(pd.Series(received, dtype="object"), utc=True)
-            yield out[["request_id", "city_name", "request_url", "status_code", "body", "run_started_at", "received_at"]]
+            yield out[RESPONSE_COLUMNS]
 
     return requests.select("request_id", "city_name", "request_url", "run_started_at").mapInPandas(
         run, RESPONSE_SCHEMA

@@ -182,7 +182,9 @@ def split_time_groups(metrics: DataFrame) -> DataFrame:
         F.max("_st").over(w_all_up).alias("_sp1"), F.min("_st").over(w_all_on).alias("_sn1"),
         F.max("_vt").over(w_all_up).alias("_vp1"), F.min("_vt").over(w_all_on).alias("_vn1"),
     )
-    rows = keyed.filter(kind.isNotNull()).select("measured_time", "station_id", "_b", "avg_speed_kmh", "total_volume_cars")
+    rows = keyed.filter(kind.isNotNull()).select(
+        "measured_time", "station_id", "_b", "avg_speed_kmh", "total_volume_cars"
+    )
     joined = rows.join(scanned, ["station_id", "_b", "measured_time"]).join(carry, ["station_id", "_b"], "left")
     t = F.unix_micros("measured_time")
 
@@ -297,7 +299,9 @@ def weather_batch_completeness(fetches: DataFrame, locations: DataFrame) -> Data
     )
     loc_names = locations.select(F.col("city_name").alias("_loc"), F.lit(True).alias("_known"))
     n_loc = loc_names.count()
-    marked = per_name.join(broadcast_if_small(loc_names, known_rows=n_loc), per_name["city_name"] == F.col("_loc"), "left")
+    marked = per_name.join(
+        broadcast_if_small(loc_names, known_rows=n_loc), per_name["city_name"] == F.col("_loc"), "left"
+    )
     known = F.coalesce(F.col("_known"), F.lit(False))
     per_batch = marked.groupBy("ingest_timestamp").agg(
         F.sum("_n").alias("rows"),
@@ -456,7 +460,10 @@ def station_coordinate_changes(positions: DataFrame) -> DataFrame:
     pairs = F.transform(
         F.col("_pts"),
         lambda p: F.array_max(
-            F.transform(F.col("_pts"), lambda q: planar_distance(p["latitude"], p["longitude"], q["latitude"], q["longitude"]))
+            F.transform(
+                F.col("_pts"),
+                lambda q: planar_distance(p["latitude"], p["longitude"], q["latitude"], q["longitude"]),
+            )
         ),
     )
     return per_station.select(
@@ -515,7 +522,8 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 def feed_run_health(responses: DataFrame) -> DataFrame:
     """Per feed run: requests, landed, throttled, server and client errors, no answer, latency."""
     s = F.col("status_code")
-    latency = F.when(F.col("received_at").isNotNull(), (F.unix_micros("received_at") - F.unix_micros("run_started_at")) / F.lit(1000))
+    elapsed_micros = F.unix_micros("received_at") - F.unix_micros("run_started_at")
+    latency = F.when(F.col("received_at").isNotNull(), elapsed_micros / F.lit(1000))
     agg = responses.groupBy("run_id").agg(
         F.min("feed").alias("feed"),
         F.min("run_started_at").alias("run_started_at"),

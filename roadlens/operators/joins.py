@@ -4,13 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 
+# Estimated bytes per value of each type, as Spark's size estimates use them.
+_FIXED_SIZES = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+    T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
+    T.StringType: 20, T.BinaryType: 100,
+}
+
+
+def _type_width(dt: T.DataType) -> int:
+    if isinstance(dt, T.StructType):
+        return sum(_type_width(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _type_width(dt.elementType)
+    if isinstance(dt, T.MapType):
+        return _type_width(dt.keyType) + _type_width(dt.valueType)
+    if isinstance(dt, T.DecimalType):
+        return 8 if dt.precision <= 18 else 16
+    return _FIXED_SIZES.get(type(dt), 8)
+
+
 def row_width(df: DataFrame) -> int:
-    """Estimated bytes per row from the column types (Spark's default sizes)."""
-    return max(1, int(df._jdf.schema().defaultSize()))
+    """Estimated bytes per row from the column types."""
+    return max(1, _type_width(df.schema))
 
 
 def broadcast_if_small(

@@ -574,3 +574,24 @@ def station_data_availability(metrics: DataFrame) -> DataFrame:
         _count_if(~F.col("_speed") & F.col("_volume")).alias("volume_only_hours"),
     )
     return daily.withColumn("complete_share", F.col("complete_hours").cast("double") / F.col("hours").cast("double"))
+
+
+def location_coverage(nearest: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per weather location: stations that take its weather, and how far away they are.
+
+    ``nearest`` has one row per station with its ``city_name`` and ``dist_score``. Locations no
+    station is nearest to appear with 0 stations. A large ``max_dist`` marks an area that would
+    gain from another weather location.
+    """
+    served = nearest.groupBy("city_name").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.avg("dist_score").alias("mean_dist"),
+        F.max("dist_score").alias("max_dist"),
+    )
+    joined = locations.select("city_name").join(broadcast_if_small(served), "city_name", "left")
+    return joined.select(
+        "city_name",
+        F.coalesce(F.col("stations"), F.lit(0).cast("bigint")).alias("stations"),
+        "mean_dist",
+        "max_dist",
+    )

@@ -140,3 +140,11 @@ def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def station_data_availability_job(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day: reporting hours and the share that carry both speed and volume."""
     return Q.station_data_availability(station_metrics(Inputs(spark, root).sensor_readings))
+
+
+def location_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per weather location: how many stations it serves and how far the farthest one is."""
+    src = Inputs(spark, root)
+    stations = materialize(current_stations(src.station_fetches))
+    locations = materialize(location_dimension(src.weather_points))
+    return Q.location_coverage(nearest_locations(stations, locations, k=1), locations)

@@ -35,6 +35,7 @@ def test_traffic_payloads_round_trip(spark, data_dir):
 
 
 def test_weather_payloads_round_trip(spark):
+    # Locations and weather values are made up for the test.
     rows = [
         ("2025-11-01 10:00:00", "Kivela", "2025-11-01T12:15", -2.5, 11.0, 0.4, 0.0, 71),
         ("2025-11-01 10:00:00", "Ostra", None, None, None, None, None, None),

@@ -23,14 +23,15 @@ def duckdb_rows(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    """A comparable plain value: floats stay floats, decimals become floats, times UTC text."""
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -48,11 +49,31 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    # Floats are compared within a tolerance, so they sort on a coarse value only.
+    return tuple(
+        (x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
+
+
 def normalized(rows, columns: list[str]) -> list[tuple]:
-    out = []
-    for r in rows:
-        out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    out = [tuple(_norm(r[c]) for c in columns) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) or isinstance(b, float):
+        return isinstance(a, (int, float)) and isinstance(b, (int, float)) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows_match(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)) for g, w in zip(got, want)
+    )
 
 
 def spark_rows(df) -> list[dict]:
@@ -65,7 +86,9 @@ def compare(spark_df, expected: pd.DataFrame, columns: list[str] | None = None)
     exp_records = expected[cols].astype(object).where(expected[cols].notna(), None).to_dict("records")
     want = normalized(exp_records, cols)
     diffs = []
-    if got != want:
-        gs, ws = set(got), set(want)
-        diffs = [("missing", r) for r in list(ws - gs)[:5]] + [("extra", r) for r in list(gs - ws)[:5]]
+    if not rows_match(got, want):
+        pairs = [(g, w) for g, w in zip(got, want) if not all(_same(x, y) for x, y in zip(g, w))]
+        diffs = [("got", g) for g, _ in pairs[:3]] + [("want", w) for _, w in pairs[:3]]
+        if len(got) != len(want):
+            diffs.append(("rows", (len(got), len(want))))
     return len(got), len(want), diffs

@@ -10,7 +10,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from oracle import duckdb_rows, normalized
+from oracle import duckdb_rows, normalized, rows_match
 from roadlens.plans import bronze, dashboards, gold, silver
 from roadlens.plans.sql import reference_sql
 from roadlens.streaming import jobs as streaming
@@ -96,7 +96,7 @@ def test_streaming_report_equals_batch_report(spark, root, tmp_path):
     stream = streaming.stream_congestion_report_job(spark, root, base=str(tmp_path / "s"))
     batch = gold.congestion_report_job(spark, root)
     cols = batch.columns
-    assert normalized([r.asDict() for r in stream.collect()], cols) == normalized([r.asDict() for r in batch.collect()], cols)
+    assert rows_match(normalized([r.asDict() for r in stream.collect()], cols), normalized([r.asDict() for r in batch.collect()], cols))
 
 
 def test_streaming_hourly_counts_match_batch_counts_for_closed_hours(spark, root, tmp_path):
@@ -120,4 +120,4 @@ def test_stream_parse_equals_batch_parse(spark, root, tmp_path):
     expected = duckdb_rows(root, reference_sql()["parse_weather"])
     cols = list(expected.columns)
     records = expected.astype(object).where(expected.notna(), None).to_dict("records")
-    assert normalized([r.asDict() for r in stream.collect()], cols) == normalized(records, cols)
+    assert rows_match(normalized([r.asDict() for r in stream.collect()], cols), normalized(records, cols))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from oracle import normalized
+from oracle import normalized, rows_match
 from roadlens.operators.ingest import land_run
 from roadlens.plans import bronze, gold, rebuild
 from roadlens.plans.publish import BRONZE_TRAFFIC, BRONZE_WEATHER, GOLD_REPORT
@@ -53,7 +53,7 @@ def test_rebuild_twice_equals_once(spark, data_dir, tmp_path):
     cols = first.columns
     once = normalized([r.asDict() for r in first.collect()], cols)
     second = rebuild.rebuild_from_raw_job(spark, root, wh)
-    assert normalized([r.asDict() for r in second.collect()], cols) == once
+    assert rows_match(normalized([r.asDict() for r in second.collect()], cols), once)
     store = TableStore(spark, wh)
     for table in ["silver_traffic", "silver_weather", "silver_stations", "dim_weather_locations",
                   "gold_traffic_enriched", "gold_analytics_ready"]:

@@ -7,8 +7,6 @@ job that writes every layer).
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +14,14 @@ from roadlens.operators import enrich, report
 from roadlens.operators.dimensions import current_stations, location_dimension
 from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.markers import marker_table
-from roadlens.operators.materialize import materialize
 from roadlens.operators.nearest import all_location_distances, nearest_locations
 from roadlens.operators.traffic import select_sensors, station_metrics
 from roadlens.operators.weather import latest_weather_per_city, latest_weather_snapshot
 from roadlens.plans.publish import GOLD_ENRICHED, GOLD_REPORT, LOCATIONS, publish
+from roadlens.plans.shared import stations_and_locations
 from roadlens.sources.inputs import Inputs
 
 
-def _stations_and_locations(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
-    """Both small dimensions, built as concurrent jobs."""
-    src = Inputs(spark, root)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        stations_job = pool.submit(lambda: materialize(current_stations(src.station_fetches)))
-        locations_job = pool.submit(lambda: materialize(location_dimension(src.weather_points)))
-        stations, locations = stations_job.result(), locations_job.result()
-    return stations, locations, locations.count()
-
-
 def load_location_dimension_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The weather-location dimension built from the hand-typed location list.
 
@@ -59,19 +47,19 @@ def station_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_location_job(spark: SparkSession, root: str) -> DataFrame:
     """Each station's nearest weather location by planar degree distance."""
-    stations, locations, n = _stations_and_locations(spark, root)
+    stations, locations, n = stations_and_locations(spark, root)
     return nearest_locations(stations, locations, k=1, location_rows=n)
 
 
 def nearest_locations_top3_job(spark: SparkSession, root: str) -> DataFrame:
     """The three nearest weather locations per station, ranked."""
-    stations, locations, n = _stations_and_locations(spark, root)
+    stations, locations, n = stations_and_locations(spark, root)
     return nearest_locations(stations, locations, k=3, location_rows=n)
 
 
 def nearest_location_haversine_job(spark: SparkSession, root: str) -> DataFrame:
     """Each station's nearest weather location by great-circle distance in km."""
-    stations, locations, n = _stations_and_locations(spark, root)
+    stations, locations, n = stations_and_locations(spark, root)
     return nearest_locations(
         stations, locations, k=1, metric="haversine", dist_col="dist_km", location_rows=n
     )
@@ -79,7 +67,7 @@ def nearest_location_haversine_job(spark: SparkSession, root: str) -> DataFrame:
 
 def station_city_distances_job(spark: SparkSession, root: str) -> DataFrame:
     """Every station scored against every weather location (the full product, by definition)."""
-    stations, locations, n = _stations_and_locations(spark, root)
+    stations, locations, n = stations_and_locations(spark, root)
     return all_location_distances(stations, locations, location_rows=n)
 
 

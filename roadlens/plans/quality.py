@@ -10,6 +10,7 @@ from roadlens.operators.materialize import materialize
 from roadlens.operators.nearest import nearest_locations
 from roadlens.operators.traffic import station_metrics
 from roadlens.operators.weather import latest_weather_snapshot, newest_batch_time
+from roadlens.plans.shared import stations_and_locations
 from roadlens.sources.inputs import INPUT_SCHEMAS, Inputs
 
 
@@ -97,9 +98,8 @@ def weather_staleness_job(spark: SparkSession, root: str) -> DataFrame:
 def stations_without_weather_job(spark: SparkSession, root: str) -> DataFrame:
     """Stations whose nearest location has no usable weather in the newest batch."""
     src = Inputs(spark, root)
-    stations = materialize(current_stations(src.station_fetches))
-    locations = materialize(location_dimension(src.weather_points))
-    nearest = nearest_locations(stations, locations, k=1)
+    stations, locations, n = stations_and_locations(spark, root)
+    nearest = nearest_locations(stations, locations, k=1, location_rows=n)
     return Q.stations_without_weather(nearest, latest_weather_snapshot(src.weather_fetches))
 
 
@@ -144,7 +144,5 @@ def station_data_availability_job(spark: SparkSession, root: str) -> DataFrame:
 
 def location_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """Per weather location: how many stations it serves and how far the farthest one is."""
-    src = Inputs(spark, root)
-    stations = materialize(current_stations(src.station_fetches))
-    locations = materialize(location_dimension(src.weather_points))
-    return Q.location_coverage(nearest_locations(stations, locations, k=1), locations)
+    stations, locations, n = stations_and_locations(spark, root)
+    return Q.location_coverage(nearest_locations(stations, locations, k=1, location_rows=n), locations)

@@ -1,0 +1,31 @@
+"""Connected components of a large link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadlens.operators.materialize import materialize
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """(``node``, ``root``) for every node of the links (``a``, ``b``) that is not itself a root.
+
+    The root of a component is its smallest node. Rounds alternate two steps until nothing
+    changes: every node hands its larger neighbours, then its smaller ones, to the smallest node
+    it sees. The number of links never grows and a logarithmic number of rounds is enough.
+    """
+    edges = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges, seen = materialize(edges.distinct()), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = larger.distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        passed = larger.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = materialize(passed.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == seen:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        seen = now

@@ -23,24 +23,6 @@ LOW_HALF = 0xFFFFFFFF
 BOTH_HALVES = 0x0000000100000001
 
 
-def _line_lanes(text: Column) -> list[Column]:
-    lines, half = F.split(text, "\n"), F.lit(LOW_HALF)
-
-    def lane(seed: int, shift: int) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(F.lit(seed), line))
-        total = F.aggregate(
-            hashes, F.lit(0).cast("long"), lambda acc, h: acc + F.shiftrightunsigned(h, shift).bitwiseAND(half)
-        )
-        return total.bitwiseAND(half)
-
-    return [lane(i // 2, 32 * (i % 2)) for i in range(LINE_LANES)]
-
-
-def _words(text: Column) -> Column:
-    """Words with every line framed by line marks, so that no word pair spans two lines."""
-    return F.split(F.concat(F.lit("\n "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" \n")), " ")
-
-
 def fingerprint(df: DataFrame, text: str, keys: list[str], keep: list[str]) -> DataFrame:
     """One row per ``keys`` with the columns ``keep``, and ``lines``, ``pairs`` and ``counts``.
 
@@ -48,20 +30,33 @@ def fingerprint(df: DataFrame, text: str, keys: list[str], keep: list[str]) -> D
     number of word pairs. ``keys`` must identify a row; NULL text counts as empty. All rows of a
     key stay in their partition when the input is already partitioned by one of the keys.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    hashed = df.select(
-        *keys, *keep, F.array(*_line_lanes(body)).alias("_lines"), _words(body).alias("_words")
-    )
-    pairs = F.transform("_words", lambda word, i: F.xxhash64(word, F.get("_words", i + 1)))
-    exploded = hashed.select(*keys, *keep, "_lines", F.explode(pairs).alias("_h"))
-    counts = [
-        F.sum(F.shiftrightunsigned("_h", i).bitwiseAND(F.lit(BOTH_HALVES))).alias(f"_c{i}") for i in range(PACKED)
+    others, half = [*keys, *keep], F.lit(LOW_HALF)
+    line = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("_line")
+    seeded = [F.xxhash64(F.lit(seed), F.col("_line")).alias(f"_s{seed}") for seed in range(LINE_LANES // 2)]
+    # Line marks at both ends pair with the first and the last word, so no pair spans two lines.
+    words = F.split(F.concat(F.lit("\n "), F.col("_line"), F.lit(" \n")), " ").alias("_words")
+    hashed = df.select(*others, line).select(*others, *seeded, words)
+    first, second = (F.slice("_words", start, F.size("_words") - 1) for start in (1, 2))
+    pairs = hashed.select(
+        *others, *[f"_s{i}" for i in range(LINE_LANES // 2)], F.posexplode(F.arrays_zip(first.alias("a"), second.alias("b")))
+    ).withColumn("_h", F.xxhash64("col.a", "col.b"))
+    lanes = [
+        F.sum(F.when(F.col("pos") == 0, F.shiftrightunsigned(f"_s{i // 2}", 32 * (i % 2)).bitwiseAND(half)).otherwise(0))
+        for i in range(LINE_LANES)
     ]
-    summed = exploded.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in keep], F.first("_lines").alias("lines"), F.count("*").alias("pairs"), *counts
+    counts = [F.sum(F.shiftrightunsigned("_h", i).bitwiseAND(F.lit(BOTH_HALVES))) for i in range(PACKED)]
+    # Kept columns are grouped by, not aggregated: strings in the aggregate would force a sort.
+    summed = pairs.groupBy(*others).agg(
+        F.count("*").alias("pairs"),
+        *[lane.alias(f"_l{i}") for i, lane in enumerate(lanes)],
+        *[count.alias(f"_c{i}") for i, count in enumerate(counts)],
+    )
+    return summed.select(
+        *others,
+        F.array(*[F.col(f"_l{i}").bitwiseAND(half) for i in range(LINE_LANES)]).alias("lines"),
+        "pairs",
+        F.array(*[F.col(f"_c{i}") for i in range(PACKED)]).alias("counts"),
     )
-    packed = F.array(*[F.col(f"_c{i}") for i in range(PACKED)]).alias("counts")
-    return summed.select(*keys, *keep, "lines", "pairs", packed)
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
@@ -135,14 +130,14 @@ def fingerprint_with_edits(df: DataFrame, key: str = "doc_id", text: str = "text
     )
     each = both.select("_bucket", "_ghost", "_key", "_n", F.explode(versions).alias("_v")).select(
         "_bucket", "_ghost", "_key", "_n", F.col("_v.kind").alias("_kind"), F.col("_v.body").alias("_body"),
-        F.sha2(F.col("_v.body").cast("binary"), 256).alias("_sha"),
+        F.unhex(F.sha2(F.col("_v.body").cast("binary"), 256)).alias("_sha"),
     )
     printed = fingerprint(each, "_body", ["_bucket", "_ghost", "_key", "_kind"], ["_n", "_sha"])
     lanes = F.struct(as_text(F.col("lines"), F.col("counts")).alias("p"), centred(F.col("counts"), F.col("pairs")).alias("v"))
     pairs = printed.select("_bucket", "_ghost", "_key", "_n", "_kind", "_sha", lanes.alias("_f"))
     whole = pairs.groupBy("_bucket", "_ghost", "_key").agg(
         F.first("_n").alias("n_chars"),
-        F.max(F.when(F.col("_kind") == 1, F.col("_sha"))).alias("edited_sha256"),
+        F.lower(F.hex(F.max(F.when(F.col("_kind") == 1, F.col("_sha"))))).alias("edited_sha256"),
         F.max(F.when(F.col("_kind") == 0, F.col("_f"))).alias("_own"),
         F.max(F.when(F.col("_kind") == 1, F.col("_f"))).alias("_changed"),
     )

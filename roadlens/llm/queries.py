@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, mixing, sharding
+from roadlens.llm import fingerprints, mixing, ngram_join, sharding
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by sharing at least 85 percent of their four-word shingles."""
+    return ngram_join.link_similar_texts(read(spark, root, "documents"), "doc_id", "text", words=4, percent=85)
+
+
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.fingerprint_with_edits(read(spark, root, "documents"))

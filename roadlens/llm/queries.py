@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, mixing, ngram_join, sharding
+from roadlens.llm import fingerprints, mixing, ngram_join, sharding, suffix_dedup
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -22,6 +22,18 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.fingerprint_with_edits(read(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur twice."""
+    cut = suffix_dedup.remove_repeated_passages(read(spark, root, "documents"), "doc_id", "text", passage=400)
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
     """Place every document in one of the shards; row counts differ by one at most."""
     docs = read(spark, root, "documents").select(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, mixing, ngram_join, sharding, suffix_dedup
+from roadlens.llm import fingerprints, mixing, ngram_join, packing, sharding, suffix_dedup
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -34,6 +36,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def word_tokenizer() -> str:
+    """File of the word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every token of every document lies in training sequences of 4096 tokens."""
+    pieces = packing.pack_documents(read(spark, root, "documents"), "doc_id", "text", word_tokenizer(), end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
     """Place every document in one of the shards; row counts differ by one at most."""
     docs = read(spark, root, "documents").select(

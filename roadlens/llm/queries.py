@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, mixing, ngram_join, packing, sharding, suffix_dedup
+from roadlens.llm import fingerprints, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -83,3 +83,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         temper=0.5,
     )
     return mixed.select("doc_id", length_domain(F.col("text")).alias("domain"), "lang", "source", "epoch", "mixed_tokens")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its coverage and place."""
+    return licenses.scan_licenses(read(spark, root, "documents"), "doc_id", "text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best other vectors by inner product for every hundredth embedding."""
+    is_query = F.col("vec_id") % 100 == 0
+    return topk.top_by_inner_product(read(spark, root, "embeddings"), "vec_id", "embedding", is_query, k=10)

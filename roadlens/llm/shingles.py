@@ -52,13 +52,15 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word (A-Z in lower case) and the number of words before each row's end."""
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
-    edge[1:-1] = IS_SPACE[data[:-1]]
+    edge[1:-1] = is_space[data[:-1]]
     edge[offsets] = True
-    inside = ~IS_SPACE[data]
+    inside = ~is_space[data]
     starts = np.flatnonzero(inside & edge[:-1])
     follows = np.empty(len(data), bool)
     follows[:-1] = ~inside[1:]

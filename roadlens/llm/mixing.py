@@ -86,6 +86,7 @@ def mix_sources(
     temper: float = 1.0,
     max_epochs: int = 4,
     seed: int = 0,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Rows of ``df`` chosen to the target weights, with ``epoch`` (from 0) and ``mixed_tokens``.
 
@@ -93,7 +94,8 @@ def mix_sources(
     weigh each child by its tokens to the power ``temper`` (1: as they come, 0: all alike). A row
     taken in several epochs appears once per epoch; the document that a budget ends in is kept
     whole. NULL in a level is a group of its own. Rows without tokens use no budget and are kept
-    once. An empty table gives an empty result.
+    once. With ``keep_all`` a leaf above its share is kept whole, so that the mix only repeats
+    scarce leaves and leaves no row out. An empty table gives an empty result.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     by_name = {n: weights[level] for n, level in zip(names, levels) if level in (weights or {})}
@@ -131,7 +133,7 @@ def mix_sources(
     plan = materialize(shared.join(cuts, names, "left"))
 
     taken = F.col("_full") + F.when(place <= F.col("_cut"), 1).otherwise(0)
-    taken = F.when(F.col("_tokens") > 0, taken).otherwise(1)
+    taken = F.when(F.col("_tokens") > 0, F.greatest(taken, F.lit(int(keep_all)))).otherwise(1)
     chosen = keyed.join(broadcast_if_small(plan), names).withColumn("_taken", taken).filter("_taken > 0")
     kept = [c for c in df.columns if c not in ("epoch", "mixed_tokens")]
     return chosen.select(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk
+from roadlens.llm import fingerprints, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -26,7 +26,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur twice."""
-    cut = suffix_dedup.remove_repeated_passages(read(spark, root, "documents"), "doc_id", "text", passage=400)
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    cut = suffix_dedup.remove_repeated_passages(docs, "doc_id", "text", passage=400)
     return cut.select(
         "doc_id",
         (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
@@ -61,7 +62,7 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
     )
 
 
-def length_domain(text):
+def length_domain(text: Column) -> Column:
     """Notes, articles or books, by length: the top level of the mixing tree."""
     length = F.coalesce(F.char_length(text), F.lit(0))
     return F.when(length < 1000, "notes").when(length < 10000, "articles").otherwise("books")
@@ -94,3 +95,25 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten best other vectors by inner product for every hundredth embedding."""
     is_query = F.col("vec_id") % 100 == 0
     return topk.top_by_inner_product(read(spark, root, "embeddings"), "vec_id", "embedding", is_query, k=10)
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page; the text model learns from the labelled documents."""
+    languages, model = language.fit_text_model(read(spark, root, "documents"), "doc_id", "text", "lang")
+    return language.identify_languages(read(spark, root, "pages"), "page_id", "url", "html", languages, model)
+
+
+def is_held_out(key: Column) -> Column:
+    """A quarter of the rows, by the CRC-32 of their id as text, is kept for testing."""
+    return F.crc32(key.cast("string").cast("binary")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, from a network that never saw the held-out quarter."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    known = read(spark, root, "labels").filter(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    network = toxicity.fit(docs.join(known, "doc_id"), "text", "toxic", "doc_id")
+    scored = toxicity.score_toxicity(docs, "text", network)
+    return scored.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlens.llm.shingles import BASE, BASE_INVERSE, BYTE_HASH, U64, chunks, mix, powers
 from roadlens.operators.materialize import materialize
@@ -175,40 +176,44 @@ def _shard_repeats(table: pa.Table, passage: int) -> pa.Table:
     return kept.append_column("from", pa.array(lows, pa.int64())).append_column("to", pa.array(highs, pa.int64()))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """Cut the union of [from, to + passage) out of each text."""
+def cut_spans(text: bytes, spans: list[tuple[int, int]], passage: int) -> tuple[bytes, int, int]:
+    """(what is left, bytes removed, runs removed) without the union of [from, to + passage)."""
+    parts, at, removed, runs = [], 0, 0, 0
+    for low, high in sorted(spans):
+        if low > at or not runs:
+            parts.append(text[at:low])
+            runs += 1
+            at = low
+        end = max(at, high + passage)
+        removed, at = removed + end - at, end
+    return b"".join([*parts, text[at:]]), removed, runs
+
+
+def _cut(batches: Iterator[pa.RecordBatch], text: str, passage: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, removed, counts = [], [], []
-        texts = batch.column("text").cast(pa.binary())
-        for text, spans in zip(texts, batch.column("spans")):
-            text = text.as_py() or b""
-            parts, at, cut, runs = [], 0, 0, 0
-            for low, high in sorted((s["from"], s["to"]) for s in spans.as_py() or ()):
-                if low > at or not runs:
-                    parts.append(text[at:low])
-                    runs += 1
-                    at = low
-                end = max(at, high + passage)
-                cut, at = cut + end - at, end
-            kept.append(b"".join([*parts, text[at:]]))
-            removed.append(cut)
-            counts.append(runs)
-        yield pa.record_batch(
-            {
-                "id": batch.column("id"),
-                "kept": pa.array(kept, pa.binary()),
-                "n_removed": pa.array(removed, pa.int64()),
-                "n_spans": pa.array(counts, pa.int64()),
-            }
-        )
-
-
-def remove_repeated_passages(df: DataFrame, key: str, text: str, passage: int = 400) -> DataFrame:
-    """One row per row of ``df``: ``key``, ``kept`` (binary), ``n_removed`` and ``n_spans``.
+        texts, cuts = batch.column(text).cast(pa.binary()).to_pylist(), []
+        for body, spans in zip(texts, batch.column("_spans").to_pylist()):
+            cuts.append(cut_spans(body or b"", [(s["from"], s["to"]) for s in spans or ()], passage))
+        kept = [left.decode("utf-8", "ignore") if as_text else left for left, _, _ in cuts]
+        new = {
+            "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
+            "n_removed": pa.array([removed for _, removed, _ in cuts], pa.int64()),
+            "n_spans": pa.array([runs for _, _, runs in cuts], pa.int64()),
+        }
+        rest = batch.drop_columns([text, "_spans"])
+        yield pa.RecordBatch.from_arrays([*rest.columns, *new.values()], names=[*rest.schema.names, *new])
+
+
+def remove_repeated_passages(
+    df: DataFrame, key: str, text: str, passage: int = 400, as_text: bool = False
+) -> DataFrame:
+    """Every row of ``df`` with ``kept``, ``n_removed`` and ``n_spans`` in place of ``text``.
 
     Every byte covered by a string of ``passage`` bytes that also starts anywhere else, in the
     same or another text, is removed; ``n_spans`` counts the maximal removed runs. Texts are UTF-8
-    bytes, NULL counts as empty, and no passage spans two texts. ``key`` must be a unique integer.
+    bytes, NULL counts as empty, and no passage spans two texts. ``kept`` is binary, as a cut may
+    fall inside a character; with ``as_text`` it is a string without such partial characters.
+    ``key`` must be a unique integer. Columns named like the new ones are replaced.
     """
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     schema = "id long, anchor long, region long, low long, high long"
@@ -236,10 +241,11 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, passage: int =
     spans = found.join(copied.unionByName(repeats), ["anchor", "region"]).select(
         "id", F.struct((F.col("low") + F.col("from")).alias("from"), (F.col("low") + F.col("to")).alias("to")).alias("span")
     )
-    spans = materialize(spans.groupBy("id").agg(F.collect_list("span").alias("spans")))
-    total = spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0
+    spans = materialize(spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list("span").alias("_spans")))
+    total = spans.agg(F.sum(F.size("_spans") + 1)).first()[0] or 0
     spans = F.broadcast(spans) if total < BROADCAST_SPANS else spans.hint("shuffle_hash")
-    cut = rows.join(spans, "id", "left").mapInArrow(
-        partial(_cut, passage=passage), "id long, kept binary, n_removed long, n_spans long"
-    )
-    return cut.withColumnRenamed("id", key)
+    rest = df.drop("kept", "n_removed", "n_spans")
+    joined = rest.join(spans, F.col(key) == F.col("_id"), "left").drop("_id")
+    new = StructType().add("kept", "string" if as_text else "binary").add("n_removed", "long").add("n_spans", "long")
+    schema = StructType([f for f in rest.schema.fields if f.name != text] + new.fields)
+    return joined.mapInArrow(partial(_cut, text=text, passage=passage, as_text=as_text), schema)

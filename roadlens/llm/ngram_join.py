@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, partial
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +45,22 @@ def size_edges(ratio: float = 1.5) -> np.ndarray:
     return np.array(edges)
 
 
+@cache
 def blocks_of(size_class: int, percent: int) -> tuple[int, int]:
     """Blocks for pairs whose smaller set is in a class, and how many of them may be empty.
 
-    Linked sets, the smaller with n shingles, differ in at most n * (100 - percent) / percent.
+    Linked sets, the smaller with n shingles, differ in at most n * (100 - percent) / percent. The
+    spare blocks allow for those that stay empty by chance, with a margin of one deviation.
     """
-    most = (int(size_edges()[size_class + 1]) - 1) * (100 - percent) // percent
-    spare = most // 30 + 1 if most else 0
-    return most + 1 + spare, spare
+    low, high = int(size_edges()[size_class]), int(size_edges()[size_class + 1]) - 1
+    most = high * (100 - percent) // percent
+    blocks = most + 1
+    while most and blocks < 2 * low + 8:
+        empty = blocks * exp(-low / blocks)
+        if most + 1 + empty + sqrt(empty) <= blocks:
+            break
+        blocks += max(1, blocks // 200)
+    return blocks, blocks - most - 1
 
 
 def cells_of(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +200,8 @@ def link_similar_texts(df: DataFrame, key: str, text: str, words: int = 5, perce
     by links. A text shorter than a shingle has its whole word sequence as the one shingle. NULL
     and blank texts have none and link with nothing. ``key`` must be a unique integer.
     """
+    if not 70 <= percent <= 100:
+        raise ValueError("percent must lie between 70 and 100")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     schema = "id long, n_shingles long, set_key binary, cells array<long>, classes array<tinyint>"
     points = materialize(rows.mapInArrow(partial(_points, words=words, percent=percent), schema))

@@ -24,18 +24,24 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 WINDOW, STEP = 32, 24
 WORD_BUCKETS, CHAR_BUCKETS = 8192, 16384
 EMBEDDING, HIDDEN = 8, 8
-CHAR_GRAMS = 24
+CHAR_GRAMS = 12
 CACHED_WORDS = 400_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&$-_"
 
 
-def word_features(word: str) -> tuple[int, list[int]]:
-    """Bucket of a lower-case word and of its character 3- to 5-grams (0 means none)."""
-    word = word.lower().strip(PUNCTUATION)
-    framed = f"^{word[:40]}$".encode()
-    grams = [framed[i : i + n] for n in (3, 4, 5) for i in range(len(framed) - n + 1)]
-    buckets = [crc32(g) % (CHAR_BUCKETS - 1) + 1 for g in grams[:CHAR_GRAMS]]
-    return crc32(framed) % (WORD_BUCKETS - 1) + 1 if word else 0, buckets + [0] * (CHAR_GRAMS - len(buckets))
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of words without case and punctuation, and of their first character 4-grams.
+
+    Bucket 0 means none.
+    """
+    framed = [f"^{word.lower().strip(PUNCTUATION)}$".encode() for word in words]
+    whole = np.array([crc32(word) % (WORD_BUCKETS - 1) + 1 if len(word) > 2 else 0 for word in framed], np.int32)
+    data = np.frombuffer(b"".join([*framed, b"\0" * (CHAR_GRAMS + 3)]), np.uint8).astype(np.uint32)
+    ends = np.cumsum([len(word) for word in framed])
+    places = (ends - [len(word) for word in framed])[:, None] + np.arange(CHAR_GRAMS)
+    codes = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
+    buckets = (codes * np.uint32(2654435761) >> np.uint32(8)) % (CHAR_BUCKETS - 1) + 1
+    return whole, np.where(places + 4 <= ends[:, None], buckets[places], 0).astype(np.int32)
 
 
 def window_starts(words: int) -> range:
@@ -152,8 +158,7 @@ def number_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
             window = words[start : start + WINDOW]
             windows.append(window + [0] * (WINDOW - len(window)))
             owner.append(row)
-    features = [(0, [0] * CHAR_GRAMS), *map(word_features, known)]
-    return np.array(windows), np.array(owner), np.array([w for w, _ in features]), np.array([c for _, c in features])
+    return np.array(windows, np.int32), np.array(owner), *word_features(["", *known])
 
 
 def train(texts: list[str], labels: list[int], seed: int = 0, rounds: int = 6, steps: int = 60, batch: int = 256) -> Network:
@@ -183,9 +188,10 @@ def train(texts: list[str], labels: list[int], seed: int = 0, rounds: int = 6, s
                 square += 0.001 * (grad**2 - square)
                 step = (mean / (1 - 0.9**done)) / (np.sqrt(square / (1 - 0.999**done)) + 1e-8)
                 network.p[name] -= np.float32(0.01) * step
-        table, _ = network.inputs(words, chars)
+        parts = np.array_split(np.arange(len(words)), -(-len(words) // 16384))
+        table = np.concatenate([network.inputs(words[part], chars[part])[0] for part in parts])
         logits = np.concatenate(
-            [network.pool(table[part.T], part.T > 0)[0] for part in np.array_split(windows, -(-len(windows) // 4096))]
+            [network.pool(table[part.T], part.T > 0)[0] for part in np.array_split(windows, -(-len(windows) // 1024))]
         )
         order = np.lexsort((-logits, owner))
         worst = order[first]
@@ -208,8 +214,7 @@ class Scorer:
             self.forget()
         for word in words:
             self.known[word] = len(self.known) + 1
-        features = [word_features(word) for word in words]
-        table, _ = self.network.inputs(np.array([w for w, _ in features]), np.array([c for _, c in features]))
+        table, _ = self.network.inputs(*word_features(words))
         self.table = np.concatenate([self.table, table])
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -246,7 +251,7 @@ def _score(batches: Iterator[pa.RecordBatch], network: Network, text: str) -> It
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*part.schema.names, "score"])
 
 
-def fit(labelled: DataFrame, text: str, label: str, key: str, sample: int = 2000) -> Network:
+def fit(labelled: DataFrame, text: str, label: str, key: str, sample: int = 1500) -> Network:
     """Train on at most ``sample`` texts of either label, chosen by a hash of ``key``.
 
     Rows whose text or label is NULL are left out. Without any rows the network is untrained.

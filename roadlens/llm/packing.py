@@ -11,6 +11,7 @@ which need no padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
@@ -28,30 +29,60 @@ SCHEMA = (
 )
 OPEN_WINDOWS = 16
 MERGED_PARTITIONS = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 WIDTH = 4  # bytes of a token id
 
 
+#: A word of Latin letters, maybe with closing punctuation.
+LATIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+
+
 class WordTokens:
     """Token ids of whole texts, as little-endian 32-bit integers, from a cache of words.
 
     Only for tokenizers that drop white space and never look across it, so that a text's tokens are
-    those of its words in turn.
+    those of its words in turn. Plain Latin words go straight to the tokenizer's model, after a
+    trial that this gives the tokens of a full encoding.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        letters = [chr(i) for i in range(256) if LATIN_WORD.fullmatch(chr(i)) and chr(i).islower()]
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
+        self.spelling = {ord(c): "".join(part for part, _ in split(c)) for c in letters} if split else {}
+        trials = ["".join(letters), "Hello", "na\u00efve", "\u00c9t\u00e9", *letters]
+        self.direct = all(self._latin(word) == self._full(word) for word in trials)
+
+    def _full(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _latin(self, word: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.lower().translate(self.spelling))
+        return b"".join([token.id.to_bytes(WIDTH, "little") for token in tokens])
+
+    def learn(self, words: list[str]) -> None:
+        known = self.known
+        for word in words:
+            match = LATIN_WORD.fullmatch(word) if self.direct else None
+            if not match:
+                known[word] = self._full(word)
+                continue
+            letters, marks = match.groups()
+            if letters not in known:
+                known[letters] = self._latin(letters)
+            if marks:
+                if marks not in known:
+                    known[marks] = self._full(marks)
+                known[word] = known[letters] + known[marks]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 256):
             split = [text.split() for text in texts[at : at + 256]]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            fresh = list({word for words in split for word in words if word not in self.known})
-            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded))
+            self.learn(list({word for words in split for word in words if word not in self.known}))
             yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 

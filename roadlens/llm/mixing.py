@@ -104,7 +104,8 @@ def mix_sources(
         *[F.coalesce(c.cast("string"), F.lit(MISSING)).alias(n) for n, c in zip(names, levels.values())],
         F.coalesce(tokens, F.lit(0)).cast("long").alias("_tokens"),
     )
-    leaves = materialize(keyed.groupBy(*names).agg(F.sum("_tokens").alias("tokens")))
+    narrow = materialize(keyed.select(*names, F.col(key).alias("_key"), "_tokens"))
+    leaves = materialize(narrow.groupBy(*names).agg(F.sum("_tokens").alias("tokens")))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     shared = share_budget(leaves, names, by_name, total * min(budget_share, max_epochs), temper, max_epochs)
     # A rounding error of a token must not open another epoch.
@@ -113,9 +114,11 @@ def mix_sources(
     rest = F.greatest(F.lit(0.0), F.col("allotted") - F.col("_full") * F.col("tokens"))
     shared = materialize(shared.select(*names, "_full", rest.alias("_rest")))
 
-    place = F.xxhash64(F.lit(seed), F.col("_full"), F.col(key))
-    placed = keyed.filter("_tokens > 0").join(broadcast_if_small(shared.filter("_rest >= 1")), names)
-    placed = placed.select(*names, "_rest", "_tokens", place.alias("_place"))
+    def place(of: str) -> Column:
+        return F.xxhash64(F.lit(seed), F.col("_full"), F.col(of))
+
+    placed = narrow.filter("_tokens > 0").join(broadcast_if_small(shared.filter("_rest >= 1")), names)
+    placed = placed.select(*names, "_rest", "_tokens", place("_key").alias("_place"))
     slice_of = F.shiftrightunsigned(F.col("_place").bitwiseXOR(F.lit(-(2**63))), 64 - SLICES.bit_length() + 1)
     placed = placed.withColumn("_slice", slice_of)
     slices = placed.groupBy(*names, "_rest", "_slice").agg(F.sum("_tokens").alias("_sum"))
@@ -132,7 +135,7 @@ def mix_sources(
     cuts = reached.groupBy(*names).agg(F.min("_place").alias("_cut"))
     plan = materialize(shared.join(cuts, names, "left"))
 
-    taken = F.col("_full") + F.when(place <= F.col("_cut"), 1).otherwise(0)
+    taken = F.col("_full") + F.when(place(key) <= F.col("_cut"), 1).otherwise(0)
     taken = F.when(F.col("_tokens") > 0, F.greatest(taken, F.lit(int(keep_all)))).otherwise(1)
     chosen = keyed.join(broadcast_if_small(plan), names).withColumn("_taken", taken).filter("_taken > 0")
     kept = [c for c in df.columns if c not in ("epoch", "mixed_tokens")]

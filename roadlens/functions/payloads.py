@@ -50,24 +50,36 @@ STATION_PAYLOAD = T.StructType([T.StructField("features", T.ArrayType(T.StringTy
 _OBJECT_OF_TEXT = T.MapType(T.StringType(), T.StringType())
 
 
+_NUMBER = r"^\s*-?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"
+
+
+def _one_value(text: Column | str) -> Column:
+    """The text if it is exactly one JSON value, else NULL: other text may not follow it."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1, col)
+
+
 def parse_json(text: Column | str, schema: T.DataType) -> Column:
-    """Permissive typed parse; NULL for text that is not JSON of that shape."""
-    return F.from_json(text, schema)
+    """Permissive typed parse; NULL for text that is not JSON of that shape.
+
+    Strings such as "NaN" are not numbers.
+    """
+    return F.from_json(_one_value(text), schema, {"allowNonNumericNumbers": "false"})
 
 
 def is_valid_json(text: Column | str) -> Column:
     """True when the text is valid JSON of any kind (object, array, number, string, null)."""
-    return F.get_json_object(text, "$").isNotNull()
+    return F.get_json_object(_one_value(text), "$").isNotNull()
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one valid JSON object."""
-    return F.from_json(text, _OBJECT_OF_TEXT).isNotNull()
+    return F.from_json(_one_value(text), _OBJECT_OF_TEXT).isNotNull()
 
 
 def json_member(text: Column | str, key: str) -> Column:
     """Raw JSON text of a top-level member, NULL when absent or when the text is not JSON."""
-    return F.from_json(text, _OBJECT_OF_TEXT)[key]
+    return F.from_json(_one_value(text), _OBJECT_OF_TEXT)[key]
 
 
 def first_array_element(text: Column | str, key: str) -> Column:
@@ -76,18 +88,24 @@ def first_array_element(text: Column | str, key: str) -> Column:
     NULL when the text is not valid JSON, the member is missing or not an array, or the array
     is empty.
     """
-    arr = F.from_json(text, T.StructType([T.StructField(key, T.ArrayType(T.StringType()))]))[key]
+    arr = F.from_json(_one_value(text), T.StructType([T.StructField(key, T.ArrayType(T.StringType()))]))[key]
     return F.when(F.size(arr) > 0, F.element_at(arr, 1))
 
 
+def _plain_number(text: Column | str, path: str) -> Column:
+    """The text of a member that is written as a JSON number, quoted or not."""
+    raw = F.get_json_object(text, path)
+    return F.when(raw.rlike(_NUMBER), raw)
+
+
 def json_number(text: Column | str, path: str) -> Column:
     """A JSON number at ``path``; a JSON string holding a number counts as that number."""
-    return F.get_json_object(text, path).try_cast("double")
+    return _plain_number(text, path).try_cast("double")
 
 
 def json_integer(text: Column | str, path: str) -> Column:
     """A whole JSON number (or numeric string) at ``path`` as bigint; NULL otherwise."""
-    raw = F.get_json_object(text, path)
+    raw = _plain_number(text, path)
     as_long = raw.try_cast("bigint")
     as_double = raw.try_cast("double")
     whole = F.when(

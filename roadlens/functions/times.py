@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 
 _HOUR = 3600
 _DAY = 86400
+# Without both a date and a time, parsing would fill in today or the first of January.
+_DATE_AND_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
+
+
+def _full_time(text: Column | str) -> Column:
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(col.rlike(_DATE_AND_TIME), col)
 
 
 def parse_instant(text: Column | str) -> Column:
     """ISO-8601 text with a zone or offset to a timestamp; NULL when unparseable."""
-    return F.try_to_timestamp(F.col(text) if isinstance(text, str) else text)
+    return F.try_to_timestamp(_full_time(text))
 
 
 def parse_wall_time_as_utc(text: Column | str) -> Column:
     """Zone-less wall-clock text (``2025-11-14T16:15``) read as a UTC time; NULL if invalid."""
-    col = F.col(text) if isinstance(text, str) else text
     # Parsed as wall time of the session zone, then the same wall time is taken in UTC.
-    return F.from_utc_timestamp(F.try_to_timestamp(col), F.current_timezone())
+    return F.from_utc_timestamp(F.try_to_timestamp(_full_time(text)), F.current_timezone())
 
 
 def hour_floor(ts: Column | str) -> Column:
@@ -49,11 +55,3 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     micros = F.unix_micros(a) - F.unix_micros(b)
     return (micros / F.lit(1_000_000)).cast("bigint")
-
-
-def millis_between(later: Column | str, earlier: Column | str) -> Column:
-    """Whole milliseconds from ``earlier`` to ``later``, truncated toward zero."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    micros = F.unix_micros(a) - F.unix_micros(b)
-    return (micros / F.lit(1_000)).cast("bigint")

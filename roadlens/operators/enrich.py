@@ -80,9 +80,12 @@ def station_context(
     return materialize(context)
 
 
-def enrich_metrics(metrics: DataFrame, context: DataFrame) -> DataFrame:
-    """Join station metrics with the station context; readings of unknown stations drop."""
-    joined = metrics.join(broadcast_if_small(context), "station_id")
+def enrich_metrics(metrics: DataFrame, context: DataFrame, how: str = "inner") -> DataFrame:
+    """Join station metrics with the station context.
+
+    Metrics of unknown stations drop, or keep a NULL region with a ``left`` join.
+    """
+    joined = metrics.join(broadcast_if_small(context), "station_id", how)
     return joined.select(
         "measured_time", "station_id", "region_name", "latitude", "longitude", "avg_speed_kmh",
         "total_volume_cars", F.col("region_name").alias("weather_source"), "temperature",
@@ -170,11 +173,6 @@ def attach_weather_asof(
     )
 
 
-def weather_asof(rows: DataFrame, weather: DataFrame, city: str, ts: str) -> DataFrame:
-    """Attach to each row the weather of ``city`` landed last at or before ``ts``."""
-    return attach_weather_asof(rows, weather_validity(weather), city, ts)
-
-
 def traffic_enriched_asof(
     readings: DataFrame,
     station_fetches: DataFrame,

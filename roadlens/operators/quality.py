@@ -438,11 +438,6 @@ def rejected_stations(fetches: DataFrame, box: BoundingBox = FINLAND_BOX) -> Dat
     return unparseable.unionByName(dropped)
 
 
-def station_positions(fetches: DataFrame, box: BoundingBox = FINLAND_BOX) -> DataFrame:
-    """Positions kept by the station parse with their fetch time, station id not NULL."""
-    return station_candidates(fetches, box)
-
-
 def station_coordinate_changes(positions: DataFrame) -> DataFrame:
     """Stations reported at two or more distinct positions across fetches.
 

@@ -30,7 +30,7 @@ def land_traffic_feed_job(
     was when no run succeeded.
     """
     landed = ingest.landed_traffic(Inputs(spark, root).api_responses, mode, tag)
-    return publish(landed, warehouse, BRONZE_TRAFFIC, "overwrite_if_nonempty")
+    return publish(landed, warehouse, BRONZE_TRAFFIC, "append" if mode == "append" else "overwrite_if_nonempty")
 
 
 def land_station_feed_job(

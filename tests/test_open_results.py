@@ -3,6 +3,9 @@ random ids, open layouts and streaming equivalents of batch jobs."""
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import timedelta
+
 import json
 import os
 from collections import defaultdict
@@ -11,6 +14,9 @@ import duckdb
 import pytest
 
 from oracle import duckdb_rows, normalized, rows_match
+from roadlens.operators.enrich import traffic_enriched
+from roadlens.operators.report import congestion_report
+from roadlens.sources.inputs import Inputs
 from roadlens.plans import bronze, dashboards, gold, silver
 from roadlens.plans.sql import reference_sql
 from roadlens.streaming import jobs as streaming
@@ -99,20 +105,22 @@ def test_streaming_report_equals_batch_report(spark, root, tmp_path):
     assert rows_match(normalized([r.asDict() for r in stream.collect()], cols), normalized([r.asDict() for r in batch.collect()], cols))
 
 
-def test_streaming_hourly_counts_match_batch_counts_for_closed_hours(spark, root, tmp_path):
-    hourly = streaming.stream_region_hourly_counts_job(spark, root, base=str(tmp_path / "h")).collect()
-    batch = {
-        (r.region_name, r.match_hour): r
-        for r in dashboards.congestion_by_region_hour_job(spark, root).collect()
-    }
-    assert hourly
-    mismatched = 0
-    for r in hourly:
-        b = batch.get((r.region_name, r.hour_start))
-        if b is None or (b.rows, b.congested, b.slow, b.free_flow) != (r.rows, r.congested, r.slow, r.free_flow):
-            mismatched += 1
-    # Readings later than the watermark are left out of the streaming counts by design.
-    assert mismatched <= 0.05 * len(hourly)
+def test_streaming_hourly_counts_match_the_report_of_timely_readings(spark, root, tmp_path):
+    hourly = streaming.stream_region_hourly_counts_job(spark, root, base=str(tmp_path / "h"))
+    src = Inputs(spark, root)
+    newest = src.sensor_readings.agg({"ingest_timestamp": "max"}).first()[0]
+    timely = streaming.counted_readings(src.sensor_readings)
+    enriched = traffic_enriched(timely, src.station_fetches, src.weather_points, src.weather_fetches)
+    want = Counter()
+    for r in congestion_report(enriched).collect():
+        if r.match_hour + timedelta(hours=73) < newest:
+            want[r.region_name, r.match_hour, "rows"] += 1
+            want[r.region_name, r.match_hour, r.traffic_status.lower()] += 1
+    got = Counter()
+    for r in hourly.collect():
+        for name in ("rows", "congested", "slow", "free_flow"):
+            got[r.region_name, r.match_hour, name] += r[name]
+    assert want and +got == want
 
 
 def test_stream_parse_equals_batch_parse(spark, root, tmp_path):

@@ -29,7 +29,7 @@ SCHEMA = (
 )
 OPEN_WINDOWS = 16
 MERGED_PARTITIONS = 64
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 WIDTH = 4  # bytes of a token id
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from roadlens.llm.shingles import BASE, BASE_INVERSE, BYTE_HASH, U64, chunks, mix, powers
 from roadlens.operators.materialize import materialize
 
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_000_000
 BROADCAST_SPANS = 4_000_000
 POSITION = U64(0xFFFFFFFF)
 

@@ -25,7 +25,7 @@ WINDOW, STEP = 32, 24
 WORD_BUCKETS, CHAR_BUCKETS = 8192, 16384
 EMBEDDING, HIDDEN = 8, 8
 CHAR_GRAMS = 12
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&$-_"
 
 

@@ -28,7 +28,7 @@ from roadlens.llm.shingles import BASE, BASE_INVERSE, BYTE_HASH, U64, chunks, mi
 from roadlens.operators.materialize import materialize
 
 SHARD_BYTES = 1_000_000
-BROADCAST_SPANS = 4_000_000
+BROADCAST_SPANS = 1_000_000
 POSITION = U64(0xFFFFFFFF)
 
 

@@ -73,8 +73,9 @@ def test_large_groups_are_joined_in_blocks(docs, monkeypatch):
     assert result() == whole
 
 
-@pytest.mark.parametrize("passage", [60, 400])
-def test_repeated_passages_match_comparing_all_strings(docs, texts, passage):
+@pytest.mark.parametrize(("passage", "broadcast"), [(60, 10**6), (400, 10**6), (60, 0)])
+def test_repeated_passages_match_comparing_all_strings(docs, texts, passage, broadcast, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_SPANS", broadcast)
     data = {i: (t or "").encode() for i, t in texts.items()}
     starts = {}
     for i, text in data.items():

@@ -2,7 +2,7 @@
 
     python -m roadlens list
     python -m roadlens run congestion_report --root /data/landed --out /data/gold/report
-    python -m roadlens run rebuild_from_raw --root /data/landed --warehouse /data/tables --out /data/report
+    python -m roadlens run rebuild_from_raw --root /data/landed --database road_data --out /data/report
     python -m roadlens explain traffic_enriched --root /data/landed
 """
 
@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder holding the landed tables")
     run.add_argument("--out", required=True, help="new folder for the result (Parquet); must not exist")
     run.add_argument("--master", default=None)
-    run.add_argument("--warehouse", default=None, help="where jobs that write tables keep them")
+    run.add_argument("--database", default=None, help="catalog database of the jobs that write tables")
     explain = sub.add_parser("explain", help="print the physical plan of a job")
     explain.add_argument("job")
     explain.add_argument("--root", required=True)
@@ -44,9 +44,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master, app_name=f"roadlens-{args.job}")
     job = JOBS[args.job]
-    warehouse = getattr(args, "warehouse", None)
-    if warehouse and "warehouse" in inspect.signature(job).parameters:
-        df = job(spark, args.root, warehouse=warehouse)
+    database = getattr(args, "database", None)
+    if database and "database" in inspect.signature(job).parameters:
+        df = job(spark, args.root, database=database)
     else:
         df = job(spark, args.root)
     if args.command == "explain":

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.times import utc_date, utc_hour_of_day
+from roadlens.operators.joins import broadcast_if_small
+from roadlens.operators.materialize import materialize
 from roadlens.operators.sequences import previous_row
 
 
@@ -217,3 +219,48 @@ def speed_by_volume_band(report: DataFrame, band: int = 100) -> DataFrame:
         F.avg(s.cast("double")).alias("mean_speed"),
         F.avg(F.when(F.col("traffic_status") == "CONGESTED", 1.0).otherwise(0.0)).alias("congested_share"),
     )
+
+
+def station_hours(report: DataFrame) -> DataFrame:
+    """One row per station and hour with reports: region, mean speed, and whether it was congested."""
+    return report.filter(F.col("match_hour").isNotNull()).groupBy("station_id", "match_hour").agg(
+        F.min("region_name").alias("region_name"),
+        F.avg(F.col("avg_speed_kmh").cast("double")).alias("speed"),
+        F.max(F.col("traffic_status") == "CONGESTED").alias("congested"),
+    )
+
+
+def unusual_congestion(report: DataFrame) -> DataFrame:
+    """Congested station-hours set against the same UTC hour on the station's other days.
+
+    ``usual_speed`` is the mean over those days, NULL when there are none. A window holds one row
+    per day of one station and hour of day.
+    """
+    peers = Window.partitionBy("station_id", utc_hour_of_day("match_hour"))
+    others = F.count(F.lit(1)).over(peers) - 1
+    usual = F.when(others > 0, (F.sum("speed").over(peers) - F.col("speed")) / others)
+    return station_hours(report).select(
+        "station_id", "match_hour", "region_name", "speed", "congested",
+        usual.alias("usual_speed"),
+        others.alias("other_days"),
+        (F.sum(F.col("congested").cast("bigint")).over(peers) - 1).alias("congested_days"),
+    ).filter("congested").drop("congested")
+
+
+def road_congestion_by_route(report: DataFrame, station_roads: DataFrame) -> DataFrame:
+    """Reported and congested station-hours per road; stations without a road share one NULL row.
+
+    A station belongs to the road it was assigned last, of equal dates the smallest number.
+    """
+    newest = F.max(F.struct("valid_from", (-F.col("road_number")).alias("negated")))
+    roads = station_roads.filter(F.col("road_number").isNotNull()).groupBy("station_id").agg(newest.alias("newest"))
+    roads = materialize(roads.select("station_id", (-F.col("newest.negated")).alias("road_number")))
+    per_station = station_hours(report).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("station_hours"), F.count_if("congested").alias("congested_hours")
+    )
+    return per_station.join(broadcast_if_small(roads), "station_id", "left").groupBy("road_number").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.sum("station_hours").alias("station_hours"),
+        F.sum("congested_hours").alias("congested_hours"),
+        (F.sum("congested_hours") / F.sum("station_hours")).alias("congested_share"),
+    )

@@ -12,7 +12,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens import config
@@ -34,25 +34,28 @@ RESPONSE_COLUMNS = [
 Transport = Callable[[str], tuple[int | None, str | None]]
 
 
-def new_ingest_id():
+def new_ingest_id() -> Column:
     """A fresh random UUID string per row."""
     return F.expr("uuid()")
 
 
-def raw_envelope(responses: DataFrame, tag: str) -> DataFrame:
-    """Traffic or station responses as raw rows: new id, source tag, body verbatim, batch time."""
+def raw_envelope(responses: DataFrame, tag: str, ingest_id: Column | None = None) -> DataFrame:
+    """Traffic or station responses as raw rows: id, source tag, body verbatim, batch time.
+
+    Without ``ingest_id`` every row gets a new one.
+    """
     return responses.select(
-        new_ingest_id().alias("ingest_id"),
+        (new_ingest_id() if ingest_id is None else ingest_id).alias("ingest_id"),
         F.lit(tag).alias("source_system"),
         F.col("body").alias("raw_payload"),
         F.col("run_started_at").alias("ingest_timestamp"),
     )
 
 
-def raw_weather_envelope(responses: DataFrame) -> DataFrame:
-    """Weather responses as raw rows: new id, location name, body verbatim, batch time."""
+def raw_weather_envelope(responses: DataFrame, ingest_id: Column | None = None) -> DataFrame:
+    """Weather responses as raw rows: id, location name, body verbatim, batch time."""
     return responses.select(
-        new_ingest_id().alias("ingest_id"),
+        (new_ingest_id() if ingest_id is None else ingest_id).alias("ingest_id"),
         "city_name",
         F.col("body").alias("raw_payload"),
         F.col("run_started_at").alias("ingest_timestamp"),
@@ -66,12 +69,19 @@ def kept_responses(responses: DataFrame, feed: str) -> DataFrame:
 
 
 def _latest_run_rows(kept: DataFrame) -> DataFrame:
-    """Kept responses of the run with the newest batch time (one scalar, broadcast as one row)."""
-    newest = kept.agg(F.max("run_started_at").alias("_newest"))
-    return kept.join(F.broadcast(newest), F.col("run_started_at") == F.col("_newest"), "left_semi")
+    """Kept responses of the newest run (one row, broadcast).
+
+    Of runs started at the same time the one with the greatest ``run_id`` is the newest.
+    """
+    newest = kept.agg(F.max(F.struct("run_started_at", "run_id")).alias("_newest"))
+    same_run = F.col("run_id").eqNullSafe(F.col("_newest.run_id"))
+    started = F.col("run_started_at") == F.col("_newest.run_started_at")
+    return kept.join(F.broadcast(newest), started & same_run, "left_semi")
 
 
-def landed_traffic(responses: DataFrame, mode: str = "overwrite", tag: str = config.TRAFFIC_TAG) -> DataFrame:
+def landed_traffic(
+    responses: DataFrame, mode: str = "overwrite", tag: str = config.TRAFFIC_TAG, ingest_id: Column | None = None
+) -> DataFrame:
     """The raw traffic table after landing every captured run in batch-time order.
 
     ``overwrite`` leaves the rows of the newest run that had a successful response; ``append``
@@ -82,17 +92,19 @@ def landed_traffic(responses: DataFrame, mode: str = "overwrite", tag: str = con
         kept = _latest_run_rows(kept)
     elif mode != "append":
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    return raw_envelope(kept, tag)
+    return raw_envelope(kept, tag, ingest_id)
 
 
-def landed_stations(responses: DataFrame, tag: str = config.STATIONS_TAG) -> DataFrame:
+def landed_stations(
+    responses: DataFrame, tag: str = config.STATIONS_TAG, ingest_id: Column | None = None
+) -> DataFrame:
     """The raw station table: the successful responses of the newest run that had any."""
-    return raw_envelope(_latest_run_rows(kept_responses(responses, "stations")), tag)
+    return raw_envelope(_latest_run_rows(kept_responses(responses, "stations")), tag, ingest_id)
 
 
-def landed_weather(responses: DataFrame) -> DataFrame:
+def landed_weather(responses: DataFrame, ingest_id: Column | None = None) -> DataFrame:
     """The raw weather table: status-200 responses of the newest run that kept any."""
-    return raw_weather_envelope(_latest_run_rows(kept_responses(responses, "weather")))
+    return raw_weather_envelope(_latest_run_rows(kept_responses(responses, "weather")), ingest_id)
 
 
 def land_run(

@@ -57,10 +57,10 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
     """One row per measurement (station, sensor name, time): the earliest landed copy.
 
     Among copies landed at the same time the smallest value (NULL last), then the smallest
-    sensor id (NULL last) wins. Rows lacking any of the three key fields pass through unchanged.
-    A grouping with partial aggregation: a busy station's copies combine inside each task.
+    sensor id (NULL last) wins. Rows lacking any of the three key fields pass through unchanged:
+    each gets a group of its own. A grouping with partial aggregation: a busy station's copies
+    combine inside each task.
     """
-    keyed = readings.filter(_all_not_null(MEASUREMENT_KEY))
     order = F.struct(
         F.unix_micros("ingest_timestamp").alias("_t"),
         F.col("sensor_value").isNull().alias("_vn"),
@@ -70,8 +70,9 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
         F.col("ingest_timestamp"),
         F.col("unit"),
     )
-    best = keyed.groupBy(*MEASUREMENT_KEY).agg(F.min(order).alias("_b"))
-    kept = best.select(
+    own_group = F.when(~_all_not_null(MEASUREMENT_KEY), F.monotonically_increasing_id())
+    best = readings.withColumn("_own", own_group).groupBy(*MEASUREMENT_KEY, "_own").agg(F.min(order).alias("_b"))
+    return best.select(
         F.col("_b.ingest_timestamp").alias("ingest_timestamp"),
         "station_id",
         F.col("_b._i").alias("sensor_id"),
@@ -80,8 +81,6 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
         F.col("_b.unit").alias("unit"),
         "measured_time",
     )
-    passed = readings.filter(~_all_not_null(MEASUREMENT_KEY)).select(*READING_COLUMNS)
-    return kept.unionByName(passed)
 
 
 def reading_quality_profile(readings: DataFrame) -> DataFrame:
@@ -156,13 +155,13 @@ def split_time_groups(metrics: DataFrame) -> DataFrame:
     has_speed = F.col("avg_speed_kmh").isNotNull()
     has_volume = F.col("total_volume_cars").isNotNull()
     kind = F.when(has_speed & ~has_volume, "speed_only").when(~has_speed & has_volume, "volume_only")
-    keyed = metrics.filter(F.col("station_id").isNotNull() & F.col("measured_time").isNotNull()).select(
+    keyed = metrics.select(
         "measured_time", "station_id", "avg_speed_kmh", "total_volume_cars",
         F.floor(F.unix_seconds("measured_time") / 3600).alias("_b"),
         F.when(has_speed, F.unix_micros("measured_time")).alias("_st"),
         F.when(has_volume, F.unix_micros("measured_time")).alias("_vt"),
     )
-    hours = keyed.groupBy("station_id", "_b").agg(
+    hours = keyed.filter(F.col("station_id").isNotNull() & F.col("_b").isNotNull()).groupBy("station_id", "_b").agg(
         F.min("_st").alias("_st_min"), F.max("_st").alias("_st_max"),
         F.min("_vt").alias("_vt_min"), F.max("_vt").alias("_vt_max"),
     )
@@ -174,18 +173,14 @@ def split_time_groups(metrics: DataFrame) -> DataFrame:
         F.max("_st_max").over(before).alias("_sp0"), F.min("_st_min").over(after).alias("_sn0"),
         F.max("_vt_max").over(before).alias("_vp0"), F.min("_vt_min").over(after).alias("_vn0"),
     )
-    hour_all = keyed.select("station_id", "_b", "measured_time", "_st", "_vt")
-    w_all_up = Window.partitionBy("station_id", "_b").orderBy("measured_time").rowsBetween(Window.unboundedPreceding, 0)
-    w_all_on = Window.partitionBy("station_id", "_b").orderBy("measured_time").rowsBetween(0, Window.unboundedFollowing)
-    scanned = hour_all.select(
-        "station_id", "_b", "measured_time",
-        F.max("_st").over(w_all_up).alias("_sp1"), F.min("_st").over(w_all_on).alias("_sn1"),
-        F.max("_vt").over(w_all_up).alias("_vp1"), F.min("_vt").over(w_all_on).alias("_vn1"),
-    )
-    rows = keyed.filter(kind.isNotNull()).select(
-        "measured_time", "station_id", "_b", "avg_speed_kmh", "total_volume_cars"
-    )
-    joined = rows.join(scanned, ["station_id", "_b", "measured_time"]).join(carry, ["station_id", "_b"], "left")
+    in_hour = Window.partitionBy("station_id", "_b").orderBy("measured_time")
+    up = in_hour.rowsBetween(Window.unboundedPreceding, 0)
+    on = in_hour.rowsBetween(0, Window.unboundedFollowing)
+    rows = keyed.select(
+        "*", kind.alias("kind"),
+        F.max("_st").over(up).alias("_sp1"), F.min("_st").over(on).alias("_sn1"),
+        F.max("_vt").over(up).alias("_vp1"), F.min("_vt").over(on).alias("_vn1"),
+    ).filter(F.col("kind").isNotNull())
     t = F.unix_micros("measured_time")
 
     def gap(prev_in, prev_carry, next_in, next_carry):
@@ -194,17 +189,12 @@ def split_time_groups(metrics: DataFrame) -> DataFrame:
         return (F.least(t - prev, nxt - t) / F.lit(1_000_000)).cast("bigint")
 
     gap_seconds = F.when(
-        kind == "speed_only", gap("_vp1", "_vp0", "_vn1", "_vn0")
+        F.col("kind") == "speed_only", gap("_vp1", "_vp0", "_vn1", "_vn0")
     ).otherwise(gap("_sp1", "_sp0", "_sn1", "_sn0"))
-    timed = joined.select(
-        "measured_time", "station_id", kind.alias("kind"), "avg_speed_kmh", "total_volume_cars",
-        gap_seconds.alias("gap_seconds"),
+    return rows.join(carry, ["station_id", "_b"], "left").select(
+        "measured_time", "station_id", "kind", "avg_speed_kmh", "total_volume_cars",
+        F.when(F.col("station_id").isNotNull(), gap_seconds).alias("gap_seconds"),
     )
-    untimed = metrics.filter(F.col("station_id").isNull() | F.col("measured_time").isNull()).select(
-        "measured_time", "station_id", kind.alias("kind"), "avg_speed_kmh", "total_volume_cars",
-        F.lit(None).cast("bigint").alias("gap_seconds"),
-    ).filter(F.col("kind").isNotNull())
-    return timed.unionByName(untimed)
 
 
 # --- traffic payloads -----------------------------------------------------------------------

@@ -82,3 +82,66 @@ def station_metrics(
         speed_metric(F.col("_speed")).alias("avg_speed_kmh"),
         volume_metric(F.col("_volume")).alias("total_volume_cars"),
     )
+
+
+PARTIAL_SUMS = ["speed_sum", "speed_n", "volume_sum", "volume_n"]
+
+
+def metric_partials(readings: DataFrame, *extra_keys: str) -> DataFrame:
+    """Sums and counts of speed and volume per (measured_time, station_id), which can be added up.
+
+    As a streaming aggregation the sums live in the state store and each micro-batch emits the
+    groups it changed, with their new totals. No watermark: a late reading still updates its
+    group, however old it is.
+    """
+    speed = F.when(is_speed("sensor_name"), F.col("sensor_value"))
+    volume = F.when(is_volume("sensor_name"), F.col("sensor_value"))
+    keys = ["measured_time", "station_id", *extra_keys]
+    return select_sensors(readings.select(*keys, "sensor_name", "sensor_value")).groupBy(*keys).agg(
+        F.sum(speed).alias("speed_sum"),
+        F.count(speed).alias("speed_n"),
+        F.sum(volume).alias("volume_sum"),
+        F.count(volume).alias("volume_n"),
+    )
+
+
+def _metrics(sums: str = "") -> tuple[Column, Column]:
+    """Mean speed and truncated volume from partial sums, NULL without values."""
+    speed_n, volume_n = F.col(f"{sums}speed_n"), F.col(f"{sums}volume_n")
+    return (
+        speed_metric(F.when(speed_n > 0, F.col(f"{sums}speed_sum") / speed_n)),
+        volume_metric(F.when(volume_n > 0, F.col(f"{sums}volume_sum"))),
+    )
+
+
+def metrics_from_partials(partials: DataFrame) -> DataFrame:
+    """Station metrics from running sums."""
+    speed, volume = _metrics()
+    return partials.select(
+        "measured_time", "station_id", speed.alias("avg_speed_kmh"), volume.alias("total_volume_cars")
+    )
+
+
+def restated_metrics(readings: DataFrame) -> DataFrame:
+    """Station metrics that changed after their first landing, with the first and the final figures.
+
+    The first figures count only the readings of the earliest landing, the final ones all of them.
+    Rows without a station or time are left out.
+    """
+    known = readings.filter(F.col("station_id").isNotNull() & F.col("measured_time").isNotNull())
+    totals = metric_partials(known, "ingest_timestamp").groupBy("measured_time", "station_id").agg(
+        F.min("ingest_timestamp").alias("first_landed"),
+        F.max("ingest_timestamp").alias("last_landed"),
+        F.count("ingest_timestamp").alias("batches"),
+        F.min_by(F.struct(*PARTIAL_SUMS), "ingest_timestamp").alias("first"),
+        *[F.sum(c).alias(c) for c in PARTIAL_SUMS],
+    )
+    (first_speed, first_volume), (final_speed, final_volume) = _metrics("first."), _metrics()
+    return totals.select(
+        "measured_time", "station_id", "first_landed", "last_landed", "batches",
+        first_speed.alias("first_speed"), final_speed.alias("final_speed"),
+        first_volume.alias("first_volume"), final_volume.alias("final_volume"),
+    ).filter(
+        ~F.col("first_speed").eqNullSafe(F.col("final_speed"))
+        | ~F.col("first_volume").eqNullSafe(F.col("final_volume"))
+    )

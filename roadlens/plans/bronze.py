@@ -22,33 +22,33 @@ def land_traffic_feed_job(
     root: str,
     mode: str = "overwrite",
     tag: str = config.TRAFFIC_TAG,
-    warehouse: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """The raw traffic table after landing every captured traffic run in batch-time order.
 
-    With a warehouse, the raw traffic table is written with its schema enforced and left as it
+    With a database, the raw traffic table is written with its schema enforced and left as it
     was when no run succeeded.
     """
     landed = ingest.landed_traffic(Inputs(spark, root).api_responses, mode, tag)
-    return publish(landed, warehouse, BRONZE_TRAFFIC, "append" if mode == "append" else "overwrite_if_nonempty")
+    return publish(landed, database, BRONZE_TRAFFIC, "append" if mode == "append" else "overwrite_if_nonempty")
 
 
 def land_station_feed_job(
-    spark: SparkSession, root: str, tag: str = config.STATIONS_TAG, warehouse: str | None = None
+    spark: SparkSession, root: str, tag: str = config.STATIONS_TAG, database: str | None = None
 ) -> DataFrame:
     """The raw station table: the newest successful station run (written, schema enforced)."""
     landed = ingest.landed_stations(Inputs(spark, root).api_responses, tag)
-    return publish(landed, warehouse, BRONZE_STATIONS, "overwrite_if_nonempty")
+    return publish(landed, database, BRONZE_STATIONS, "overwrite_if_nonempty")
 
 
-def land_weather_feed_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def land_weather_feed_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """The raw weather table: the kept responses of the newest run that kept any.
 
-    With a warehouse, the table is overwritten (schema enforced) and left untouched when no
+    With a database, the table is overwritten (schema enforced) and left untouched when no
     response succeeded.
     """
     landed = ingest.landed_weather(Inputs(spark, root).api_responses)
-    return publish(landed, warehouse, BRONZE_WEATHER, "overwrite_if_nonempty")
+    return publish(landed, database, BRONZE_WEATHER, "overwrite_if_nonempty")
 
 
 def weather_request_urls_job(
@@ -62,7 +62,7 @@ def weather_request_urls_job(
 def fetch_weather_run(
     spark: SparkSession,
     root: str,
-    warehouse: str,
+    database: str,
     run_started_at,
     transport: ingest.Transport | None = None,
     base: str = config.WEATHER_ENDPOINT,
@@ -83,12 +83,12 @@ def fetch_weather_run(
         weather_request_url(F.col("w_lat"), F.col("w_lon"), base).alias("request_url"),
         F.lit(run_started_at).cast("timestamp").alias("run_started_at"),
     )
-    return _land_fetched(spark, warehouse, ingest.fetch(requests, transport), "weather", BRONZE_WEATHER)
+    return _land_fetched(spark, database, ingest.fetch(requests, transport), "weather", BRONZE_WEATHER)
 
 
 def fetch_feed_run(
     spark: SparkSession,
-    warehouse: str,
+    database: str,
     feed: str,
     url: str,
     run_started_at,
@@ -103,14 +103,14 @@ def fetch_feed_run(
         F.lit(run_started_at).cast("timestamp").alias("run_started_at"),
     )
     table = BRONZE_TRAFFIC if feed == "traffic" else BRONZE_STATIONS
-    return _land_fetched(spark, warehouse, ingest.fetch(requests, transport), feed, table, mode)
+    return _land_fetched(spark, database, ingest.fetch(requests, transport), feed, table, mode)
 
 
 def _land_fetched(
-    spark: SparkSession, warehouse: str, fetched: DataFrame, feed: str, table: str, mode: str = "overwrite"
+    spark: SparkSession, database: str, fetched: DataFrame, feed: str, table: str, mode: str = "overwrite"
 ) -> bool:
     """Record the captured responses of one run, then land the ones the landing rule keeps."""
-    store = TableStore(spark, warehouse)
+    store = TableStore(spark, database)
     responses = materialize(
         fetched.select(
             F.col("request_id").alias("response_id"),

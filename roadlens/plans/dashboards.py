@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.operators import dashboards as D
 from roadlens.operators.clusters import congestion_clusters
 from roadlens.operators.dimensions import current_stations
+from roadlens.operators.regression import within_group_effects
+from roadlens.operators.report import plausible_speed
+from roadlens.operators.traffic import restated_metrics
 from roadlens.plans.gold import congestion_report_job, traffic_enriched_asof_job, traffic_enriched_job
 from roadlens.sources.inputs import Inputs
 
@@ -90,3 +93,25 @@ def weather_code_impact_job(spark: SparkSession, root: str) -> DataFrame:
 def speed_by_volume_band_job(spark: SparkSession, root: str, band: int = 100) -> DataFrame:
     """Mean speed and congested share per region and band of hourly volume."""
     return D.speed_by_volume_band(congestion_report_job(spark, root), band)
+
+
+def restated_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Station figures that changed after they first landed, before and after."""
+    return restated_metrics(Inputs(spark, root).sensor_readings)
+
+
+def unusual_congestion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Congested hours against the same hour on the station's other days."""
+    return D.unusual_congestion(congestion_report_job(spark, root))
+
+
+def road_congestion_by_route_job(spark: SparkSession, root: str) -> DataFrame:
+    """Congested share of the reported station-hours per road number."""
+    return D.road_congestion_by_route(congestion_report_job(spark, root), Inputs(spark, root)("station_roads"))
+
+
+def slowdown_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much volume, snowfall, temperature and wind each change speeds at a station."""
+    rows = plausible_speed(traffic_enriched_asof_job(spark, root)).dropna(subset=["total_volume_cars", "temperature"])
+    factors = ["total_volume_cars", "snowfall", "temperature", "wind_speed"]
+    return within_group_effects(rows, "station_id", "avg_speed_kmh", factors)

@@ -22,12 +22,12 @@ from roadlens.plans.shared import stations_and_locations
 from roadlens.sources.inputs import Inputs
 
 
-def load_location_dimension_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def load_location_dimension_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """The weather-location dimension built from the hand-typed location list.
 
-    With a warehouse, the stored dimension table is replaced by the result.
+    With a database, the stored dimension table is replaced by the result.
     """
-    return publish(location_dimension(Inputs(spark, root).weather_points), warehouse, LOCATIONS)
+    return publish(location_dimension(Inputs(spark, root).weather_points), database, LOCATIONS)
 
 
 def current_stations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -82,18 +82,18 @@ def latest_weather_per_city_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_enriched_job(
-    spark: SparkSession, root: str, warehouse: str | None = None, deduplicate: bool = False
+    spark: SparkSession, root: str, database: str | None = None, deduplicate: bool = False
 ) -> DataFrame:
     """Station metrics with region and the newest weather of the nearest location.
 
-    With a warehouse, the enriched gold table is replaced (rows and schema) by the result; with
+    With a database, the enriched gold table is replaced (rows and schema) by the result; with
     ``deduplicate``, re-landed readings count once.
     """
     src = Inputs(spark, root)
     enriched = enrich.traffic_enriched(
         src.sensor_readings, src.station_fetches, src.weather_points, src.weather_fetches, deduplicate
     )
-    return publish(enriched, warehouse, GOLD_ENRICHED)
+    return publish(enriched, database, GOLD_ENRICHED)
 
 
 def traffic_enriched_asof_job(spark: SparkSession, root: str) -> DataFrame:
@@ -104,12 +104,12 @@ def traffic_enriched_asof_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def congestion_report_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def congestion_report_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Plausible enriched rows labelled with status, road condition, wind warning and cause.
 
-    With a warehouse, the analytics-ready gold table is replaced (rows and schema) by the result.
+    With a database, the analytics-ready gold table is replaced (rows and schema) by the result.
     """
-    return publish(report.congestion_report(traffic_enriched_job(spark, root)), warehouse, GOLD_REPORT)
+    return publish(report.congestion_report(traffic_enriched_job(spark, root)), database, GOLD_REPORT)
 
 
 def implausible_speed_rows_job(spark: SparkSession, root: str) -> DataFrame:

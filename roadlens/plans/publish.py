@@ -1,4 +1,4 @@
-"""Optional writing of a job's result into a named table of a warehouse folder."""
+"""Optional writing of a job's result into a named table of a catalog database."""
 
 from __future__ import annotations
 
@@ -19,16 +19,16 @@ GOLD_ENRICHED = "gold_traffic_enriched"
 GOLD_REPORT = "gold_analytics_ready"
 
 
-def publish(df: DataFrame, warehouse: str | None, table: str, how: str = "replace") -> DataFrame:
-    """Write ``df`` to ``table`` when a warehouse is given and return the stored rows.
+def publish(df: DataFrame, database: str | None, table: str, how: str = "replace") -> DataFrame:
+    """Write ``df`` to ``table`` when a database is given and return the stored rows.
 
     ``how`` is ``replace`` (rows and schema), ``overwrite`` (rows, schema enforced), ``append``
     (schema enforced) or ``overwrite_if_nonempty`` (leave the table when ``df`` is empty).
-    Without a warehouse the DataFrame is returned unchanged and nothing is written.
+    Without a database the DataFrame is returned unchanged and nothing is written.
     """
-    if warehouse is None:
+    if database is None:
         return df
-    store = TableStore(df.sparkSession, warehouse)
+    store = TableStore(df.sparkSession, database)
     if how == "replace":
         return store.replace(df, table)
     if how == "overwrite":

@@ -10,10 +10,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.operators import enrich, parse, report
+from roadlens.operators import enrich, ingest, parse, report
 from roadlens.operators.dimensions import location_dimension
 from roadlens.plans.publish import (
+    BRONZE_STATIONS,
+    BRONZE_TRAFFIC,
+    BRONZE_WEATHER,
     GOLD_ENRICHED,
     GOLD_REPORT,
     LOCATIONS,
@@ -21,9 +25,8 @@ from roadlens.plans.publish import (
     SILVER_TRAFFIC,
     SILVER_WEATHER,
 )
-from roadlens.session import scratch_folder
 from roadlens.sources.inputs import Inputs
-from roadlens.sources.store import TableStore
+from roadlens.sources.store import TableStore, new_database
 
 
 def rebuild_from_raw(
@@ -54,13 +57,29 @@ def rebuild_from_raw(
     return store.replace(report.congestion_report(enriched), GOLD_REPORT)
 
 
-def rebuild_from_raw_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild all derived tables from the raw tables under ``root`` into ``warehouse``.
+def rebuild_from_raw_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Rebuild all derived tables from the raw tables under ``root`` into ``database``.
 
-    Without a warehouse the tables go to a fresh folder under the shared checkpoint folder.
+    Without a database the tables go to a new one kept under the shared checkpoint folder.
     """
     src = Inputs(spark, root)
-    store = TableStore(spark, warehouse or scratch_folder(spark, "rebuild"))
+    store = TableStore(spark, database or new_database(spark))
     return rebuild_from_raw(
         src.traffic_fetches, src.station_fetches, src.weather_fetches, src.weather_points, store
     )
+
+
+def captured_feeds_to_report_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Carry captured feed responses through every stored table to the congestion report.
+
+    All nine tables are built anew in ``database``, by default the session's current one, and each
+    stage reads what the one before it stored. Raw rows keep the id of their response, so a second
+    run stores the same rows. Failed runs add nothing to the raw tables.
+    """
+    src = Inputs(spark, root)
+    store = TableStore(spark, database)
+    responses, response_id = src.api_responses, F.col("response_id")
+    traffic = store.replace(ingest.landed_traffic(responses, "append", ingest_id=response_id), BRONZE_TRAFFIC)
+    stations = store.replace(ingest.landed_stations(responses, ingest_id=response_id), BRONZE_STATIONS)
+    weather = store.replace(ingest.landed_weather(responses, response_id), BRONZE_WEATHER)
+    return rebuild_from_raw(traffic, stations, weather, src.weather_points, store)

@@ -9,19 +9,19 @@ from roadlens.plans.publish import SILVER_STATIONS, SILVER_TRAFFIC, SILVER_WEATH
 from roadlens.sources.inputs import Inputs
 
 
-def parse_traffic_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def parse_traffic_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """One typed row per sensor reading of every landed traffic payload."""
-    return publish(parse.parse_traffic(Inputs(spark, root).traffic_fetches), warehouse, SILVER_TRAFFIC)
+    return publish(parse.parse_traffic(Inputs(spark, root).traffic_fetches), database, SILVER_TRAFFIC)
 
 
-def parse_weather_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def parse_weather_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """One typed row per landed weather response."""
-    return publish(parse.parse_weather(Inputs(spark, root).weather_fetches), warehouse, SILVER_WEATHER)
+    return publish(parse.parse_weather(Inputs(spark, root).weather_fetches), database, SILVER_WEATHER)
 
 
-def parse_stations_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def parse_stations_job(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Station ids and positions inside the Finland box from the landed station feed."""
-    return publish(parse.parse_stations(Inputs(spark, root).station_fetches), warehouse, SILVER_STATIONS)
+    return publish(parse.parse_stations(Inputs(spark, root).station_fetches), database, SILVER_STATIONS)
 
 
 def first_record_check_job(spark: SparkSession, root: str) -> DataFrame:

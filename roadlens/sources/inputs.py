@@ -1,7 +1,9 @@
 """Landed input tables: names, schemas and a reader that prunes columns at the scan.
 
 The feed jobs land six tables under a common root: either a folder holding one Parquet file or
-folder per table, or ``catalog:<database>`` for tables registered in the session catalog.
+folder per table, or ``catalog:<database>`` for tables registered in the session catalog. In a
+database the tables that the landing and cleaning jobs store are found under their own names too,
+so each job can read what the one before it wrote.
 """
 
 from __future__ import annotations
@@ -30,14 +32,27 @@ INPUT_SCHEMAS = {
 }
 
 
+# The stored table that serves as an input where no table has the input's own name.
+STORED_AS = {
+    "weather_points": "dim_weather_locations",
+    "station_fetches": "bronze_stations_raw",
+    "traffic_fetches": "bronze_traffic_raw",
+    "sensor_readings": "silver_traffic",
+    "weather_fetches": "bronze_weather_raw",
+}
+
 CATALOG_PREFIX = "catalog:"
 
 
-def catalog_table(root: str, name: str) -> str | None:
-    """``database.name`` when ``root`` names a catalog database, else None."""
-    if root.startswith(CATALOG_PREFIX):
-        return f"{root[len(CATALOG_PREFIX):]}.{name}"
-    return None
+def catalog_table(spark: SparkSession, root: str, name: str) -> str | None:
+    """The full table name when ``root`` names a catalog database, else None."""
+    if not root.startswith(CATALOG_PREFIX):
+        return None
+    database = root[len(CATALOG_PREFIX):]
+    named = f"`{database}`.`{name}`"
+    if name in STORED_AS and not spark.catalog.tableExists(named):
+        return f"`{database}`.`{STORED_AS[name]}`"
+    return named
 
 
 def table_path(root: str, name: str) -> str:
@@ -47,7 +62,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_input(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """Read one landed table; naming ``columns`` keeps the scan to those columns only."""
-    registered = catalog_table(root, name)
+    registered = catalog_table(spark, root, name)
     df = spark.read.table(registered) if registered else spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 

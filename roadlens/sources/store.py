@@ -1,122 +1,100 @@
 """Table sinks: overwrite with schema enforcement, append, replace, and write-if-nonempty.
 
-A table is a folder under a warehouse root (a shared file system or object store). Every write
-goes into a new data folder inside it and is then recorded in the table's commit log
-(``roadlens.sources.commits``); the table is the data of the newest overwrite or replace plus the
-appends recorded after it. Readers therefore see either the old or the new table, never a half
-written one, and nothing is deleted: superseded folders stay until an operator removes them.
+Tables are Parquet tables of a catalog database, so any Spark job reads them by name. An overwrite
+or replace writes a fresh folder and then points the table at it: a write that fails leaves the
+table as it was, running readers keep their files, and nothing is deleted. Folders that no table
+points at any more stay until an operator removes them.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadlens.session import checkpoint_root
-from roadlens.sources.commits import CommitLog, new_stamp
-
-REPLACING = ("overwrite", "replace")
+from roadlens.operators.materialize import materialize
+from roadlens.session import scratch_folder
 
 
 class SchemaMismatch(ValueError):
     """Raised when a write would change the schema of a table that enforces its schema."""
 
 
-class TableNotFound(LookupError):
-    """Raised when reading a table that has never been written."""
-
-
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 class TableStore:
-    """Named tables under one root folder."""
+    """Named tables of one catalog database, by default the session's current one."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, database: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _log(self, name: str) -> CommitLog:
-        return CommitLog(self.spark, self.path(name))
-
-    @staticmethod
-    def _live(entries) -> list:
-        start = 0
-        for i, e in enumerate(entries):
-            if e.op in REPLACING:
-                start = i
-        return entries[start:]
-
-    def _current(self, name: str) -> tuple[list[str], StructType | None]:
-        live = self._live(self._log(name).entries())
-        schema = StructType.fromJson(json.loads(live[-1].schema)) if live else None
-        return [e.folder for e in live], schema
-
-    def exists(self, name: str) -> bool:
-        return bool(self._current(name)[0])
-
-    def schema(self, name: str) -> StructType | None:
-        return self._current(name)[1]
-
-    def superseded(self, name: str) -> list[str]:
-        """Data folders no longer part of the table, for an operator to archive or remove."""
-        entries = self._log(name).entries()
-        live = {e.folder for e in self._live(entries)}
-        return [e.folder for e in entries if e.folder not in live]
-
-    def read(self, name: str) -> DataFrame:
-        folders, schema = self._current(name)
-        if not folders:
-            raise TableNotFound(name)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write(self, df: DataFrame, name: str, op: str, enforce_schema: bool) -> DataFrame:
-        log = self._log(name)
-        live = self._live(log.entries())
-        if enforce_schema and live:
-            existing = StructType.fromJson(json.loads(live[-1].schema))
-            if _shape(existing) != _shape(df.schema):
-                raise SchemaMismatch(
-                    f"table {name} has columns {_shape(existing)}, the write has {_shape(df.schema)}"
-                )
-        folder = f"{self.path(name)}/data-{new_stamp()}"
-        df.write.mode("errorifexists").parquet(folder)
-        log.record(folder, op, df.schema.json())
-        folders = [folder] if op in REPLACING else [e.folder for e in live] + [folder]
-        return self.spark.read.schema(df.schema).parquet(*folders)
-
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
+        self.database = database or spark.catalog.currentDatabase()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+
+    def full_name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.table(self.full_name(table))
+
+    def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         """Replace the rows of a table; the columns and types must stay as they are."""
-        return self._write(df, name, "overwrite", enforce_schema=True)
+        self._check_schema(df, table)
+        return self.replace(df, table)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
+    def append(self, df: DataFrame, table: str) -> DataFrame:
         """Add rows to a table; the columns and types must match."""
-        return self._write(df, name, "append", enforce_schema=True)
+        if not self.exists(table):
+            return self.replace(df, table)
+        self._check_schema(df, table)
+        df.write.insertInto(self.full_name(table))
+        return self.read(table)
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, table: str) -> DataFrame:
         """Replace rows and schema of a table."""
-        return self._write(df, name, "replace", enforce_schema=False)
-
-    def overwrite_if_nonempty(self, df: DataFrame, name: str, checkpoint: bool = True) -> bool:
+        name, exists = self.full_name(table), self.exists(table)
+        if exists and self.spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table: replacing it would delete its files")
+        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        if exists and _shape(self.read(table).schema) == _shape(df.schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            return self.read(table)
+        if exists:
+            self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+        self.spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
+        return self.read(table)
+
+    def overwrite_if_nonempty(self, df: DataFrame, table: str) -> bool:
         """Overwrite only when ``df`` has rows; otherwise leave the old table untouched.
 
-        ``df`` is materialized once through a reliable checkpoint so that the emptiness test
-        and the write see the same rows even when the input is not repeatable.
+        ``df`` is materialized once, so that the emptiness test and the write see the same rows
+        even when the input is not repeatable.
         """
-        if checkpoint:
-            checkpoint_root(self.spark)
-        frozen = df.checkpoint(eager=True) if checkpoint else df
+        frozen = materialize(df)
         if frozen.isEmpty():
             return False
-        self.overwrite(frozen, name)
+        self.overwrite(frozen, table)
         return True
 
+    def _check_schema(self, df: DataFrame, table: str) -> None:
+        if self.exists(table) and _shape(self.read(table).schema) != _shape(df.schema):
+            raise SchemaMismatch(
+                f"table {table} has columns {_shape(self.read(table).schema)}, the write has {_shape(df.schema)}"
+            )
+
+
+def new_database(spark: SparkSession) -> str:
+    """Create a database of its own for one run, kept under the shared checkpoint folder."""
+    name = f"tables_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{scratch_folder(spark, 'tables')}'")
+    return name
+
 
 def ensure_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
     """Create a database if it is missing, make it current and return (catalog, database)."""

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 
 import pytest
 
@@ -29,6 +30,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture()
+def database(spark) -> str:
+    """A new, empty catalog database."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""

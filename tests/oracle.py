@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "weather_points", "station_fetches", "traffic_fetches", "sensor_readings", "weather_fetches",
-    "api_responses",
+    "api_responses", "station_roads",
 ]
 
 

@@ -36,3 +36,11 @@ def test_reading_scan_is_pruned_and_filtered(spark, data_dir):
 def test_newest_weather_batch_is_pushed_to_the_scan(spark, data_dir):
     plan = _plan(JOBS["latest_weather_snapshot"](spark, os.path.join(data_dir, "sf0.001")))
     assert "EqualTo(ingest_timestamp" in plan
+
+
+def test_quality_jobs_scan_the_readings_as_often_as_needed(spark, data_dir):
+    from roadlens.plans.catalog import JOBS
+
+    for name, scans in (("deduplicate_readings", 1), ("split_time_groups", 2)):
+        plan = JOBS[name](spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("FileScan parquet") == scans, name

@@ -19,32 +19,36 @@ RESP = ("response_id string, run_id string, feed string, city_name string, reque
         "body string, run_started_at timestamp, received_at timestamp")
 
 
-def test_overwrite_enforces_schema_and_replace_does_not(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+def test_overwrite_enforces_schema_and_replace_does_not(spark, database):
+    store = TableStore(spark, database)
     store.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
     store.append(spark.createDataFrame([(2, "b")], "k bigint, v string"), "t")
-    assert store.read("t").count() == 2
-    with pytest.raises(SchemaMismatch):
-        store.overwrite(spark.createDataFrame([(1,)], "k bigint"), "t")
+    assert spark.table(f"{database}.t").count() == 2
+    for write in (store.overwrite, store.append):
+        with pytest.raises(SchemaMismatch):
+            write(spark.createDataFrame([(1,)], "k bigint"), "t")
     store.replace(spark.createDataFrame([(1,)], "k bigint"), "t")
     assert store.read("t").columns == ["k"]
 
 
-def test_superseded_folders_are_listed_not_removed(spark, tmp_path):
-    import os
+def test_readers_keep_the_rows_of_a_table_that_is_overwritten(spark, database):
+    store = TableStore(spark, database)
+    before = store.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
+    after = store.overwrite(before.selectExpr("k + 1 AS k", "v"), "t")
+    assert [r.k for r in before.collect()] == [1]
+    assert [r.k for r in after.collect()] == [r.k for r in store.read("t").collect()] == [2]
 
-    store = TableStore(spark, str(tmp_path / "wh"))
-    first = store.path("t")
-    store.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
-    store.append(spark.createDataFrame([(2, "b")], "k bigint, v string"), "t")
-    store.overwrite(spark.createDataFrame([(3, "c")], "k bigint, v string"), "t")
-    old = store.superseded("t")
-    assert len(old) == 2 and all(os.path.isdir(f) for f in old) and old[0].startswith(first)
-    assert [r.k for r in store.read("t").collect()] == [3]
 
+def test_managed_tables_are_not_replaced(spark, database):
+    store = TableStore(spark, database)
+    spark.range(3).write.saveAsTable(f"{database}.t")
+    with pytest.raises(ValueError, match="managed"):
+        store.replace(spark.range(1), "t")
+    assert store.read("t").count() == 3
 
-def test_overwrite_if_nonempty_keeps_the_old_table(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+
+def test_overwrite_if_nonempty_keeps_the_old_table(spark, database):
+    store = TableStore(spark, database)
     store.overwrite(spark.createDataFrame([(1, "a")], "k bigint, v string"), "t")
     wrote = store.overwrite_if_nonempty(spark.createDataFrame([], "k bigint, v string"), "t")
     assert not wrote and store.read("t").count() == 1
@@ -99,14 +103,13 @@ def test_fetch_returns_failures_as_rows(spark):
     assert got["gone"].status_code is None and got["gone"].received_at is None
 
 
-def test_weather_fetch_run_lands_successes_and_keeps_table_on_total_failure(spark, data_dir, tmp_path):
+def test_weather_fetch_run_lands_successes_and_keeps_table_on_total_failure(spark, data_dir, database):
     import os
 
     from roadlens.plans.bronze import fetch_feed_run, fetch_weather_run
     from roadlens.plans.publish import API_RESPONSES, BRONZE_TRAFFIC, BRONZE_WEATHER
 
     root = os.path.join(data_dir, "sf0.001")
-    wh = str(tmp_path / "wh")
 
     def half_fail(url):
         # Made-up answers: every other location is throttled.
@@ -116,15 +119,15 @@ def test_weather_fetch_run_lands_successes_and_keeps_table_on_total_failure(spar
         return (None, None)
 
     t1, t2 = datetime(2025, 11, 1, 1, tzinfo=UTC), datetime(2025, 11, 1, 2, tzinfo=UTC)
-    assert fetch_weather_run(spark, root, wh, t1, half_fail, partitions=3)
-    store = TableStore(spark, wh)
+    assert fetch_weather_run(spark, root, database, t1, half_fail, partitions=3)
+    store = TableStore(spark, database)
     landed = store.read(BRONZE_WEATHER).count()
     answered = store.read(API_RESPONSES).filter("status_code = 200").count()
     assert landed == answered > 0
-    assert not fetch_weather_run(spark, root, wh, t2, all_fail, partitions=3)
+    assert not fetch_weather_run(spark, root, database, t2, all_fail, partitions=3)
     assert store.read(BRONZE_WEATHER).count() == landed
     assert store.read(API_RESPONSES).count() == 2 * store.read(API_RESPONSES).filter(f"run_started_at = '{t1.strftime('%Y-%m-%d %H:%M:%S')}'").count()
-    assert fetch_feed_run(spark, wh, "traffic", "u", t1, lambda url: (200, '{"stations": []}'))
+    assert fetch_feed_run(spark, database, "traffic", "u", t1, lambda url: (200, '{"stations": []}'))
     assert [r.raw_payload for r in store.read(BRONZE_TRAFFIC).collect()] == ['{"stations": []}']
 
 
@@ -164,12 +167,22 @@ def test_jobs_read_catalog_tables(spark, data_dir):
     assert from_files == from_catalog > 0
 
 
-def test_long_commit_logs_read_the_same_either_way(spark, tmp_path):
-    from roadlens.sources.commits import CommitLog
-
-    log = CommitLog(spark, str(tmp_path / "t"))
-    for i in range(5):
-        log.record(f"folder-{i}", "append", "{}", i)
-    direct = log.entries(direct_limit=100)
-    scanned = log.entries(direct_limit=0)
-    assert direct == scanned and [c.folder for c in direct] == [f"folder-{i}" for i in range(5)]
+def test_fetched_feeds_reach_the_report_through_stored_tables(spark, data_dir, database):
+    from roadlens.plans import bronze, gold, silver
+
+    root = f"{data_dir}/sf0.001"
+    answers = {}
+    for feed in ("traffic", "station"):
+        fetches = spark.read.parquet(f"{root}/{feed}_fetches.parquet").orderBy("ingest_timestamp")
+        answers[feed] = next(r.raw_payload for r in fetches.collect() if len(r.raw_payload or "") > 1000)
+    started = datetime(2025, 11, 1, 1, tzinfo=UTC)
+    stored = f"catalog:{database}"
+    gold.load_location_dimension_job(spark, root, database=database)
+    assert bronze.fetch_feed_run(spark, database, "traffic", "u", started, lambda url: (200, answers["traffic"]))
+    assert bronze.fetch_feed_run(spark, database, "stations", "u", started, lambda url: (200, answers["station"]))
+    weather = '{"current": {"temperature_2m": -3.0, "snowfall": 0.5}}'
+    assert bronze.fetch_weather_run(spark, stored, database, started, lambda url: (200, weather))
+    silver.parse_traffic_job(spark, stored, database=database)
+    report = gold.congestion_report_job(spark, stored, database=database)
+    assert {r.road_condition for r in report.collect()} == {"SNOWY"}
+    assert spark.table(f"{database}.gold_analytics_ready").count() == report.count() > 0

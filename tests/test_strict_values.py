@@ -44,14 +44,14 @@ def test_coordinates_are_plain_numbers(spark, longitude, kept):
     assert parse_stations(raw(spark, json.dumps({"features": [feature]}))).count() == kept
 
 
-def test_appending_keeps_the_rows_of_earlier_landings(spark, data_dir, tmp_path):
-    root, warehouse = f"{data_dir}/sf0.001", str(tmp_path / "tables")
-    once = bronze.land_traffic_feed_job(spark, root, mode="append", warehouse=warehouse).count()
-    assert bronze.land_traffic_feed_job(spark, root, mode="append", warehouse=warehouse).count() == 2 * once > 0
+def test_appending_keeps_the_rows_of_earlier_landings(spark, data_dir, database):
+    root = f"{data_dir}/sf0.001"
+    once = bronze.land_traffic_feed_job(spark, root, mode="append", database=database).count()
+    assert bronze.land_traffic_feed_job(spark, root, mode="append", database=database).count() == 2 * once > 0
 
 
-def test_stored_report_can_be_read_back(spark, data_dir, tmp_path):
+def test_stored_report_can_be_read_back(spark, data_dir, database):
     from roadlens.sources.store import TableStore
 
-    report = stored.store_report_job(spark, f"{data_dir}/sf0.001", warehouse=str(tmp_path))
-    assert TableStore(spark, str(tmp_path)).read("gold_analytics_ready").count() == report.count() > 0
+    report = stored.store_report_job(spark, f"{data_dir}/sf0.001", database=database)
+    assert TableStore(spark, database).read("gold_analytics_ready").count() == report.count() > 0

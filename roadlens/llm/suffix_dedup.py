@@ -7,7 +7,10 @@ Every string of ``passage`` bytes is compared with every other one in three step
    twice is repeated as a whole, and equal passages always share their anchor's hash.
 2. *Suffix arrays.* Different regions with equal anchors may still share passages. One copy of
    each goes to a shard with all others of its anchor, where a suffix array is refined by prefix
-   doubling (Larsson and Sadakane) and common prefixes are found along the text (Kasai).
+   doubling (Larsson and Sadakane) and common prefixes are found along the text (Kasai). An anchor
+   with very many different regions, such as a common footer, is spread over several shards. Their
+   sorted passage hashes are matched by binary search, one range of hashes at a time, so that no
+   task holds a whole anchor and the work grows with the text, not with its square.
 3. *Removal.* Repeated passages go back to the texts that hold them and their bytes are cut out.
 
 Only short hashes are shuffled for text that does not repeat, and copies of a region count once.
@@ -28,6 +31,8 @@ from roadlens.llm.shingles import BASE, BASE_INVERSE, BYTE_HASH, U64, chunks, mi
 from roadlens.operators.materialize import materialize
 
 SHARD_BYTES = 1_000_000
+#: An anchor's regions stay together up to a quarter of a shard.
+PARTS_PER_SHARD = 4
 BROADCAST_SPANS = 1_000_000
 POSITION = U64(0xFFFFFFFF)
 
@@ -149,8 +154,28 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, enough: int) -> np.ndar
     return prefixes[order]
 
 
-def repeated_starts(texts: list[bytes], passage: int) -> list[np.ndarray]:
-    """For each text, the starts of passages that also start elsewhere in the texts."""
+def passage_hashes(texts: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where passages start in the joined texts, and their hashes."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = [len(t) for t in texts]
+    starts = np.flatnonzero(np.arange(len(data)) + passage <= np.repeat(np.cumsum(sizes), sizes))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_HASH[data] * powers(BASE, len(data)), out=sums[1:])
+    return starts, mix((sums[starts + passage] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts], 5)
+
+
+def is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is among the sorted ``known`` ones, by binary search."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def repeated_starts(texts: list[bytes], passage: int, elsewhere: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each text, the starts of passages that also start elsewhere in the texts.
+
+    Passages whose hashes are in the sorted array ``elsewhere`` count as repeated too.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     firsts = ends - [len(t) for t in texts]
@@ -160,11 +185,38 @@ def repeated_starts(texts: list[bytes], passage: int) -> list[np.ndarray]:
     equal = common_prefixes(data, order, passage) >= passage
     repeated = np.zeros(len(data), bool)
     repeated[order] = equal | np.append(equal[1:], False)
+    if elsewhere is not None and len(elsewhere):
+        starts, hashes = passage_hashes(texts, passage)
+        repeated[starts[is_in(hashes, elsewhere)]] = True
     return [np.flatnonzero(repeated[first:end]) for first, end in zip(firsts, ends)]
 
 
-def _shard_repeats(table: pa.Table, passage: int) -> pa.Table:
-    found = repeated_starts(table.column("body").to_pylist(), passage)
+def _shard_passages(table: pa.Table, passage: int, ranges: int) -> pa.Table:
+    """The sorted distinct passage hashes of a shard, cut into ranges that all shards share."""
+    hashes = np.unique(passage_hashes(table.column("body").to_pylist(), passage)[1])
+    bounds = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
+    parts = {i: part for i, part in enumerate(np.split(hashes, np.searchsorted(hashes, bounds))) if len(part)}
+    return pa.table(
+        {
+            "range": pa.array(parts.keys(), pa.int64()),
+            "shard": pa.array([table.column("shard")[0].as_py()] * len(parts), pa.int64()),
+            "hashes": pa.array([part.tobytes() for part in parts.values()], pa.binary()),
+        }
+    )
+
+
+def _shared_passages(table: pa.Table) -> pa.Table:
+    """For each shard, those of its hashes in one range that another shard has as well."""
+    lists = [np.frombuffer(hashes, np.uint64) for hashes in table.column("hashes").to_pylist()]
+    every = np.sort(np.concatenate(lists))
+    shared = np.unique(every[1:][every[1:] == every[:-1]])
+    found = [own[is_in(own, shared)].tobytes() for own in lists]
+    return pa.table({"shard": table.column("shard"), "hashes": pa.array(found, pa.binary())})
+
+
+def _shard_repeats(table: pa.Table, shared: pa.Table, passage: int) -> pa.Table:
+    elsewhere = np.sort(np.frombuffer(b"".join(shared.column("hashes").to_pylist()), np.uint64))
+    found = repeated_starts(table.column("body").to_pylist(), passage, elsewhere) if table.num_rows else []
     rows, lows, highs = [], [], []
     for row, starts in enumerate(found):
         if len(starts):
@@ -222,18 +274,43 @@ def remove_repeated_passages(
         F.count("*").alias("copies"), F.min(F.struct("id", "low", "high")).alias("at")
     )
     distinct = materialize(distinct)
-    variants = distinct.groupBy("anchor").count().filter("count > 1").select("anchor")
-    contested = distinct.join(variants, "anchor")
-    contested = materialize(contested.select("anchor", "region", "at.*"))
-    size = contested.agg(F.count("*"), F.sum(F.col("high") - F.col("low") + passage)).first()
+    length = F.col("high") - F.col("low") + passage
+    variants = distinct.groupBy("anchor").agg(
+        F.count("*").alias("count"), F.sum(F.col("at.high") - F.col("at.low") + passage).alias("bytes")
+    )
+    parts = F.ceil(F.col("bytes") * PARTS_PER_SHARD / SHARD_BYTES).alias("parts")
+    contested = distinct.join(variants.filter("count > 1").select("anchor", parts), "anchor")
+    contested = materialize(contested.select("anchor", "region", "parts", "at.*"))
+    size = contested.agg(F.count("*"), F.sum(length), F.sum(F.when(F.col("parts") > 1, length))).first()
     small = size[0] < BROADCAST_SPANS
-    body = F.substring(F.col("text").cast("binary"), F.col("low").cast("int") + 1, (F.col("high") - F.col("low") + passage).cast("int"))
-    bodies = rows.join(F.broadcast(contested) if small else contested, "id").select("anchor", "region", body.alias("body"))
     shards = max(1, (size[1] or 0) // SHARD_BYTES)
+    part = F.pmod(F.xxhash64("region"), F.col("parts"))
+    contested = contested.withColumn("shard", F.pmod(F.xxhash64("anchor", part), F.lit(shards)))
+
+    def bodies(of: DataFrame) -> DataFrame:
+        body = F.substring(F.col("text").cast("binary"), F.col("low").cast("int") + 1, length.cast("int"))
+        joined = rows.join(F.broadcast(of) if small else of, "id")
+        return joined.select("shard", "anchor", "region", body.alias("body"))
+
+    if size[2] and shards > 1:
+        ranges = -(-size[2] // (4 * SHARD_BYTES))
+        shared = (
+            bodies(contested.filter("parts > 1"))
+            .groupBy("shard")
+            .applyInArrow(lambda table: _shard_passages(table, passage, ranges), "range long, shard long, hashes binary")
+            .groupBy("range")
+            .applyInArrow(lambda table: _shared_passages(table), "shard long, hashes binary")
+            .filter(F.octet_length("hashes") > 0)
+        )
+    else:
+        shared = df.sparkSession.createDataFrame([], "shard long, hashes binary")
     repeats = (
-        bodies.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        bodies(contested)
         .groupBy("shard")
-        .applyInArrow(lambda table: _shard_repeats(table, passage), "anchor long, region long, `from` long, `to` long")
+        .cogroup(shared.groupBy("shard"))
+        .applyInArrow(
+            lambda table, others: _shard_repeats(table, others, passage), "anchor long, region long, `from` long, `to` long"
+        )
     )
     copied = distinct.filter("copies > 1").select(
         "anchor", "region", F.lit(0).cast("long").alias("from"), (F.col("at.high") - F.col("at.low")).alias("to")

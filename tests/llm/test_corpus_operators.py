@@ -93,6 +93,41 @@ def test_repeated_passages_match_comparing_all_strings(docs, texts, passage, bro
         assert (row.n_removed, row.n_spans) == (sum(marks), len(marks.replace(b"\0", b" ").split()))
 
 
+@pytest.mark.parametrize("shard", [10_000, 20_000])
+def test_a_common_footer_is_spread_over_bounded_suffix_arrays(spark, monkeypatch, shard):
+    rng = random.Random(8)
+
+    def noise(size: int) -> str:
+        return "".join(rng.choices("abcdefgh ", k=size))
+
+    # The footer is shorter than a passage; every tenth text also repeats what stands around it.
+    footer, before, after = noise(90), noise(40), noise(40)
+    data = [
+        noise(100) + (before + footer + after if i % 10 == 0 else noise(40) + footer + noise(40)) + noise(100)
+        for i in range(400)
+    ]
+    find = suffix_dedup._shard_repeats
+
+    def bounded(table, *rest):
+        assert sum(map(len, table.column("body").to_pylist())) < 2.5 * shard
+        return find(table, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard)
+    monkeypatch.setattr(suffix_dedup, "_shard_repeats", bounded)
+    df = spark.createDataFrame(list(enumerate(data)), "doc_id long, text string")
+    rows = suffix_dedup.remove_repeated_passages(df, "doc_id", "text", 100).collect()
+    starts = {}
+    for i, text in enumerate(data):
+        for at in range(len(text) - 99):
+            starts.setdefault(text[at : at + 100], []).append((i, at))
+    cut = {i: set() for i in range(len(data))}
+    for places in starts.values():
+        for i, at in places if len(places) > 1 else ():
+            cut[i].update(range(at, at + 100))
+    assert {r.doc_id: r.n_removed for r in rows} == {i: len(gone) for i, gone in cut.items()}
+    assert sum(map(bool, cut.values())) >= 40
+
+
 def test_packing_returns_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(word_tokenizer())
     rows = packing.pack_documents(docs, "doc_id", "text", word_tokenizer(), end_id=2, size=64).collect()

@@ -1,7 +1,8 @@
 """Toxicity scores from a small bidirectional recurrent network with attention, in numpy.
 
 A word enters the network as an embedding of the whole word and of its character n-grams, so that
-spellings never seen in training still resemble known ones. Gated recurrent units read a window of
+spellings never seen in training still resemble known ones. Long words, and text written without
+spaces, are cut into overlapping pieces that count as words, so that every n-gram is read. Gated recurrent units read a window of
 words in both directions, attention pools their states, and a logistic unit scores the window. A
 text is as toxic as the worst of its overlapping windows.
 
@@ -25,12 +26,50 @@ WINDOW, STEP = 32, 24
 WORD_BUCKETS, CHAR_BUCKETS = 8192, 16384
 EMBEDDING, HIDDEN = 8, 8
 CHAR_GRAMS = 12
+#: Bytes of a word whose 4-grams, with a mark at either end, are all read.
+PIECE = CHAR_GRAMS + 1
 CACHED_WORDS = 200_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&$-_"
 
 
+def pieces(word: str) -> list[str]:
+    """A word cut between characters into pieces of at most ``PIECE`` bytes.
+
+    Each piece repeats at least the last three bytes of the one before, so no 4-gram is lost.
+    """
+    data, start, found = word.encode(), 0, []
+
+    def boundary(at: int) -> int:
+        while data[at] & 0xC0 == 0x80:
+            at -= 1
+        return at
+
+    while len(data) - start > PIECE:
+        end = boundary(start + PIECE)
+        found.append(data[start:end].decode())
+        start = boundary(end - 3)
+    return [*found, data[start:].decode()]
+
+
+def split_words(texts: list[str]) -> list[list[str]]:
+    """The words of each text, long ones in pieces."""
+    split = [text.split() for text in texts]
+    distinct = [set(words) for words in split]
+    cut = {}
+    for word in set().union(*distinct):
+        if len(word) > PIECE or not word.isascii():
+            parts = pieces(word.lower())
+            if len(parts) > 1:
+                cut[word] = parts
+    long = set(cut)
+    return [
+        words if long.isdisjoint(own) else [piece for word in words for piece in cut.get(word, (word,))]
+        for words, own in zip(split, distinct)
+    ]
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of words without case and punctuation, and of their first character 4-grams.
+    """Buckets of words without case and punctuation, and of their character 4-grams.
 
     Bucket 0 means none.
     """
@@ -152,8 +191,8 @@ def number_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """(windows, text of each window, word buckets, character buckets); word 0 is padding."""
     known: dict[str, int] = {}
     windows, owner = [], []
-    for row, text in enumerate(texts):
-        words = [known.setdefault(word, len(known) + 1) for word in text.split()]
+    for row, split in enumerate(split_words(texts)):
+        words = [known.setdefault(word, len(known) + 1) for word in split]
         for start in window_starts(len(words)):
             window = words[start : start + WINDOW]
             windows.append(window + [0] * (WINDOW - len(window)))
@@ -219,7 +258,7 @@ class Scorer:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The highest window score of each text."""
-        split = [text.split() for text in texts]
+        split = split_words(texts)
         every = set().union(*split)
         fresh = [word for word in every if word not in self.known]
         if len(self.known) + len(fresh) > CACHED_WORDS:

@@ -240,6 +240,30 @@ def test_gradients_match_finite_differences():
         assert slope == pytest.approx(float(grad[at]), rel=0.05, abs=1e-5)
 
 
+def test_toxic_text_is_seen_anywhere_in_text_without_spaces():
+    # Made-up texts; four invented syllables stand for an insult.
+    rng = random.Random(4)
+
+    def text(toxic: bool) -> str:
+        signs = rng.choices("的一是不了人我在有他这中大来上国", k=60)
+        if toxic:
+            signs[rng.randrange(20, 50)] = "坏蛋坏蛋"
+        return "".join(signs)
+
+    labels = [i % 2 for i in range(1500)]
+    network = toxicity.train([text(label == 1) for label in labels], labels, rounds=2)
+    scores = toxicity.Scorer(network).score([text(label == 1) for label in labels[:100]])
+    assert all((score > 0.5) == (label == 1) for score, label in zip(scores, labels))
+
+
+def test_pieces_of_long_words_hold_every_gram():
+    for word in ["short", "a-path/with_many-joined/words", "的一是不了人我在有他", "\U0001f600é" * 9]:
+        parts = [part.encode() for part in toxicity.pieces(word)]
+        data = word.encode()
+        assert max(map(len, parts)) <= toxicity.PIECE
+        assert all(any(data[i : i + 4] in part for part in parts) for i in range(len(data) - 3))
+
+
 def test_languages_use_all_evidence(spark):
     # Made-up words stand for two languages.
     model = language.train_text_model(["tha the thi " * 50, "ost ust est " * 50], ["en", "de"])

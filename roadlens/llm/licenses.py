@@ -1,14 +1,15 @@
 """Find licence notices in texts and report how much of each is there, and where.
 
 Templates are cut into word triples; winnowing keeps the least hash of every few as the template's
-fingerprints, which form an inverted index. A text is scanned for these hashes at once. Hits on
-nearly the same diagonal make a candidate, and a banded alignment of its words with the template
-gives the matched coverage and the span.
+fingerprints, which form an inverted index. A text is scanned for these hashes at once. Where a
+template has enough hits, its longest common subsequence with the words around them gives the matched
+coverage and the span, however many words were put in between.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -42,7 +43,10 @@ NOTICES = {
 }
 TRIPLE = 3
 WINNOW = 2
-BAND = 4
+#: A span grows by further words as long as a third of them match.
+GAP_COST = 1 / 3
+#: A template is aligned where it has more than one hit for every so many of its words.
+SPARSE = 40
 #: Every ASCII character that is neither a letter nor a digit separates words.
 SEPARATORS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -57,54 +61,77 @@ def triples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return mix(joined, 11), bounds
 
 
-def fingerprint_index(templates: Mapping[str, str]) -> dict[int, list[tuple[str, int]]]:
-    """Template and word position of every winnowed fingerprint."""
+def fingerprint_index(templates: Mapping[str, str]) -> dict[int, list[str]]:
+    """Templates that have each winnowed fingerprint."""
     index = defaultdict(set)
     for name, text in templates.items():
         data = np.frombuffer(text.encode(), np.uint8)
         hashes, _ = triples(data, np.array([0, len(data)]))
         for at in range(max(1, len(hashes) - WINNOW + 1)):
-            least = at + int(np.argmin(hashes[at : at + WINNOW]))
-            index[int(hashes[least])].add((name, least))
-    return {key: sorted(places) for key, places in index.items()}
+            index[int(hashes[at + int(np.argmin(hashes[at : at + WINNOW]))])].add(name)
+    return {key: sorted(names) for key, names in index.items()}
 
 
-def align(template: list[bytes], words: list[bytes], expected: int, band: int) -> tuple[int, int, int]:
-    """(matched words, first, end) of the longest common subsequence near a diagonal.
+def best_prefix(template: list[bytes], words: list[bytes]) -> tuple[int, int]:
+    """(matched words, length) of the prefix of ``words`` that matches best for its length.
 
-    ``expected`` is the place in ``words`` where the template should start; only pairs within
-    ``band`` words of that diagonal are compared.
+    The longest common subsequence with the template is kept in the bits of one number, a zero for
+    every matched word (Hyyro), so each word costs a few operations on it.
     """
-    nothing = (0, 0, 0)
-    above: dict[int, tuple[int, int, int]] = {}
-    for i, wanted in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(0, expected + i - band), min(len(words), expected + i + band + 1)):
-            longest = max(above.get(j, nothing), row.get(j - 1, nothing), key=lambda x: x[0])
-            if words[j] == wanted:
-                matched, first, _ = above.get(j - 1, nothing)
-                if matched + 1 > longest[0]:
-                    longest = (matched + 1, first if matched else j, j + 1)
-            row[j] = longest
-        above = row
-    return max(above.values(), key=lambda x: x[0], default=nothing)
+    places: dict[bytes, int] = defaultdict(int)
+    for i, word in enumerate(template):
+        places[word] |= 1 << i
+    full = (1 << len(template)) - 1
+    open_bits, matched, best = full, 0, (0.0, 0, 0)
+    for length, word in enumerate(words, 1):
+        hit = open_bits & places.get(word, 0)
+        if hit:
+            open_bits = ((open_bits + hit) | (open_bits - hit)) & full
+            matched = len(template) - open_bits.bit_count()
+            best = max(best, (matched - GAP_COST * length, matched, length), key=lambda x: x[0])
+    return best[1:]
+
+
+def align(template: list[bytes], words: list[bytes]) -> tuple[int, int, int]:
+    """(matched words, first, end) of the part of ``words`` that is most like the template."""
+    _, end = best_prefix(template, words)
+    matched, length = best_prefix(template[::-1], words[:end][::-1])
+    return matched, end - length, end
+
+
+def occurrences(
+    template: list[bytes], words: list[bytes], places: list[int], coverage: float
+) -> Iterator[tuple[int, int, int]]:
+    """(matched words, first, end) wherever the template stands near its hits at ``places``."""
+    size, done, i = len(template), 0, 0
+    while i < len(places):
+        place = places[i]
+        if bisect_left(places, place + 3 * size) - i <= size // SPARSE:
+            i += 1
+            continue
+        low = max(done, place - size)
+        matched, first, end = align(template, words[low : place + 3 * size])
+        if matched and matched >= coverage * size:
+            done = low + end
+            yield matched, low + first, done
+            i = max(i + 1, bisect_left(places, done))
+        else:
+            # Whatever begins within the template's length was in reach of this alignment.
+            i = max(i + 1, bisect_left(places, place + size))
 
 
 def notices_in(
-    text: bytes, hits: list[tuple[str, int]], words_of: Mapping[str, list[bytes]], coverage: float
+    text: bytes, hits: Mapping[str, list[int]], words_of: Mapping[str, list[bytes]], coverage: float
 ) -> Iterator[tuple[str, float, int, int]]:
-    """(notice, coverage, first byte, end byte) for hits given as (notice, word where it starts)."""
+    """(notice, coverage, first byte, end byte) for the words at which each notice has hits."""
+    likely = {name: places for name, places in hits.items() if len(places) > len(words_of[name]) // SPARSE}
+    if not likely:
+        return
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
-    done: dict[str, int] = {}
-    for name, start in sorted(set(hits)):
-        if start < done.get(name, -BAND):
-            continue
-        template = words_of[name]
-        matched, first, end = align(template, words, start, BAND)
-        if matched >= coverage * len(template):
-            done[name] = end
-            yield name, matched / len(template), spans[first][0], spans[end - 1][1]
+    for name, places in sorted(likely.items()):
+        for matched, first, end in occurrences(words_of[name], words, places, coverage):
+            yield name, matched / len(words_of[name]), spans[first][0], spans[end - 1][1]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str], coverage: float) -> Iterator[pa.RecordBatch]:
@@ -116,10 +143,10 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str], coverage
         for first, data, offsets in chunks(batch.column("text")):
             hashes, bounds = triples(data, offsets)
             at = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
-            hits = defaultdict(list)
+            hits: dict[int, dict[str, list[int]]] = defaultdict(lambda: defaultdict(list))
             for place, row in zip(at.tolist(), (np.searchsorted(bounds, at, "right") - 1).tolist()):
-                for name, position in index[int(hashes[place])]:
-                    hits[row].append((name, place - int(bounds[row]) - position))
+                for name in index[int(hashes[place])]:
+                    hits[row][name].append(place - int(bounds[row]))
             for row, places in hits.items():
                 text = data[offsets[row] : offsets[row + 1]].tobytes()
                 rows.extend((first + row, *notice) for notice in notices_in(text, places, words_of, coverage))

@@ -217,6 +217,20 @@ def test_licence_notices_are_found_where_they_stand(spark):
     assert (exact.coverage, texts[0][exact.start_byte : exact.end_byte]) == (1.0, notice.rstrip("."))
 
 
+def test_licence_notices_with_insertions_and_without_their_start_are_found(spark):
+    words = licenses.NOTICES["MIT-text"].split()
+    half = len(words) // 2
+    texts = [
+        " ".join([*words[:half], "and here somebody put seven more words", *words[half:]]),
+        " ".join(words[5:]),
+        " ".join(words * 3),
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan_licenses(df, "doc_id", "text").filter("notice = 'MIT-text'").collect()
+    assert sorted(r.doc_id for r in rows) == [0, 1, 2, 2, 2]
+    assert [r.coverage for r in rows if r.doc_id != 1] == [1.0] * 4
+
+
 def test_gradients_match_finite_differences():
     network = toxicity.Network(1)
     network.p = {name: value.astype(np.float64) for name, value in network.p.items()}

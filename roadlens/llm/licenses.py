@@ -1,9 +1,10 @@
-"""Find licence notices in texts and report how much of each is there, and where.
+"""Find licences and licence notices in texts and report how much of each is there, and where.
 
 Templates are cut into word triples; winnowing keeps the least hash of every few as the template's
 fingerprints, which form an inverted index. A text is scanned for these hashes at once. Where a
 template has enough hits, its longest common subsequence with the words around them gives the matched
-coverage and the span, however many words were put in between.
+coverage and the span, however many words were put in between. Where several templates match one
+span, the one with the most matched words wins.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,67 @@ NOTICES = {
     ),
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "LGPL-text": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation"
+    ),
+    "LGPL-text#library": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Library General Public License as published by the Free Software Foundation"
+    ),
+    "AGPL-text": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation"
+    ),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+#: How short notices name a licence.
+TITLES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "Apache-2.0": ["Apache License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0 Universal License"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License, version 1.0"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    **{f"GPL-{v}.0": [f"GNU General Public License, version {v}"] for v in (1, 2, 3)},
+    **{f"LGPL-{v}": [f"GNU Lesser General Public License, version {v.removesuffix('.0')}"] for v in ("2.1", "3.0")},
+    **{
+        f"CC-{kind}-{v}": [f"CC {kind} {v}", f"a Creative Commons {long} {v} International License"]
+        for v in ("3.0", "4.0")
+        for kind, long in {
+            "BY": "Attribution",
+            "BY-SA": "Attribution-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
+}
+
+
+def known_licenses() -> dict[str, str]:
+    """Notices and whole texts of licences; what follows ``#`` tells those of one licence apart."""
+    short = {f"{name}#{i}": f"Licensed under the {t}" for name, titles in TITLES.items() for i, t in enumerate(titles)}
+    short = {name: text.replace("the CC", "CC").replace("the a ", "a ") for name, text in short.items()}
+    whole = {f"{file.stem}#text": file.read_text("utf-8") for file in Path(__file__).with_name("license_texts").glob("*.txt")}
+    return NOTICES | short | whole
+
+
+#: Words that tell licences apart, besides version numbers. A notice must have the same ones.
+NAMES = frozenset(
+    b"mit isc zlib apache bsd gnu lesser affero mozilla mpl eclipse boost cc cc0 creative zero nc sa nd "
+    b"noncommercial sharealike noderivatives".split()
+)
+#: Up to so many words a template is a notice; longer texts are told apart by as many of their first words.
+NOTICE_WORDS, TITLE_WORDS = 40, 12
 TRIPLE = 3
 WINNOW = 2
 #: A span grows by further words as long as a third of them match.
@@ -120,6 +182,27 @@ def occurrences(
             i = max(i + 1, bisect_left(places, place + size))
 
 
+def same_name(template: list[bytes], span: list[bytes]) -> bool:
+    """Whether a span names the licence of the template, and no other."""
+
+    def names(words: list[bytes]) -> set[bytes]:
+        return {word for word in words if word in NAMES or (len(word) == 1 and word.isdigit())}
+
+    if len(template) <= NOTICE_WORDS:
+        return names(template) == names(span)
+    return names(span[:TITLE_WORDS]) <= names(template)
+
+
+def best_matches(found: list[tuple[int, float, int, int, str]]) -> list[tuple[int, float, int, int, str]]:
+    """Of (matched words, coverage, first, end, name) that share a span, the best one, in text order."""
+    kept: list[tuple[int, float, int, int, str]] = []
+    for match in sorted(found, key=lambda m: (-m[0], -m[1], m[4])):
+        _, _, first, end, _ = match
+        if all(2 * (min(end, k[3]) - max(first, k[2])) <= end - first for k in kept):
+            kept.append(match)
+    return sorted(kept, key=lambda m: m[2])
+
+
 def notices_in(
     text: bytes, hits: Mapping[str, list[int]], words_of: Mapping[str, list[bytes]], coverage: float
 ) -> Iterator[tuple[str, float, int, int]]:
@@ -129,9 +212,14 @@ def notices_in(
         return
     spans = [m.span() for m in WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
-    for name, places in sorted(likely.items()):
-        for matched, first, end in occurrences(words_of[name], words, places, coverage):
-            yield name, matched / len(words_of[name]), spans[first][0], spans[end - 1][1]
+    found = [
+        (matched, matched / len(words_of[name]), first, end, name)
+        for name, places in likely.items()
+        for matched, first, end in occurrences(words_of[name], words, places, coverage)
+        if same_name(words_of[name], words[first:end])
+    ]
+    for _, share, first, end, name in best_matches(found):
+        yield name.partition("#")[0], share, spans[first][0], spans[end - 1][1]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str], coverage: float) -> Iterator[pa.RecordBatch]:
@@ -163,15 +251,15 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str], coverage
 
 
 def scan_licenses(
-    df: DataFrame, key: str, text: str, templates: Mapping[str, str] = NOTICES, coverage: float = 0.8
+    df: DataFrame, key: str, text: str, templates: Mapping[str, str] | None = None, coverage: float = 0.8
 ) -> DataFrame:
     """One row per notice found: ``key``, ``notice``, ``coverage``, ``start_byte``, ``end_byte``.
 
     A notice counts when at least ``coverage`` of its words appear in order; case and punctuation
-    do not matter. Repeated notices are reported each time. NULL and empty texts have none.
+    do not matter. Without ``templates`` all ``known_licenses`` are looked for. Repeated notices are reported each time. NULL and empty texts have none.
     """
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    scan = partial(_scan, templates=dict(templates), coverage=coverage)
+    scan = partial(_scan, templates=dict(templates or known_licenses()), coverage=coverage)
     return rows.mapInArrow(
         scan, "id long, notice string, coverage double, start_byte long, end_byte long"
     ).withColumnRenamed("id", key)

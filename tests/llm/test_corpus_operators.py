@@ -231,6 +231,23 @@ def test_licence_notices_with_insertions_and_without_their_start_are_found(spark
     assert [r.coverage for r in rows if r.doc_id != 1] == [1.0] * 4
 
 
+def test_whole_licences_are_found_and_named_right(spark):
+    texts = licenses.known_licenses()
+    whole = [name for name in texts if name.endswith("#text")]
+    rows = [(f"Some words. {texts[name]} More words.", name.removesuffix("#text")) for name in whole]
+    rows += [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Released under the ISC License.", "ISC"),
+        (licenses.NOTICES["LGPL-text"], "LGPL-text"),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.scan_licenses(df, "doc_id", "text").collect()
+    assert sorted((r.doc_id, r.notice) for r in found) == [(i, name) for i, (_, name) in enumerate(rows)]
+    assert all(r.coverage > 0.95 for r in found if r.doc_id < len(whole))
+
+
 def test_gradients_match_finite_differences():
     network = toxicity.Network(1)
     network.p = {name: value.astype(np.float64) for name, value in network.p.items()}

@@ -27,23 +27,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, "text", network).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of every group linked by similar texts.
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``_row``, stored so that every later read sees the same numbers.
 
-    Of rows that repeat a ``doc_id`` one stays as well.
+    Ids of documents may clash or be NULL, so they cannot tell rows apart.
     """
-    linked = materialize(ngram_join.link_similar_texts(docs, "doc_id", "text"))
-    copies = linked.filter("component_id <> doc_id").select("doc_id").distinct()
-    repeated = linked.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    repeated = broadcast_if_small(materialize(repeated))
-    kept = docs.join(broadcast_if_small(materialize(copies)), "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    stored = f"{scratch_folder(spark, 'numbered-rows')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, the first as stored, of every group linked by similar texts."""
+    rows = number_rows(spark, docs)
+    linked = ngram_join.link_similar_texts(rows, "_row", "text")
+    copies = materialize(linked.filter("component_id <> _row").select("_row"))
+    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of ``REPEATED_BYTES`` bytes that occur twice; emptied ones go."""
-    cut = suffix_dedup.remove_repeated_passages(docs, "doc_id", "text", REPEATED_BYTES, as_text=True)
+    rows = number_rows(spark, docs)
+    cut = suffix_dedup.remove_repeated_passages(rows, "_row", "text", REPEATED_BYTES, as_text=True)
     left = cut.filter((F.col("n_removed") == 0) | (F.trim("kept") != ""))
     changed = F.col("n_removed") > 0
     if "n_chars" in docs.columns:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlens.llm import fingerprints, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity
 from roadlens.llm.queries import word_tokenizer
 
@@ -128,6 +129,18 @@ def test_a_common_footer_is_spread_over_bounded_suffix_arrays(spark, monkeypatch
     assert sum(map(bool, cut.values())) >= 40
 
 
+def test_documents_with_clashing_or_missing_ids_are_told_apart(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c])
+    df = spark.createDataFrame([(None, f"one {d}"), (None, f"two {d}"), (3, a), (3, b)], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, df, "").collect()
+    assert sorted(r.text for r in cut) == sorted(["one", "two", a, b])
+
+
 def test_packing_returns_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(word_tokenizer())
     rows = packing.pack_documents(docs, "doc_id", "text", word_tokenizer(), end_id=2, size=64).collect()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity
+from roadlens.llm import fingerprints, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity, whitening
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -117,3 +117,23 @@ def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) ->
     return scored.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 16) -> DataFrame:
+    """Every embedding along the directions of greatest variance, scaled to unit variance."""
+    vectors = read(spark, root, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(vectors, "embedding", components)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained])
+    rows = whitening.whiten_vectors(vectors, "embedding", fitted)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity, whitening
+from roadlens.llm import fingerprints, html_text, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity, whitening
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -137,3 +137,9 @@ def whitened_embeddings(spark: SparkSession, root: str, components: int = 16) ->
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article on every web page, without the page's furniture."""
+    pages = html_text.extract_main_text(read(spark, root, "pages"), "url", "html", "text")
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.samples import sample_texts
 from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.materialize import materialize
 
 BUCKETS = 1 << 16
-HIDDEN_PARTS = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+HIDDEN_PARTS = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>?", re.DOTALL | re.IGNORECASE)
 #: Neighbouring n-grams overlap, so their joint likelihood counts as that of fewer, independent ones.
 INDEPENDENT = 0.2
 SMOOTHING = 10.0
@@ -45,11 +46,7 @@ def train_text_model(texts: list[str], languages: list[str]) -> tuple[list[str],
 
 def fit_text_model(df: DataFrame, key: str, text: str, language: str, sample: int = 300) -> tuple[list[str], np.ndarray]:
     """Train on at most ``sample`` texts of each language, chosen by a hash of ``key``."""
-    usable = df.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
-    rows = []
-    for (name,) in usable.select(language).distinct().collect():
-        of_language = usable.filter(F.col(language) == name)
-        rows += of_language.orderBy(F.xxhash64(key), key).limit(sample).select(text, language).collect()
+    rows = sample_texts(df, key, text, language, sample)
     return train_text_model([r[0] for r in rows], [r[1] for r in rows])
 
 
@@ -88,11 +85,14 @@ def identify_languages(
 
     ``text_lang`` is the choice from the text alone. Missing evidence (no address, no declared
     language, no text) leaves the decision to the rest; a page without any gets the most frequent
-    language. Rows with equal keys are pages of their own.
+    language. A model without languages gives NULL ones. Rows with equal keys are pages of their own.
     """
     count = len(languages)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z]+://([^/:?#]*)", 1))
     declared = F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)
+    if not count:
+        none = [F.lit(None).cast(kind).alias(name) for name, kind in (("text_lang", "string"), ("lang", "string"), ("probability", "double"))]
+        return df.select(key, host.alias("host"), F.lower(declared).alias("declared"), *none)
     found = df.select(F.col(key).alias("id"), host.alias("host"), F.lower(declared).alias("declared"), F.col(html).alias("html"))
     found = found.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     key_type = df.schema[key].dataType.simpleString()

@@ -37,8 +37,8 @@ WIDTH = 4  # bytes of a token id
 LATIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 
 
-class WordTokens:
-    """Token ids of whole texts, as little-endian 32-bit integers, from a cache of words.
+class WordTokens(dict):
+    """Token ids of words, as little-endian 32-bit integers; a missing word is encoded when asked for.
 
     Only for tokenizers that drop white space and never look across it, so that a text's tokens are
     those of its words in turn. Plain Latin words go straight to the tokenizer's model, after a
@@ -48,7 +48,6 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
         letters = [chr(i) for i in range(256) if LATIN_WORD.fullmatch(chr(i)) and chr(i).islower()]
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
         self.spelling = {ord(c): "".join(part for part, _ in split(c)) for c in letters} if split else {}
@@ -62,28 +61,21 @@ class WordTokens:
         tokens = self.tokenizer.model.tokenize(word.lower().translate(self.spelling))
         return b"".join([token.id.to_bytes(WIDTH, "little") for token in tokens])
 
-    def learn(self, words: list[str]) -> None:
-        known = self.known
-        for word in words:
-            match = LATIN_WORD.fullmatch(word) if self.direct else None
-            if not match:
-                known[word] = self._full(word)
-                continue
-            letters, marks = match.groups()
-            if letters not in known:
-                known[letters] = self._latin(letters)
-            if marks:
-                if marks not in known:
-                    known[marks] = self._full(marks)
-                known[word] = known[letters] + known[marks]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 256):
-            split = [text.split() for text in texts[at : at + 256]]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self.learn(list({word for words in split for word in words if word not in self.known}))
-            yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
+    def __missing__(self, word: str) -> bytes:
+        match = LATIN_WORD.fullmatch(word) if self.direct else None
+        if not match:
+            ids = self._full(word)
+        elif match[2]:
+            ids = self[match[1]] + self[match[2]]
+        else:
+            ids = self._latin(word)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -161,8 +153,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int, size: int)
     tokens, windows = word_tokens(path), Windows(size, TaskContext.get().partitionId() << 32)
     end = end_id.to_bytes(WIDTH, "little")
     for batch in batches:
-        texts = batch.column("text").fill_null("").to_pylist()
-        for doc, ids in zip(batch.column("id").to_pylist(), tokens.encode(texts)):
+        for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            ids = tokens.encode(text.as_py() or "")
             windows.place(doc, 0, ids + end, len(ids) // WIDTH + 1)
             if len(windows.pieces) >= 2000:
                 yield windows.take()

@@ -111,9 +111,9 @@ def is_held_out(key: Column) -> Column:
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity of every document, from a network that never saw the held-out quarter."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    known = read(spark, root, "labels").filter(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    network = toxicity.fit(docs.join(known, "doc_id"), "text", "toxic", "doc_id")
-    scored = toxicity.score_toxicity(docs, "text", network)
+    known = read(spark, root, "labels").filter(~is_held_out(F.col("doc_id")))
+    network = toxicity.fit(docs, known, "doc_id", "text", "toxic")
+    scored = docs.withColumn("score", toxicity.toxicity_score(F.col("text"), network))
     return scored.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

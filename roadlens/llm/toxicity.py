@@ -13,14 +13,15 @@ round the window that looks worst stands for its text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
+
+from roadlens.llm.samples import sample_texts
 
 WINDOW, STEP = 32, 24
 WORD_BUCKETS, CHAR_BUCKETS = 8192, 16384
@@ -28,7 +29,8 @@ EMBEDDING, HIDDEN = 8, 8
 CHAR_GRAMS = 12
 #: Bytes of a word whose 4-grams, with a mark at either end, are all read.
 PIECE = CHAR_GRAMS + 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+SCORED_TEXTS = 128
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&$-_"
 
 
@@ -246,15 +248,15 @@ class Scorer:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.table = self.network.inputs(np.zeros(1, np.int64), np.zeros((1, CHAR_GRAMS), np.int64))[0]
+        empty = self.network.inputs(np.zeros(1, np.int64), np.zeros((1, CHAR_GRAMS), np.int64))[0]
+        self.table = np.repeat(empty, 4096, axis=0)
 
     def learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.forget()
-        for word in words:
-            self.known[word] = len(self.known) + 1
-        table, _ = self.network.inputs(*word_features(words))
-        self.table = np.concatenate([self.table, table])
+        start = len(self.known) + 1
+        self.known.update(zip(words, range(start, start + len(words))))
+        if start + len(words) > len(self.table):
+            self.table = np.resize(self.table, (2 * (start + len(words)), self.table.shape[1]))
+        self.table[start : start + len(words)], _ = self.network.inputs(*word_features(words))
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The highest window score of each text."""
@@ -281,35 +283,22 @@ class Scorer:
         return np.maximum.reduceat(sigmoid(logits.astype(np.float64)), owner)
 
 
-def _score(batches: Iterator[pa.RecordBatch], network: Network, text: str) -> Iterator[pa.RecordBatch]:
-    scorer = Scorer(network)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 128):
-            part = batch.slice(at, 128)
-            scores = scorer.score(part.column(text).fill_null("").to_pylist())
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], names=[*part.schema.names, "score"])
-
-
-def fit(labelled: DataFrame, text: str, label: str, key: str, sample: int = 1500) -> Network:
-    """Train on at most ``sample`` texts of either label, chosen by a hash of ``key``.
+def fit(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str, sample: int = 1500) -> Network:
+    """Train on at most ``sample`` texts labelled 0 and as many labelled 1, chosen by a hash of ``key``.
 
     Rows whose text or label is NULL are left out. Without any rows the network is untrained.
     """
-    usable = labelled.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-    chosen = [
-        usable.filter(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(sample).select(text, label).collect()
-        for value in (0, 1)
-    ]
-    rows = [row for part in chosen for row in part]
+    rows = sample_texts(texts, key, text, label, sample, labels.filter(F.col(label).isin(0, 1)))
     return train([row[0] for row in rows], [row[1] for row in rows])
 
 
-def score_toxicity(df: DataFrame, text: str, network: Network) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row, from all of its text.
+def toxicity_score(text: Column, network: Network) -> Column:
+    """Toxicity (0 to 1) of a text, from all of it; NULL and blank texts are one empty window."""
 
-    NULL and blank texts are one empty window. Only ``text`` is read for the score; all columns are
-    returned, and a column named ``score`` is replaced.
-    """
-    rest = df.drop("score")
-    schema = StructType([*rest.schema.fields, StructField("score", DoubleType())])
-    return rest.mapInArrow(partial(_score, network=network, text=text), schema)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(network)
+        for texts in batches:
+            parts = [texts.slice(at, SCORED_TEXTS).fill_null("").to_pylist() for at in range(0, len(texts), SCORED_TEXTS)]
+            yield pa.array(np.concatenate([scorer.score(part) for part in parts]) if parts else [], pa.float64())
+
+    return F.arrow_udf(score, DoubleType())(text)

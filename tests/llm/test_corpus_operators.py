@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from roadlens.llm import fingerprints, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity
+from roadlens.llm import (
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    ngram_join,
+    packing,
+    samples,
+    sharding,
+    suffix_dedup,
+    topk,
+    toxicity,
+)
 from roadlens.llm.queries import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shard string"
@@ -329,6 +341,45 @@ def test_empty_tables_give_empty_results(empty):
         fingerprints.fingerprint_with_edits(empty),
         mixing.mix_sources(empty, "doc_id", {"lang": F.col("lang")}, mixing.word_count(F.col("text")), 1.0),
         licenses.scan_licenses(empty, "doc_id", "text"),
-        toxicity.score_toxicity(empty, "text", toxicity.fit(empty.withColumn("toxic", F.lit(1)), "text", "toxic", "doc_id")),
+        empty.select(toxicity.toxicity_score(F.col("text"), toxicity.fit(empty, empty.withColumn("toxic", F.lit(1)), "doc_id", "text", "toxic"))),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_samples_are_the_smallest_hashes_of_each_label(spark):
+    rows = [(i, None if i % 3 == 0 else f"text {i}", "rare" if i % 50 == 1 else None if i % 11 == 0 else "common") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, text string, label string").repartition(4)
+    order = [r[0] for r in df.orderBy(F.xxhash64("id"), "id").select("id").collect()]
+    for sample in (5, 400, 5000):
+        expected = set()
+        for label in ("rare", "common"):
+            usable = [i for i in order if rows[i][1] and rows[i][2] == label]
+            expected |= {(rows[i][1], label) for i in usable[:sample]}
+        assert set(map(tuple, samples.sample_texts(df, "id", "text", "label", sample))) == expected
+        apart = samples.sample_texts(df.drop("label"), "id", "text", "label", sample, df.select("id", "label"))
+        assert set(map(tuple, apart)) == expected
+
+
+def test_pages_without_a_language_model_and_with_unclosed_tags(spark, empty):
+    languages, model = language.fit_text_model(empty, "doc_id", "text", "lang")
+    pages = spark.createDataFrame([(1, "http://a.example", "<script>" * 20_000 + "<!--" * 20_000)], "page_id long, url string, html string")
+    assert language.identify_languages(pages, "page_id", "url", "html", languages, model).first().lang is None
+    model = language.train_text_model(["tha the thi " * 50], ["en"])
+    assert language.identify_languages(pages, "page_id", "url", "html", *model).first().lang == "en"
+    assert language.identify_languages(pages.limit(0), "page_id", "url", "html", *model).count() == 0
+
+
+def test_pipeline_keeps_columns_that_share_names_with_its_own(spark):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(6)]
+    rows = [(i, text, "en", "s", len(text), *[f"{c}{i}" for c in "abcdefg"]) for i, text in enumerate([*texts, texts[0]])]
+    clashing = ("score", "_row", "row", "rest", "kept", "epoch", "n_spans")
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in clashing))
+    network = toxicity.Network()
+    kept = df.filter(toxicity.toxicity_score(F.col("text"), network) <= 1)
+    assert kept.count() == 7
+    for stage, left in ((corpus_pipeline.drop_near_duplicates, 6), (corpus_pipeline.cut_repeated_passages, 5), (corpus_pipeline.mix_to_weights, 7)):
+        found = stage(spark, df, "")
+        assert found.columns == df.columns
+        found = {tuple(r[5:]) for r in found.collect()}
+        assert len(found) == left and found <= {r[5:] for r in rows}

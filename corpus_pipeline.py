@@ -21,50 +21,55 @@ REPEATED_BYTES = 200
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose worst window scores below ``TOXIC_FROM``; those without text stay."""
-    known = read(spark, sf_dir, "labels").filter(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    network = toxicity.fit(labelled, "text", "toxic", "doc_id")
-    return toxicity.score_toxicity(docs, "text", network).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
+    known = read(spark, sf_dir, "labels").filter(~is_held_out(F.col("doc_id")))
+    network = toxicity.fit(docs, known, "doc_id", "text", "toxic")
+    return docs.filter(toxicity.toxicity_score(F.col("text"), network) < TOXIC_FROM)
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``_row``, stored so that every later read sees the same numbers.
+    """``row``, a unique number, ``text`` and all other columns as ``rest``, stored to fix the numbers.
 
-    Ids of documents may clash or be NULL, so they cannot tell rows apart.
+    Ids of documents may clash or be NULL, so they cannot tell rows apart; packed away, the other
+    columns cannot clash with those that an operator adds.
     """
     stored = f"{scratch_folder(spark, 'numbered-rows')}/rows"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    docs.select(F.monotonically_increasing_id().alias("row"), "text", rest.alias("rest")).write.parquet(stored)
     return spark.read.parquet(stored)
 
 
+def unpack(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again, in their order."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in columns])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the first as stored, of every group linked by similar texts."""
     rows = number_rows(spark, docs)
-    linked = ngram_join.link_similar_texts(rows, "_row", "text")
-    copies = materialize(linked.filter("component_id <> _row").select("_row"))
-    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(docs.columns)
+    linked = ngram_join.link_similar_texts(rows, "row", "text")
+    copies = materialize(linked.filter("component_id <> row").select("row"))
+    return unpack(rows.join(broadcast_if_small(copies), "row", "left_anti"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of ``REPEATED_BYTES`` bytes that occur twice; emptied ones go."""
     rows = number_rows(spark, docs)
-    cut = suffix_dedup.remove_repeated_passages(rows, "_row", "text", REPEATED_BYTES, as_text=True)
+    cut = suffix_dedup.remove_repeated_passages(rows, "row", "text", REPEATED_BYTES, as_text=True)
     left = cut.filter((F.col("n_removed") == 0) | (F.trim("kept") != ""))
-    changed = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
         length = F.char_length("kept").cast(docs.schema["n_chars"].dataType)
-        left = left.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return left.withColumnRenamed("kept", "text").select(docs.columns)
+        shorter = F.when(F.col("n_removed") > 0, length).otherwise(F.col("rest.n_chars"))
+        left = left.withColumn("rest", F.col("rest").withField("n_chars", shorter))
+    return unpack(left.withColumnRenamed("kept", "text"), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with those of scarce domains, languages and sources repeated once more."""
-    levels = {"domain": length_domain(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
+    rows = docs.select("text", F.col("doc_id").alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"))
+    levels = {"domain": length_domain(F.col("text")), "lang": F.col("rest.lang"), "source": F.col("rest.source")}
     tokens = mixing.word_count(F.col("text"))
-    mixed = mixing.mix_sources(
-        docs, "doc_id", levels, tokens, budget_share=1.1, temper=0.7, max_epochs=2, keep_all=True
-    )
-    return mixed.select(docs.columns)
+    mixed = mixing.mix_sources(rows, "row", levels, tokens, budget_share=1.1, temper=0.7, max_epochs=2, keep_all=True)
+    return unpack(mixed, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadlens.config import FINLAND_BOX, BoundingBox
 from roadlens.functions import payloads
 from roadlens.functions.geo import in_box, planar_distance
-from roadlens.functions.times import hour_floor, seconds_between, utc_date
+from roadlens.functions.times import hour_floor, parse_instant, seconds_between, utc_date
 from roadlens.operators.dimensions import station_candidates
 from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.parse import parse_weather, station_features
@@ -211,7 +211,7 @@ def traffic_payload_stats(fetches: DataFrame) -> DataFrame:
     sensors = F.flatten(
         F.transform(F.coalesce(stations, F.array()), lambda s: F.coalesce(s["sensorValues"], F.array()))
     )
-    times = F.transform(sensors, lambda v: F.try_to_timestamp(v["measuredTime"]))
+    times = F.transform(sensors, lambda v: parse_instant(v["measuredTime"]))
     return fetches.select(
         "ingest_id",
         "ingest_timestamp",

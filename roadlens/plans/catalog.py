@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import bronze, dashboards, gold, quality, rebuild, silver
+from roadlens.plans import bronze, dashboards, gold, insights, quality, rebuild, silver
 from roadlens.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -27,4 +27,4 @@ def _collect(*modules) -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
-JOBS: dict[str, Job] = _collect(gold, silver, bronze, quality, dashboards, rebuild, streaming)
+JOBS: dict[str, Job] = _collect(gold, silver, bronze, quality, dashboards, insights, rebuild, streaming)

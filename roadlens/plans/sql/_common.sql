@@ -91,7 +91,7 @@ metrics AS (
         station_id,
         CAST(CAST(avg(CASE WHEN contains(sensor_name, 'KESKINOPEUS') THEN sensor_value END) AS VARCHAR) AS DECIMAL(10, 1)) AS avg_speed_kmh,
         CAST(trunc(sum(CASE WHEN contains(sensor_name, 'OHITUKSET') THEN sensor_value END)) AS BIGINT) AS total_volume_cars
-    FROM sensor_readings
+    FROM readings
     WHERE contains(sensor_name, '60MIN') AND (contains(sensor_name, 'KESKINOPEUS') OR contains(sensor_name, 'OHITUKSET'))
     GROUP BY measured_time, station_id
 ),
@@ -141,4 +141,22 @@ report AS (
              ELSE 'NORMAL' END AS probable_cause
     FROM enriched
     WHERE avg_speed_kmh > 0 AND avg_speed_kmh < 150
+),
+per_time AS (
+    SELECT city_name, ingest_timestamp, temperature_c, snowfall_cm, wind_speed_kmh, weather_code
+    FROM (SELECT *, row_number() OVER (PARTITION BY city_name, ingest_timestamp ORDER BY ingest_id) AS rn FROM weather_parsed)
+    WHERE rn = 1
+),
+base AS (
+    SELECT m.measured_time, m.station_id, n.city_name AS region_name, s.latitude, s.longitude, m.avg_speed_kmh, m.total_volume_cars
+    FROM metrics m
+    JOIN stations s ON s.station_id = m.station_id
+    JOIN nearest n ON n.station_id = m.station_id
+),
+enriched_asof AS (
+    SELECT b.measured_time, b.station_id, b.region_name, b.latitude, b.longitude, b.avg_speed_kmh, b.total_volume_cars,
+           w.temperature_c AS temperature, coalesce(w.snowfall_cm, 0) AS snowfall, coalesce(w.wind_speed_kmh, 0) AS wind_speed,
+           coalesce(w.weather_code, 0) AS weather_code, w.ingest_timestamp AS weather_time
+    FROM base b
+    ASOF LEFT JOIN per_time w ON w.city_name = b.region_name AND w.ingest_timestamp <= b.measured_time
 )

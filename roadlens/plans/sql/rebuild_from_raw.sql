@@ -1,45 +1,4 @@
-, traffic_json AS (
-    SELECT ingest_timestamp, CASE WHEN json_valid(raw_payload) THEN raw_payload END AS j FROM traffic_fetches
-),
-traffic_stations AS (
-    SELECT ingest_timestamp, unnest(json_extract(j, '$.stations[*]')) AS st FROM traffic_json WHERE json_type(j, '$.stations') = 'ARRAY'
-),
-traffic_values AS (
-    SELECT ingest_timestamp, st, unnest(json_extract(st, '$.sensorValues[*]')) AS sv
-    FROM traffic_stations WHERE json_type(st, '$.sensorValues') = 'ARRAY'
-),
-silver_traffic AS (
-    SELECT
-        CASE WHEN json_type(st, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(st, '$.id') AS BIGINT) END AS station_id,
-        CASE WHEN json_type(sv, '$.name') = 'VARCHAR' THEN json_extract_string(sv, '$.name') END AS sensor_name,
-        CASE WHEN json_type(sv, '$.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(sv, '$.value') AS DOUBLE) END AS sensor_value,
-        CASE WHEN json_type(sv, '$.measuredTime') = 'VARCHAR' THEN TRY_CAST(json_extract_string(sv, '$.measuredTime') AS TIMESTAMPTZ) END AS measured_time
-    FROM traffic_values
-),
-raw_metrics AS (
-    SELECT measured_time, station_id,
-        CAST(CAST(avg(CASE WHEN contains(sensor_name, 'KESKINOPEUS') THEN sensor_value END) AS VARCHAR) AS DECIMAL(10, 1)) AS avg_speed_kmh,
-        CAST(trunc(sum(CASE WHEN contains(sensor_name, 'OHITUKSET') THEN sensor_value END)) AS BIGINT) AS total_volume_cars
-    FROM silver_traffic
-    WHERE contains(sensor_name, '60MIN') AND (contains(sensor_name, 'KESKINOPEUS') OR contains(sensor_name, 'OHITUKSET'))
-    GROUP BY measured_time, station_id
-),
-raw_enriched AS (
-    SELECT m.measured_time, m.station_id, n.city_name AS region_name, s.latitude, s.longitude, m.avg_speed_kmh, m.total_volume_cars,
-           w.temperature_c AS temperature, coalesce(w.snowfall_cm, 0) AS snowfall, coalesce(w.wind_speed_kmh, 0) AS wind_speed
-    FROM raw_metrics m
-    JOIN stations s ON s.station_id = m.station_id
-    JOIN nearest n ON n.station_id = m.station_id
-    LEFT JOIN snapshot w ON w.city_name = n.city_name
-)
-SELECT measured_time, date_trunc('hour', measured_time) AS match_hour, station_id, region_name, latitude, longitude,
-       avg_speed_kmh, total_volume_cars, temperature, snowfall, wind_speed,
-       CASE WHEN avg_speed_kmh < 60 THEN 'CONGESTED' WHEN avg_speed_kmh BETWEEN 60 AND 85 THEN 'SLOW' ELSE 'FREE_FLOW' END AS traffic_status,
-       CASE WHEN snowfall > 0 THEN 'SNOWY' WHEN temperature < 0 AND snowfall = 0 THEN 'ICY_COLD'
-            WHEN temperature >= 0 AND snowfall = 0 THEN 'DRY_NORMAL' ELSE 'UNKNOWN' END AS road_condition,
-       CASE WHEN wind_speed > 15 THEN 'HIGH_WIND' ELSE 'NORMAL_WIND' END AS wind_warning,
-       CASE WHEN avg_speed_kmh < 60 AND snowfall > 0 THEN 'WEATHER_IMPACT'
-            WHEN avg_speed_kmh < 60 AND total_volume_cars > 800 THEN 'HIGH_VOLUME'
-            WHEN avg_speed_kmh < 60 THEN 'UNKNOWN_CONGESTION' ELSE 'NORMAL' END AS probable_cause
-FROM raw_enriched
-WHERE avg_speed_kmh > 0 AND avg_speed_kmh < 150
+-- readings from _payloads.sql
+SELECT measured_time, match_hour, station_id, region_name, latitude, longitude, avg_speed_kmh, total_volume_cars,
+       temperature, snowfall, wind_speed, traffic_status, road_condition, wind_warning, probable_cause
+FROM report

@@ -1,21 +1,5 @@
-, per_time AS (
-    SELECT city_name, ingest_timestamp, snowfall_cm
-    FROM (SELECT *, row_number() OVER (PARTITION BY city_name, ingest_timestamp ORDER BY ingest_id) AS rn FROM weather_parsed)
-    WHERE rn = 1
-),
-base AS (
-    SELECT m.measured_time, m.station_id, n.city_name AS region_name, m.avg_speed_kmh
-    FROM metrics m
-    JOIN stations s ON s.station_id = m.station_id
-    JOIN nearest n ON n.station_id = m.station_id
-),
-measured_weather AS (
-    SELECT b.region_name, b.avg_speed_kmh, coalesce(w.snowfall_cm, 0) AS snowfall
-    FROM base b
-    ASOF LEFT JOIN per_time w ON w.city_name = b.region_name AND w.ingest_timestamp <= b.measured_time
-)
 SELECT region_name, snowfall > 0 AS snowy, count(*) AS rows, avg(CAST(avg_speed_kmh AS DOUBLE)) AS mean_speed,
        avg(CASE WHEN avg_speed_kmh < 60 THEN 1.0 ELSE 0.0 END) AS congested_share
-FROM measured_weather
+FROM enriched_asof
 WHERE avg_speed_kmh > 0 AND avg_speed_kmh < 150
 GROUP BY region_name, snowfall > 0

@@ -17,6 +17,10 @@ from roadlens.operators.materialize import materialize
 from roadlens.session import scratch_folder
 
 
+#: Description of tables whose rows come from a stream; other writes would hide or lose them.
+STREAMED = "written by a stream"
+
+
 class SchemaMismatch(ValueError):
     """Raised when a write would change the schema of a table that enforces its schema."""
 
@@ -39,6 +43,20 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
 
+    def folder(self, purpose: str) -> str:
+        """A path under the database's own location."""
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri.rstrip('/')}/{purpose}"
+
+    def create_streamed(self, table: str, schema: str) -> None:
+        """Register an empty table for a stream to append to, unless it exists."""
+        if self.exists(table):
+            if self.spark.catalog.getTable(self.full_name(table)).description != STREAMED:
+                raise ValueError(f"{table} is not written by a stream")
+            return
+        fields = self.spark.createDataFrame([], schema).schema
+        path = self.folder(f"{table}-{uuid.uuid4().hex}")
+        self.spark.catalog.createTable(self.full_name(table), path=path, source="parquet", schema=fields, description=STREAMED)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.table(self.full_name(table))
 
@@ -52,6 +70,7 @@ class TableStore:
         if not self.exists(table):
             return self.replace(df, table)
         self._check_schema(df, table)
+        self._check_not_streamed(table)
         df.write.insertInto(self.full_name(table))
         return self.read(table)
 
@@ -60,7 +79,9 @@ class TableStore:
         name, exists = self.full_name(table), self.exists(table)
         if exists and self.spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table: replacing it would delete its files")
-        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table}-{uuid.uuid4().hex}"
+        if exists:
+            self._check_not_streamed(table)
+        folder = self.folder(f"{table}-{uuid.uuid4().hex}")
         df.write.parquet(folder)
         if exists and _shape(self.read(table).schema) == _shape(df.schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
@@ -82,6 +103,10 @@ class TableStore:
         self.overwrite(frozen, table)
         return True
 
+    def _check_not_streamed(self, table: str) -> None:
+        if self.spark.catalog.getTable(self.full_name(table)).description == STREAMED:
+            raise ValueError(f"{table} is written by a stream")
+
     def _check_schema(self, df: DataFrame, table: str) -> None:
         if self.exists(table) and _shape(self.read(table).schema) != _shape(df.schema):
             raise SchemaMismatch(

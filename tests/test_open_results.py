@@ -99,14 +99,14 @@ def test_marker_table_is_the_newest_mappable_rows(spark, root):
 
 
 def test_streaming_report_equals_batch_report(spark, root, tmp_path):
-    stream = streaming.stream_congestion_report_job(spark, root, base=str(tmp_path / "s"))
+    stream = streaming.stream_congestion_report_job(spark, root)
     batch = gold.congestion_report_job(spark, root)
     cols = batch.columns
     assert rows_match(normalized([r.asDict() for r in stream.collect()], cols), normalized([r.asDict() for r in batch.collect()], cols))
 
 
 def test_streaming_hourly_counts_match_the_report_of_timely_readings(spark, root, tmp_path):
-    hourly = streaming.stream_region_hourly_counts_job(spark, root, base=str(tmp_path / "h"))
+    hourly = streaming.stream_region_hourly_counts_job(spark, root)
     src = Inputs(spark, root)
     newest = src.sensor_readings.agg({"ingest_timestamp": "max"}).first()[0]
     timely = streaming.counted_readings(src.sensor_readings)
@@ -124,7 +124,7 @@ def test_streaming_hourly_counts_match_the_report_of_timely_readings(spark, root
 
 
 def test_stream_parse_equals_batch_parse(spark, root, tmp_path):
-    stream = streaming.stream_parse_weather_job(spark, root, base=str(tmp_path / "w"))
+    stream = streaming.stream_parse_weather_job(spark, root)
     expected = duckdb_rows(root, reference_sql()["parse_weather"])
     cols = list(expected.columns)
     records = expected.astype(object).where(expected.notna(), None).to_dict("records")

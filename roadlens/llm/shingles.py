@@ -52,10 +52,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = IS_SPACE
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (A-Z in lower case) and the number of words before each row's end."""
+def _word_sums(data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum of each word's bytes times rising powers of ``BASE``, and where the words start and end."""
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
     edge[1:-1] = is_space[data[:-1]]
@@ -69,7 +67,35 @@ def word_hashes(
     ends = np.flatnonzero(inside & follows) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_HASH[LOWER[data]] * powers(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts]), np.searchsorted(starts, offsets)
+    return (sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data))[starts], starts, ends
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (A-Z in lower case) and the number of words before each row's end.
+
+    A single text longer than ``CHUNK_BYTES`` is read in slices; a word that a slice edge cuts is
+    carried on into the next slice.
+    """
+    if len(offsets) != 2 or len(data) <= CHUNK_BYTES:
+        sums, starts, _ = _word_sums(data, offsets, is_space)
+        return mix(sums), np.searchsorted(starts, offsets)
+    found, carried, length = [], np.empty(0, np.uint64), 0
+    for at in range(0, len(data), CHUNK_BYTES):
+        part = data[at : at + CHUNK_BYTES]
+        sums, starts, ends = _word_sums(part, np.array([0, len(part)]), is_space)
+        goes_on = len(carried) and len(starts) and starts[0] == 0
+        if goes_on:
+            sums[:1] = carried + sums[:1] * U64(pow(BASE, length, 2**64))
+        elif len(carried):
+            found.append(mix(carried))
+        carried = sums[len(sums) - 1 :] if len(ends) and ends[-1] == len(part) else sums[:0]
+        if len(carried):
+            length = int(ends[-1] - starts[-1]) + (length if goes_on and len(sums) == 1 else 0)
+        found.append(mix(sums[: len(sums) - len(carried)]))
+    hashes = np.concatenate([*found, mix(carried)])
+    return hashes, np.array([0, len(hashes)])
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

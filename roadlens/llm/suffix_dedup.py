@@ -3,9 +3,10 @@
 Every string of ``passage`` bytes is compared with every other one in three steps:
 
 1. *Regions.* The gram with the least hash inside a passage is its anchor. Neighbouring passages
-   with the same anchor form a region, so a text is a short list of regions. A region that occurs
-   twice is repeated as a whole, and equal passages always share their anchor's hash.
-2. *Suffix arrays.* Different regions with equal anchors may still share passages. One copy of
+   with the same anchor hash form a region, so a text is a short list of regions. A region that
+   occurs twice is repeated as a whole, and equal passages always share their anchor's hash.
+2. *Suffix arrays.* Different regions with equal anchors may still share passages, and so may a
+   periodic region with itself, in which the anchor comes again and again. One copy of
    each goes to a shard with all others of its anchor, where a suffix array is refined by prefix
    doubling (Larsson and Sadakane) and common prefixes are found along the text (Kasai). An anchor
    with very many different regions, such as a common footer, is spread over several shards. Their
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlens.llm.shingles import BASE, BASE_INVERSE, BYTE_HASH, U64, chunks, mix, powers
+from roadlens.llm.shingles import BASE, BASE_INVERSE, BYTE_HASH, CHUNK_BYTES, U64, chunks, mix, powers
 from roadlens.operators.materialize import materialize
 
 SHARD_BYTES = 1_000_000
@@ -46,16 +47,15 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def regions(
-    data: np.ndarray, offsets: np.ndarray, passage: int, gram: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, anchor hash, region hash, first start, last start) of all regions of a chunk.
+def regions(data: np.ndarray, offsets: np.ndarray, passage: int, gram: int) -> tuple[np.ndarray, ...]:
+    """(row, anchor hash, region hash, first start, last start, is periodic) of all regions of a chunk.
 
     Starts are relative to the row. Of equal hashes the leftmost gram is the anchor, so the choice
     depends on the passage alone.
     """
     if len(data) < passage:
-        return (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 2)
+        none, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
+        return none, hashes, hashes, none, none, np.empty(0, bool)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_HASH[data] * powers(BASE, len(data)), out=sums[1:])
     back = powers(BASE_INVERSE, len(data) + 1)
@@ -66,25 +66,40 @@ def regions(
     starts = np.flatnonzero(np.arange(len(anchor)) + passage <= offsets[rows + 1])
     if not len(starts):
         return regions(data[:0], offsets, passage, gram)
-    change = (np.diff(anchor[starts]) != 0) | (np.diff(rows[starts]) != 0)
+    change = (np.diff(grams[anchor[starts]]) != 0) | (np.diff(rows[starts]) != 0)
     first = np.concatenate([[0], np.flatnonzero(change) + 1])
     low, high = starts[first], starts[np.append(first[1:], len(starts)) - 1]
     row, end = rows[low], high + passage
     whole = mix((sums[end] - sums[low]) * back[low] + mix((end - low).astype(np.uint64), 4), 3)
-    return row, grams[anchor[low]], whole, low - offsets[row], high - offsets[row]
+    return row, grams[anchor[low]], whole, low - offsets[row], high - offsets[row], anchor[low] != anchor[high]
+
+
+def slices(data: np.ndarray, offsets: np.ndarray, passage: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A chunk as it is, or the overlapping slices of a single long text, each with its start.
+
+    Every passage lies whole in the one slice in which it starts.
+    """
+    if len(offsets) != 2 or len(data) <= CHUNK_BYTES:
+        yield 0, data, offsets
+        return
+    for at in range(0, len(data) - passage + 1, CHUNK_BYTES):
+        part = data[at : at + CHUNK_BYTES + passage - 1]
+        yield at, part, np.array([0, len(part)])
 
 
 def _regions(batches: Iterator[pa.RecordBatch], passage: int, gram: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in chunks(batch.column("text")):
-            row, anchor, whole, low, high = regions(data, offsets, passage, gram)
+        parts = ((first, *part) for first, *chunk in chunks(batch.column("text")) for part in slices(*chunk, passage))
+        for first, start, data, offsets in parts:
+            row, anchor, whole, low, high, periodic = regions(data, offsets, passage, gram)
             yield pa.record_batch(
                 {
                     "id": batch.column("id").take(pa.array(row + first)),
                     "anchor": pa.array(anchor.view(np.int64)),
                     "region": pa.array(whole.view(np.int64)),
-                    "low": pa.array(low),
-                    "high": pa.array(high),
+                    "low": pa.array(low + start),
+                    "high": pa.array(high + start),
+                    "periodic": pa.array(periodic),
                 }
             )
 
@@ -268,18 +283,18 @@ def remove_repeated_passages(
     ``key`` must be a unique integer. Columns named like the new ones are replaced.
     """
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    schema = "id long, anchor long, region long, low long, high long"
+    schema = "id long, anchor long, region long, low long, high long, periodic boolean"
     found = materialize(rows.mapInArrow(partial(_regions, passage=passage, gram=passage // 5), schema))
     distinct = found.groupBy("anchor", "region").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "low", "high")).alias("at")
+        F.count("*").alias("copies"), F.min(F.struct("id", "low", "high")).alias("at"), F.max("periodic").alias("periodic")
     )
     distinct = materialize(distinct)
     length = F.col("high") - F.col("low") + passage
     variants = distinct.groupBy("anchor").agg(
-        F.count("*").alias("count"), F.sum(F.col("at.high") - F.col("at.low") + passage).alias("bytes")
+        F.count("*").alias("count"), F.sum(F.col("at.high") - F.col("at.low") + passage).alias("bytes"), F.max("periodic").alias("periodic")
     )
     parts = F.ceil(F.col("bytes") * PARTS_PER_SHARD / SHARD_BYTES).alias("parts")
-    contested = distinct.join(variants.filter("count > 1").select("anchor", parts), "anchor")
+    contested = distinct.join(variants.filter("count > 1 OR periodic").select("anchor", parts), "anchor")
     contested = materialize(contested.select("anchor", "region", "parts", "at.*"))
     size = contested.agg(F.count("*"), F.sum(length), F.sum(F.when(F.col("parts") > 1, length))).first()
     small = size[0] < BROADCAST_SPANS

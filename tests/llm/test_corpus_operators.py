@@ -23,6 +23,7 @@ from roadlens.llm import (
     topk,
     toxicity,
 )
+from roadlens.llm import shingles as shingles_module
 from roadlens.llm.queries import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shard string"
@@ -383,3 +384,30 @@ def test_pipeline_keeps_columns_that_share_names_with_its_own(spark):
         assert found.columns == df.columns
         found = {tuple(r[5:]) for r in found.collect()}
         assert len(found) == left and found <= {r[5:] for r in rows}
+
+
+def test_long_texts_are_read_in_slices(monkeypatch):
+    rng = random.Random(11)
+    long = ["".join(rng.choices("abAB  \n", k=5000)), "x" * 3000 + " y " + "z" * 700, " " * 900, "ab " * 900 + "end"]
+    whole = [shingles_module.word_hashes(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0] for t in long]
+    monkeypatch.setattr(shingles_module, "CHUNK_BYTES", 64)
+    for text, hashes in zip(long, whole):
+        sliced, bounds = shingles_module.word_hashes(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        assert (sliced == hashes).all() and bounds.tolist() == [0, len(hashes)]
+
+
+def test_long_and_periodic_texts_give_few_regions(spark):
+    size = 2_500_000
+    rng = random.Random(12)
+    varied = "".join(rng.choices("abcdefgh ", k=size))
+    data = np.frombuffer(b"q" * 100_000, np.uint8)
+    assert len(suffix_dedup.regions(data, np.array([0, len(data)]), 400, 80)[0]) == 1
+    passage = "".join(rng.choices("abcdefgh ", k=500))
+    # The passage lies across the edge of a slice.
+    edge = shingles_module.CHUNK_BYTES - 250
+    rows = [(0, varied[:edge] + passage + varied[edge:]), (1, "q" * size), (2, f"start.{passage}.end"), (3, "ab" * 150 + "c")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    found = {r.id: r for r in suffix_dedup.remove_repeated_passages(df, "id", "text", 400, as_text=True).collect()}
+    assert (found[0].n_removed, found[0].n_spans, found[0].kept) == (500, 1, varied)
+    assert (found[1].n_removed, found[1].n_spans) == (size, 1)
+    assert (found[2].kept, found[3].n_removed) == ("start..end", 0)

@@ -36,6 +36,8 @@ SHARD_BYTES = 1_000_000
 PARTS_PER_SHARD = 4
 BROADCAST_SPANS = 1_000_000
 POSITION = U64(0xFFFFFFFF)
+#: Steps of eight bytes in which all common prefixes are compared at once.
+COMPARED_TOGETHER = 64
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -155,7 +157,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, enough: int) -> np.ndar
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     shared, active = np.zeros(len(heads), np.int64), np.arange(len(heads))
     here, there = places[heads], before[places[heads]]
-    while len(active):
+    for _ in range(COMPARED_TOGETHER):
         a, b = here[active] + shared[active], there[active] + shared[active]
         inside = np.maximum(a, b) < len(text)
         active, a, b = active[inside], a[inside], b[inside]
@@ -163,6 +165,12 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, enough: int) -> np.ndar
         same = np.where(differ.any(axis=1), differ.argmax(axis=1), 8)
         shared[active] += same
         active = active[(same == 8) & (shared[active] < enough + run[active])]
+    for head in active:
+        # A long common prefix, as in periodic text, is compared in one go.
+        a, b = here[head] + shared[head], there[head] + shared[head]
+        size = min(enough + run[head] - shared[head], len(text) - max(a, b))
+        differ = text[a : a + size] != text[b : b + size]
+        shared[head] += differ.argmax() if differ.any() else size
     along = np.repeat(shared, run) - (np.arange(len(places)) - np.repeat(heads, run))
     prefixes = np.zeros(len(text), np.int64)
     prefixes[places] = np.maximum(along, 0)

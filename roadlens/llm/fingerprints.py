@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.neighbours import with_next_lower
-
 LINE_LANES = 8
 PACKED = 32  # longs that hold two counting lanes each
 LOW_HALF = 0xFFFFFFFF
@@ -104,50 +102,35 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), cosine)))
 
 
-def fingerprint_with_edits(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprint each text, an edited copy of it, and how alike these and the next text are.
+def compare_versions(df: DataFrame, key: str, text: str, version: str, keep: list[str]) -> DataFrame:
+    """Fingerprint two versions of each text, and tell how alike these and the next text are.
 
-    The edited copy replaces the last third of the code points by the beginning of the next text in
-    falling ``key`` order (after the last row, the first). The result has one row per row of
-    ``df``: ``key``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. NULL text counts as empty; two empty texts are alike (1.0).
-    ``key`` must be a unique integer.
+    ``df`` is laid out by ``with_next_lower``, which says what the next row of a ``key`` is; its
+    columns ``text`` and ``version`` hold the two versions. The result has one row per ``key`` with
+    the columns ``keep``, ``fingerprint``, ``version_fingerprint``, ``near_version`` and
+    ``near_next``. NULL text counts as empty; two empty texts are alike (1.0).
     """
-    rows = df.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    down = Window.partitionBy("_bucket").orderBy("_ghost", F.col("_key").desc())
-    placed = with_next_lower(rows, "_key").withColumn("_n", F.char_length("_text").cast("long"))
-    third = F.floor(F.col("_n") / 3).cast("int")
-    following = F.coalesce(F.lead("_text").over(down), F.lit(""))
-    both = placed.withColumn("_next", following).select(
-        "_bucket", "_ghost", "_key", "_n", "_text",
-        F.concat(
-            F.substring("_text", F.lit(1), F.col("_n").cast("int") - third), F.substring("_next", F.lit(1), third)
-        ).alias("_edited"),
-    )
+    place = ["_bucket", "_ghost", key]
     versions = F.array(
-        F.struct(F.lit(0).alias("kind"), F.col("_text").alias("body")),
-        F.struct(F.lit(1).alias("kind"), F.col("_edited").alias("body")),
+        F.struct(F.lit(0).alias("kind"), F.col(text).alias("body")),
+        F.struct(F.lit(1).alias("kind"), F.col(version).alias("body")),
     )
-    each = both.select("_bucket", "_ghost", "_key", "_n", F.explode(versions).alias("_v")).select(
-        "_bucket", "_ghost", "_key", "_n", F.col("_v.kind").alias("_kind"), F.col("_v.body").alias("_body"),
-        F.unhex(F.sha2(F.col("_v.body").cast("binary"), 256)).alias("_sha"),
+    each = df.select(*place, *keep, F.explode(versions).alias("_v")).select(
+        *place, *keep, F.col("_v.kind").alias("_kind"), F.col("_v.body").alias("_body")
     )
-    printed = fingerprint(each, "_body", ["_bucket", "_ghost", "_key", "_kind"], ["_n", "_sha"])
+    printed = fingerprint(each, "_body", [*place, "_kind"], keep)
     lanes = F.struct(as_text(F.col("lines"), F.col("counts")).alias("p"), centred(F.col("counts"), F.col("pairs")).alias("v"))
-    pairs = printed.select("_bucket", "_ghost", "_key", "_n", "_kind", "_sha", lanes.alias("_f"))
-    whole = pairs.groupBy("_bucket", "_ghost", "_key").agg(
-        F.first("_n").alias("n_chars"),
-        F.lower(F.hex(F.max(F.when(F.col("_kind") == 1, F.col("_sha"))))).alias("edited_sha256"),
+    whole = printed.select(*place, *keep, "_kind", lanes.alias("_f")).groupBy(*place, *keep).agg(
         F.max(F.when(F.col("_kind") == 0, F.col("_f"))).alias("_own"),
         F.max(F.when(F.col("_kind") == 1, F.col("_f"))).alias("_changed"),
     )
+    down = Window.partitionBy("_bucket").orderBy("_ghost", F.col(key).desc())
     compared = whole.withColumn("_following", F.lead("_own").over(down)).filter("NOT _ghost")
     return compared.select(
-        F.col("_key").alias(key),
-        "n_chars",
-        "edited_sha256",
+        key,
+        *keep,
         F.col("_own.p").alias("fingerprint"),
-        F.col("_changed.p").alias("edited_fingerprint"),
-        likeness(F.col("_own.v"), F.col("_changed.v")).alias("near_edited"),
+        F.col("_changed.p").alias("version_fingerprint"),
+        likeness(F.col("_own.v"), F.col("_changed.v")).alias("near_version"),
         likeness(F.col("_own.v"), F.col("_following.v")).alias("near_next"),
     )

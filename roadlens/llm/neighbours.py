@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.materialize import materialize
 
 ROWS_PER_BUCKET = 2000
@@ -37,11 +38,13 @@ def with_next_lower(df: DataFrame, key: str) -> DataFrame:
     parts = max(1, -(-rows // (ROWS_PER_BUCKET * len(bounds))))
     ranged = df.withColumn("_bucket", _bucket(F.col(key), bounds, parts))
     tops = materialize(ranged.groupBy("_bucket").agg(F.max(key).alias("_top")))
-    down = Window.orderBy(F.col("_bucket").desc())
-    lowest = tops.agg(F.min("_bucket")).first()[0]
-    above = tops.select("_top", F.coalesce(F.lag("_bucket").over(down), F.lit(lowest)).alias("_above"))
-    # One row per range of about two thousand rows.
-    marked = ranged.join(F.broadcast(above), F.col(key) == F.col("_top"), "left")
+    interval = F.floor(F.col("_bucket") / parts)
+    # One row per interval; each interval's highest range is followed by the lowest of the next one.
+    lowest = [r["low"] for r in tops.groupBy(interval.alias("i")).agg(F.min("_bucket").alias("low")).orderBy("i").collect()]
+    beyond = F.create_map(*[F.lit(b).cast("long") for low, above in zip(lowest, [*lowest[1:], lowest[0]]) for b in (low // parts, above)])
+    down = Window.partitionBy(interval).orderBy(F.col("_bucket").desc())
+    above = tops.select("_top", F.coalesce(F.lag("_bucket").over(down), beyond[interval]).alias("_above"))
+    marked = ranged.join(broadcast_if_small(above), F.col(key) == F.col("_top"), "left")
     copies = F.array(
         F.struct(F.col("_bucket").alias("b"), F.lit(False).alias("g")),
         F.struct(F.col("_above").alias("b"), F.lit(True).alias("g")),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, html_text, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity, whitening
+from roadlens.llm import html_text, language, licenses, mixing, ngram_join, packing, sharding, suffix_dedup, topk, toxicity, whitening
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -19,11 +19,6 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     return ngram_join.link_similar_texts(read(spark, root, "documents"), "doc_id", "text", words=4, percent=85)
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with their likeness."""
-    return fingerprints.fingerprint_with_edits(read(spark, root, "documents"))
-
-
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur twice."""
     docs = read(spark, root, "documents").select("doc_id", "text")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 8192
-QUERY_ROWS = 512
+# A block is moved and sliced once for so many queries, which take far longer than the slicing.
+QUERY_ROWS = 8192
 SLICES = 7
 
 

@@ -1,11 +1,11 @@
 """Corpus operators against brute force and exact round trips, on small made-up rows."""
 
-import hashlib
 import random
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -15,6 +15,7 @@ from roadlens.llm import (
     language,
     licenses,
     mixing,
+    neighbours,
     ngram_join,
     packing,
     samples,
@@ -182,21 +183,52 @@ def test_shards_are_even_and_few_rows_move(docs, spark):
     assert moved < 20000 * 0.3
 
 
-def test_fingerprints_of_edited_and_next_texts(docs, texts):
+def pair_signs(text: str) -> np.ndarray:
+    """For each bit, how many word pairs have it set in their hash less those that have not."""
+    signs = np.zeros(64)
+    for line in text.split("\n"):
+        words = [word.encode() for word in ["\n", *line.split(" "), "\n"]]
+        for a, b in zip(words, words[1:]):
+            pair = xxhash.xxh64_intdigest(b, xxhash.xxh64_intdigest(a, 42))
+            signs += [1 if pair >> bit & 1 else -1 for bit in range(64)]
+    return signs
+
+
+def cosine(a: np.ndarray, b: np.ndarray) -> float:
+    norms = np.sqrt((a @ a) * (b @ b))
+    return 1.0 if (a == b).all() else min(1.0, max(0.0, a @ b / norms)) if norms else 0.0
+
+
+@pytest.mark.parametrize(("shards", "slack"), [(1, 0.0), (7, 0.0), (24, 0.0), (7, 0.3)])
+def test_shards_match_walking_the_ring_row_by_row(docs, shards, slack):
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(sharding.RING_SLOTS)).alias("place")
+    hashed = docs.select("doc_id", place, F.xxhash64(F.lit(1), "doc_id").alias("order")).collect()
+    points = sharding.ring_points(shards, 100)
+    size = len(hashed)
+    room = [-(-size * (1 + slack) // shards) if slack else size // shards + (s < size % shards) for s in range(shards)]
+    expected = {}
+    for row in sorted(hashed, key=lambda r: (r.place, r.order)):
+        clockwise = [s for slot, s in points if slot >= row.place] + [s for _, s in points]
+        shard = next(s for s in clockwise if room[s] > 0)
+        room[shard] -= 1
+        expected[row.doc_id] = shard
+    assert {r.doc_id: r.shard for r in sharding.shard_rows(docs, "doc_id", shards, slack=slack).collect()} == expected
+
+
+def test_likeness_of_versions_and_next_texts_matches_counting_word_pairs(docs, texts, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_BUCKET", 5)
+    monkeypatch.setattr(neighbours, "QUANTILES", 4)
+    placed = neighbours.with_next_lower(docs, "doc_id").withColumn("version", F.concat("text", F.lit(" and more words")))
+    rows = {r.doc_id: r for r in fingerprints.compare_versions(placed, "doc_id", "text", "version", ["source"]).collect()}
+    assert {i: r.source for i, r in rows.items()} == {i: f"s{i % 3}" for i in texts}
     order = sorted(texts, reverse=True)
-    following = dict(zip(order, [*order[1:], order[0]]))
-    rows = {r.doc_id: r for r in fingerprints.fingerprint_with_edits(docs).collect()}
-    assert rows.keys() == texts.keys()
-    for i, row in rows.items():
-        text, third = texts[i] or "", len(texts[i] or "") // 3
-        edited = text[: len(text) - third] + (texts[following[i]] or "")[:third]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
-    prints = {}
-    for i, row in rows.items():
-        prints.setdefault(row.fingerprint, set()).add(texts[i] or "")
-    assert all(len(same) == 1 for same in prints.values())
-    assert len(prints) == len({t or "" for t in texts.values()})
+    signs = {i: pair_signs(t or "") for i, t in texts.items()}
+    for i, after in zip(order, [*order[1:], order[0]]):
+        version = pair_signs("" if texts[i] is None else f"{texts[i]} and more words")
+        assert rows[i].near_version == pytest.approx(cosine(signs[i], version))
+        assert rows[i].near_next == pytest.approx(cosine(signs[i], signs[after]))
+    prints = {(texts[i] or "", r.fingerprint) for i, r in rows.items()}
+    assert len(prints) == len({t for t, _ in prints}) == len({f for _, f in prints})
 
 
 def test_fingerprints_add_up(spark):
@@ -234,6 +266,33 @@ def test_mix_meets_its_weights_and_passes_shortages_to_siblings(spark):
     assert mixed.groupBy("doc_id", "epoch").count().filter("count > 1").count() == 0
 
 
+def pour(tree: dict, path: tuple, budget: float, weights: dict) -> dict:
+    """Leaf budgets by giving out what is left, again and again, among the children with room."""
+    children = sorted({leaf[: len(path) + 1] for leaf in tree if leaf[: len(path)] == path})
+    if children == [path] or not children:
+        return {path: budget}
+    room = {c: sum(size for leaf, size in tree.items() if leaf[: len(c)] == c) for c in children}
+    given, left = dict.fromkeys(children, 0.0), budget
+    while left > 1e-9 and any(room[c] - given[c] > 1e-9 for c in children):
+        open_children = [c for c in children if room[c] - given[c] > 1e-9]
+        total, share = sum(weights[c[-1]] for c in open_children), left
+        for child in open_children:
+            more = min(share * weights[child[-1]] / total, room[child] - given[child])
+            given[child] += more
+            left -= more
+    return {leaf: b for child in children for leaf, b in pour(tree, child, given[child], weights).items()}
+
+
+@pytest.mark.parametrize("budget", [0.3, 0.9, 1.7])
+def test_budgets_match_pouring_them_down_the_tree(spark, budget):
+    sizes = {("a", "x"): 900, ("a", "y"): 50, ("b", "x"): 30, ("b", "y"): 20, ("c", "z"): 400}
+    weights = {"a": 1.0, "b": 3.0, "c": 2.0, "x": 1.0, "y": 2.0, "z": 1.0}
+    leaves = spark.createDataFrame([(*leaf, size) for leaf, size in sizes.items()], "top string, low string, tokens long")
+    shared = mixing.share_budget(leaves, ["top", "low"], {"top": weights, "low": weights}, budget * 1400, 1.0, 2)
+    expected = pour({leaf: 2 * size for leaf, size in sizes.items()}, (), budget * 1400, weights)
+    assert {(r.top, r.low): r.allotted for r in shared.collect()} == pytest.approx(expected)
+
+
 def test_licence_notices_are_found_where_they_stand(spark):
     notice = licenses.NOTICES["GPL-3.0"]
     texts = [f"Some words. {notice} More words.", notice.replace("licensed", "published").upper(), "licensed under nothing", None, ""]
@@ -339,7 +398,7 @@ def test_empty_tables_give_empty_results(empty):
         suffix_dedup.remove_repeated_passages(empty, "doc_id", "text"),
         packing.pack_documents(empty, "doc_id", "text", word_tokenizer(), end_id=2),
         sharding.shard_rows(empty, "doc_id", 3),
-        fingerprints.fingerprint_with_edits(empty),
+        fingerprints.compare_versions(neighbours.with_next_lower(empty, "doc_id"), "doc_id", "text", "lang", []),
         mixing.mix_sources(empty, "doc_id", {"lang": F.col("lang")}, mixing.word_count(F.col("text")), 1.0),
         licenses.scan_licenses(empty, "doc_id", "text"),
         empty.select(toxicity.toxicity_score(F.col("text"), toxicity.fit(empty, empty.withColumn("toxic", F.lit(1)), "doc_id", "text", "toxic"))),

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from roadlens.config import FINLAND_BOX, BoundingBox
 from roadlens.functions import payloads
-from roadlens.functions.geo import in_box, planar_distance
+from roadlens.functions.geo import in_box
 from roadlens.functions.times import hour_floor, parse_instant, seconds_between, utc_date
 from roadlens.operators.dimensions import station_candidates
+from roadlens.operators.extent import greatest_distance
 from roadlens.operators.joins import broadcast_if_small
+from roadlens.operators.materialize import materialize
 from roadlens.operators.parse import parse_weather, station_features
 from roadlens.operators.traffic import is_selected, is_speed, is_volume
 from roadlens.operators.weather import USABLE_VALUES, time_literal
@@ -431,28 +433,18 @@ def rejected_stations(fetches: DataFrame, box: BoundingBox = FINLAND_BOX) -> Dat
 def station_coordinate_changes(positions: DataFrame) -> DataFrame:
     """Stations reported at two or more distinct positions across fetches.
 
-    ``max_shift`` is the largest planar distance between any two positions of a station; the
-    distances are computed among the distinct positions of one station only, which number at
-    most one per fetch and in practice a handful.
+    ``max_shift`` is the largest planar distance between any two positions of a station.
     """
-    per_station = positions.groupBy("station_id").agg(
+    moved = materialize(positions.select("station_id", "latitude", "longitude", "ingest_timestamp").distinct())
+    per_station = moved.groupBy("station_id").agg(
         F.count_distinct(F.struct("latitude", "longitude")).alias("positions"),
         F.countDistinct("ingest_timestamp").alias("fetches"),
         F.min("ingest_timestamp").alias("first_seen"),
         F.max("ingest_timestamp").alias("last_seen"),
-        F.collect_set(F.struct("latitude", "longitude")).alias("_pts"),
     ).filter(F.col("positions") >= 2)
-    pairs = F.transform(
-        F.col("_pts"),
-        lambda p: F.array_max(
-            F.transform(
-                F.col("_pts"),
-                lambda q: planar_distance(p["latitude"], p["longitude"], q["latitude"], q["longitude"]),
-            )
-        ),
-    )
-    return per_station.select(
-        "station_id", "positions", "fetches", F.array_max(pairs).alias("max_shift"), "first_seen", "last_seen"
+    shifts = greatest_distance(moved, "station_id", "latitude", "longitude")
+    return per_station.join(shifts, "station_id").select(
+        "station_id", "positions", "fetches", F.col("distance").alias("max_shift"), "first_seen", "last_seen"
     )
 
 

@@ -92,3 +92,17 @@ def test_broadcast_only_below_both_limits(spark):
     too_wide = broadcast_if_small(small, max_bytes=10)
     for df in (too_many, too_wide):
         assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_long_values_count_with_their_true_length(spark):
+    from roadlens.operators.joins import broadcast_if_small, measured_size
+
+    schema = "k bigint, v string, `a.b` array<string>, s struct<x: bigint, y: binary>, m map<string, int>"
+    rows = [(1, "a" * 1000, ["b" * 500, "c", None], (1, b"d" * 300), {"e" * 50: 1, "f": 2}), (2, None, None, None, None), (3, "", [], (None, None), {})]
+    df = spark.createDataFrame(rows, schema)
+    # Short strings count 20 bytes, binaries 100.
+    fixed = 8 + 20 + 20 + 8 + 100 + 24
+    assert measured_size(df) == (3, 3 * fixed + 980 + 2 * 20 + 480 + 200 + 24 + 30)
+    assert measured_size(df.select("k"), known_rows=7) == (7, 56)
+    long = broadcast_if_small(df.select("k", "v"), max_bytes=1000)
+    assert "broadcast" not in long._jdf.queryExecution().logical().toString().lower()

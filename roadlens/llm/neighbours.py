@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.materialize import materialize
 
-ROWS_PER_BUCKET = 2000
+ROWS_PER_BUCKET = 500
 QUANTILES = 128
+# Ranges grow with the table once there are a million, so that their list stays small.
+MOST_PARTS = 8192
 
 
 def _bucket(key: Column, bounds: list[int], parts: int) -> Column:
@@ -35,7 +37,7 @@ def with_next_lower(df: DataFrame, key: str) -> DataFrame:
         return df.select("*", F.lit(0).cast("long").alias("_bucket"), F.lit(False).alias("_ghost"))
     share = [i / QUANTILES for i in range(QUANTILES + 1)]
     bounds = sorted(set(df.select(F.percentile_approx(key, share, F.lit(10000))).first()[0]))
-    parts = max(1, -(-rows // (ROWS_PER_BUCKET * len(bounds))))
+    parts = min(MOST_PARTS, max(1, -(-rows // (ROWS_PER_BUCKET * len(bounds)))))
     ranged = df.withColumn("_bucket", _bucket(F.col(key), bounds, parts))
     tops = materialize(ranged.groupBy("_bucket").agg(F.max(key).alias("_top")))
     interval = F.floor(F.col("_bucket") / parts)

@@ -14,7 +14,9 @@ Every string of ``passage`` bytes is compared with every other one in three step
    task holds a whole anchor and the work grows with the text, not with its square.
 3. *Removal.* Repeated passages go back to the texts that hold them and their bytes are cut out.
 
-Only short hashes are shuffled for text that does not repeat, and copies of a region count once.
+Apart from short hashes, whole texts are shuffled once, by their key: looking up contested regions
+and cutting the texts are parts of one plan, in which Spark uses the same exchange again. Copies of
+a region count once.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SHARD_BYTES = 1_000_000
 #: An anchor's regions stay together up to a quarter of a shard.
 PARTS_PER_SHARD = 4
 BROADCAST_SPANS = 1_000_000
+#: Stands for a NULL key, so that its row takes part in joins.
+NO_KEY = -(2**63)
 POSITION = U64(0xFFFFFFFF)
 #: Steps of eight bytes in which all common prefixes are compared at once.
 COMPARED_TOGETHER = 64
@@ -264,19 +268,20 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]], passage: int) -> tuple[
     return b"".join([*parts, text[at:]]), removed, runs
 
 
-def _cut(batches: Iterator[pa.RecordBatch], text: str, passage: int, as_text: bool) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], passage: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, cuts = batch.column(text).cast(pa.binary()).to_pylist(), []
-        for body, spans in zip(texts, batch.column("_spans").to_pylist()):
+        texts, cuts = batch.column("text").cast(pa.binary()).to_pylist(), []
+        for body, spans in zip(texts, batch.column("spans").to_pylist()):
             cuts.append(cut_spans(body or b"", [(s["from"], s["to"]) for s in spans or ()], passage))
         kept = [left.decode("utf-8", "ignore") if as_text else left for left, _, _ in cuts]
-        new = {
-            "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
-            "n_removed": pa.array([removed for _, removed, _ in cuts], pa.int64()),
-            "n_spans": pa.array([runs for _, _, runs in cuts], pa.int64()),
-        }
-        rest = batch.drop_columns([text, "_spans"])
-        yield pa.RecordBatch.from_arrays([*rest.columns, *new.values()], names=[*rest.schema.names, *new])
+        yield pa.record_batch(
+            {
+                "rest": batch.column("rest"),
+                "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
+                "n_removed": pa.array([removed for _, removed, _ in cuts], pa.int64()),
+                "n_spans": pa.array([runs for _, _, runs in cuts], pa.int64()),
+            }
+        )
 
 
 def remove_repeated_passages(
@@ -288,9 +293,11 @@ def remove_repeated_passages(
     same or another text, is removed; ``n_spans`` counts the maximal removed runs. Texts are UTF-8
     bytes, NULL counts as empty, and no passage spans two texts. ``kept`` is binary, as a cut may
     fall inside a character; with ``as_text`` it is a string without such partial characters.
-    ``key`` must be a unique integer. Columns named like the new ones are replaced.
+    ``key`` must be a unique integer; one NULL is allowed. Columns named like the new ones are
+    replaced.
     """
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    row_id = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id")
+    rows = df.select(row_id, F.col(text).alias("text"))
     schema = "id long, anchor long, region long, low long, high long, periodic boolean"
     found = materialize(rows.mapInArrow(partial(_regions, passage=passage, gram=passage // 5), schema))
     distinct = found.groupBy("anchor", "region").agg(
@@ -312,7 +319,7 @@ def remove_repeated_passages(
 
     def bodies(of: DataFrame) -> DataFrame:
         body = F.substring(F.col("text").cast("binary"), F.col("low").cast("int") + 1, length.cast("int"))
-        joined = rows.join(F.broadcast(of) if small else of, "id")
+        joined = rows.join(of.hint("broadcast" if small else "shuffle_hash"), "id")
         return joined.select("shard", "anchor", "region", body.alias("body"))
 
     if size[2] and shards > 1:
@@ -341,11 +348,12 @@ def remove_repeated_passages(
     spans = found.join(copied.unionByName(repeats), ["anchor", "region"]).select(
         "id", F.struct((F.col("low") + F.col("from")).alias("from"), (F.col("low") + F.col("to")).alias("to")).alias("span")
     )
-    spans = materialize(spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list("span").alias("_spans")))
-    total = spans.agg(F.sum(F.size("_spans") + 1)).first()[0] or 0
-    spans = F.broadcast(spans) if total < BROADCAST_SPANS else spans.hint("shuffle_hash")
-    rest = df.drop("kept", "n_removed", "n_spans")
-    joined = rest.join(spans, F.col(key) == F.col("_id"), "left").drop("_id")
-    new = StructType().add("kept", "string" if as_text else "binary").add("n_removed", "long").add("n_spans", "long")
-    schema = StructType([f for f in rest.schema.fields if f.name != text] + new.fields)
-    return joined.mapInArrow(partial(_cut, text=text, passage=passage, as_text=as_text), schema)
+    spans = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
+    others = [c for c in df.columns if c not in (text, "kept", "n_removed", "n_spans")]
+    rest = df.select(row_id, F.struct(*[F.col(f"`{c}`") for c in others]).alias("rest"))
+    # The other columns travel with the spans, so that the exchange of the texts is the same as above.
+    joined = rows.join(rest.join(spans, "id", "left").hint("shuffle_hash"), "id").select("rest", "text", "spans")
+    schema = StructType().add("rest", rest.schema["rest"].dataType).add("kept", "string" if as_text else "binary")
+    schema = schema.add("n_removed", "long").add("n_spans", "long")
+    cut = joined.mapInArrow(partial(_cut, passage=passage, as_text=as_text), schema)
+    return cut.select(*[F.col(f"rest.`{c}`") for c in others], "kept", "n_removed", "n_spans")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roadlens.llm import mixing, ngram_join, packing, suffix_dedup, toxicity
 from roadlens.llm.queries import is_held_out, length_domain, read, word_tokenizer
@@ -27,14 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``row``, a unique number, ``text`` and all other columns as ``rest``, stored to fix the numbers.
+    """``row``, a unique number, ``text`` and all other columns as ``rest``.
 
-    Ids of documents may clash or be NULL, so they cannot tell rows apart; packed away, the other
-    columns cannot clash with those that an operator adds.
+    Packed away, the other columns cannot clash with those that an operator adds. Unique integer
+    ids serve as the numbers. Where ids clash, are NULL or no integers, they cannot tell rows apart;
+    new numbers are then stored with the documents, since they must not change between two reads.
     """
+    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        unclear = docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL")
+        if unclear.isEmpty():
+            return docs.select(F.col("doc_id").cast("long").alias("row"), "text", rest)
     stored = f"{scratch_folder(spark, 'numbered-rows')}/rows"
-    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    docs.select(F.monotonically_increasing_id().alias("row"), "text", rest.alias("rest")).write.parquet(stored)
+    docs.select(F.monotonically_increasing_id().alias("row"), "text", rest).write.parquet(stored)
     return spark.read.parquet(stored)
 
 
@@ -44,7 +50,7 @@ def unpack(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the first as stored, of every group linked by similar texts."""
+    """One document, that of the least number, of every group linked by similar texts."""
     rows = number_rows(spark, docs)
     linked = ngram_join.link_similar_texts(rows, "row", "text")
     copies = materialize(linked.filter("component_id <> row").select("row"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadlens.operators.materialize import materialize
+from roadlens.session import scratch_folder
 
 SCHEMA = (
     "id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, open boolean"
@@ -191,9 +192,13 @@ def pack_documents(df: DataFrame, key: str, text: str, tokenizer: str, end_id: i
     tokenizer that drops white space, readable on every executor.
     """
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    packed = materialize(rows.mapInArrow(partial(_pack, path=tokenizer, end_id=end_id, size=size), SCHEMA))
+    # A compressed table takes far less room than a checkpoint: most bytes of small ids are alike.
+    stored = f"{scratch_folder(df.sparkSession, 'packed-pieces')}/pieces"
+    pieces = rows.mapInArrow(partial(_pack, path=tokenizer, end_id=end_id, size=size), SCHEMA)
+    pieces.write.option("compression", "zstd").parquet(stored)
+    packed = df.sparkSession.read.schema(SCHEMA).parquet(stored)
     done, left, level = packed.filter("NOT open"), packed.filter("open"), 1
-    groups = packed.rdd.getNumPartitions()
+    groups = ((packed.agg(F.max("sequence_id")).first()[0] or 0) >> 32) + 1
     while groups:
         groups = 0 if groups <= MERGED_PARTITIONS else -(-groups // MERGED_PARTITIONS)
         source = F.shiftright(F.col("sequence_id").bitwiseAND(F.lit((1 << 56) - 1)), 32)

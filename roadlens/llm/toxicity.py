@@ -30,6 +30,7 @@ CHAR_GRAMS = 12
 #: Bytes of a word whose 4-grams, with a mark at either end, are all read.
 PIECE = CHAR_GRAMS + 1
 CACHED_WORDS = 100_000
+LEARNED_WORDS = 4096
 SCORED_TEXTS = 128
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#%&$-_"
 
@@ -246,17 +247,18 @@ class Scorer:
         self.network = network
         self.forget()
 
-    def forget(self) -> None:
+    def forget(self, words: int = CACHED_WORDS) -> None:
+        """Start anew with room for ``words`` words; memory is only taken up as they come."""
         self.known: dict[str, int] = {}
         empty = self.network.inputs(np.zeros(1, np.int64), np.zeros((1, CHAR_GRAMS), np.int64))[0]
-        self.table = np.repeat(empty, 4096, axis=0)
+        self.table = np.empty((max(words, CACHED_WORDS) + 1, empty.shape[1]), empty.dtype)
+        self.table[0] = empty[0]
 
     def learn(self, words: list[str]) -> None:
-        start = len(self.known) + 1
-        self.known.update(zip(words, range(start, start + len(words))))
-        if start + len(words) > len(self.table):
-            self.table = np.resize(self.table, (2 * (start + len(words)), self.table.shape[1]))
-        self.table[start : start + len(words)], _ = self.network.inputs(*word_features(words))
+        for at in range(0, len(words), LEARNED_WORDS):
+            part, start = words[at : at + LEARNED_WORDS], len(self.known) + 1
+            self.known.update(zip(part, range(start, start + len(part))))
+            self.table[start : start + len(part)], _ = self.network.inputs(*word_features(part))
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The highest window score of each text."""
@@ -264,7 +266,7 @@ class Scorer:
         every = set().union(*split)
         fresh = [word for word in every if word not in self.known]
         if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.forget()
+            self.forget(len(every))
             fresh = list(every)
         if fresh:
             self.learn(fresh)

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.components import component_roots
 from roadlens.llm.shingles import U64, mix, shingle_sets
+from roadlens.operators.components import component_roots
 from roadlens.operators.joins import broadcast_if_small
 from roadlens.operators.materialize import materialize
 

@@ -2,49 +2,26 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.geo import planar_distance
-from roadlens.operators.clusters import connected_components
+from roadlens.operators.clusters import CELL, grid_cell, spot_links, with_component
 from roadlens.operators.materialize import materialize
 
 
 def jam_members(report: DataFrame, distance: float) -> DataFrame:
     """Congested stations per hour, each with the spot it belongs to.
 
-    A spot is a grid cell in one hour, known by ``spot``. Cells are so small that all members of one
-    are within ``distance`` of each other, so they are one jam without looking at pairs.
+    A spot is a grid cell through hours that follow each other, known by ``spot``. Cells are so small
+    that all members of one are within ``distance`` of each other, so they are one jam without looking
+    at pairs, for as long as the cell has members in every hour.
     """
-    side = distance / math.sqrt(2.0)
     congested = report.filter((F.col("traffic_status") == "CONGESTED") & F.col("match_hour").isNotNull())
-    members = congested.select(
-        "station_id", "match_hour", "region_name", "latitude", "longitude",
-        F.floor(F.unix_seconds("match_hour") / 3600).alias("hour"),
-        F.floor(F.col("latitude") / side).alias("row"),
-        F.floor(F.col("longitude") / side).alias("column"),
-    ).distinct()
-    return materialize(members.withColumn("spot", F.xxhash64("hour", "row", "column")))
-
-
-def spot_links(members: DataFrame, distance: float) -> DataFrame:
-    """Pairs of spots, in the same hour or the next, with members within ``distance`` of each other."""
-    steps = [(later, up, right) for later in (0, 1) for up in range(-2, 3) for right in range(-2, 3)]
-    # Of two spots in one hour, one looks at the other.
-    steps = [step for step in steps if step > (0, 0, 0)]
-    around = F.array(*[F.struct(*[F.lit(s).alias(n) for s, n in zip(step, ("later", "up", "right"))]) for step in steps])
-    probes = members.select("spot", "latitude", "longitude", "hour", "row", "column", F.explode(around).alias("to"))
-    probes = probes.select(
-        F.col("spot").alias("src"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-        (F.col("hour") + F.col("to.later")).alias("hour"),
-        (F.col("row") + F.col("to.up")).alias("row"),
-        (F.col("column") + F.col("to.right")).alias("column"),
-    )
-    near = planar_distance("lat", "lon", "latitude", "longitude") <= distance
-    links = probes.join(members, ["hour", "row", "column"]).filter(near).select("src", F.col("spot").alias("dst")).distinct()
-    return links.union(links.select("dst", "src"))
+    members = congested.select("station_id", "match_hour", "region_name", "latitude", "longitude").distinct()
+    members = materialize(members.withColumns(grid_cell(distance)))
+    nth_hour = F.row_number().over(Window.partitionBy("row", "column").orderBy("hour"))
+    cells = members.select(*CELL).distinct().withColumn("spot", F.xxhash64("row", "column", F.col("hour") - nth_hour))
+    return materialize(members.join(cells, CELL))
 
 
 def jam_histories(report: DataFrame, distance: float = 0.1) -> DataFrame:
@@ -54,8 +31,7 @@ def jam_histories(report: DataFrame, distance: float = 0.1) -> DataFrame:
     same hour or in two hours that follow each other, directly or through others.
     """
     members = jam_members(report, distance)
-    labels = connected_components(members, spot_links(members, distance), [], "spot")
-    jams = members.join(labels, "spot")
+    jams = with_component(members, spot_links(members, distance, hours_apart=(0, 1)))
     first_station = F.min(F.struct("station_id", "region_name")).alias("first")
     hours = jams.groupBy("label", "match_hour").agg(F.count(F.lit(1)).alias("members"), first_station)
     largest = F.max(F.struct("members", (-F.unix_seconds("match_hour")).alias("earliest")))

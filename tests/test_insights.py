@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.causes import ReportRules, rule_change_impact, time_lost_by_cause
 from roadlens.operators.forecast import next_hour_speed_forecast
-from roadlens.operators.jams import jam_histories
+from roadlens.operators.jams import jam_histories, jam_members
 from roadlens.operators.patterns import frozen_sensors, lasting_speed_changes
 from roadlens.operators.quality import traffic_parse_failures, traffic_payload_profile
 
@@ -39,6 +39,14 @@ def test_a_jam_is_followed_along_the_road_and_through_the_hours(spark):
     ]
 
 
+def test_a_place_congested_without_a_break_is_one_spot(spark):
+    rows = [(s, hour(h), "r", 61.0, 25.0, "CONGESTED") for s, h in [(1, 3), (2, 4), (1, 5), (2, 5), (1, 6), (1, 8), (2, 9)]]
+    schema = "station_id long, match_hour timestamp, region_name string, latitude double, longitude double, traffic_status string"
+    members = jam_members(spark.createDataFrame(rows, schema), 0.1)
+    spots = members.groupBy("spot").agg(F.min("match_hour"), F.max("match_hour"), F.count("*")).collect()
+    assert sorted(tuple(r)[1:] for r in spots) == [(hour(3), hour(6), 5), (hour(8), hour(9), 2)]
+
+
 ENRICHED = (
     "station_id long, measured_time timestamp, region_name string, avg_speed_kmh decimal(10,1), total_volume_cars long, "
     "temperature double, snowfall double, wind_speed double"

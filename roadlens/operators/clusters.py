@@ -57,92 +57,6 @@ def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(roots, "spot", "left").withColumn("label", F.coalesce("root", "spot")).drop("root")
 
 
-def proximity_links(members: DataFrame, key: list[str], node: str, distance: float) -> DataFrame:
-    """Links (both directions) that connect exactly the members lying within ``distance``.
-
-    Cells have side ``distance / sqrt(2)``, so all members of one cell are within ``distance`` of
-    each other: each is linked to its cell's smallest member instead of to every other one. Links
-    between cells come from probing the 24 cells around each member and keeping, per member and
-    probed cell, one partner within ``distance`` (the smallest id); the partial aggregation right
-    after the probe join means the shuffle carries at most 24 rows per member, not the pairs of a
-    crowded area. Whenever two cells hold a close pair, this keeps a link between them, so the
-    connected components equal those of the full proximity graph.
-    """
-    side = distance / math.sqrt(2.0)
-    own = members.select(
-        *key, node, "latitude", "longitude",
-        F.floor(F.col("latitude") / side).alias("ci"), F.floor(F.col("longitude") / side).alias("cj"),
-    )
-    heads = own.groupBy(*key, "ci", "cj").agg(F.min(node).alias("_head"))
-    in_cell = own.join(heads, [*key, "ci", "cj"]).filter(F.col(node) != F.col("_head"))
-    star = in_cell.select(*key, F.col(node).alias("src"), F.col("_head").alias("dst"))
-    offsets = [(di, dj) for di in range(-2, 3) for dj in range(-2, 3) if (di, dj) != (0, 0)]
-    probes = own.select(
-        *key,
-        F.col(node).alias("_a"),
-        F.col("latitude").alias("_alat"),
-        F.col("longitude").alias("_alon"),
-        F.explode(
-            F.array(*[F.struct((F.col("ci") + di).alias("ci"), (F.col("cj") + dj).alias("cj")) for di, dj in offsets])
-        ).alias("_c"),
-    ).select(*key, "_a", "_alat", "_alon", "_c.ci", "_c.cj")
-    close = planar_distance("_alat", "_alon", "latitude", "longitude") <= distance
-    partners = (
-        probes.join(own, [*key, "ci", "cj"])
-        .filter(close)
-        .groupBy(*key, "_a", "ci", "cj")
-        .agg(F.min(node).alias("_b"))
-    )
-    across = partners.select(*key, F.col("_a").alias("src"), F.col("_b").alias("dst"))
-    one_way = star.unionByName(across)
-    reverse = one_way.select(*key, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return one_way.unionByName(reverse)
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, key: list[str], node: str) -> DataFrame:
-    """Component label (smallest node id of the component) for every node, per ``key``.
-
-    Each round every node takes the smallest label among itself and its neighbours, then the
-    label of its label (pointer jumping), which shortens long chains quickly. Rounds repeat
-    until no label changes.
-    """
-    labels = materialize(nodes.select(*key, node, F.col(node).alias("label")).distinct())
-    edges = materialize(links.select(*key, "src", "dst"))
-    while True:
-        from_neighbours = (
-            edges.join(labels.withColumnRenamed(node, "dst").withColumnRenamed("label", "_nl"), [*key, "dst"])
-            .groupBy(*key, F.col("src").alias(node))
-            .agg(F.min("_nl").alias("_nl"))
-        )
-        step = labels.join(from_neighbours, [*key, node], "left").select(
-            *key, node, F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        parents = step.select(
-            *[F.col(k).alias(f"_pk{i}") for i, k in enumerate(key)],
-            F.col(node).alias("_p"),
-            F.col("label").alias("_pl"),
-        )
-        cond = [F.col(k) == F.col(f"_pk{i}") for i, k in enumerate(key)] + [F.col("label") == F.col("_p")]
-        jumped = step.join(parents, cond, "left")
-        new_labels = materialize(
-            jumped.select(
-                *key,
-                node,
-                F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
-            )
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), [*key, node])
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels
-
-
 def congestion_clusters(report: DataFrame, stations: DataFrame, distance: float = 0.1) -> DataFrame:
     """Per hour, clusters of congested stations lying within ``distance`` degrees of each other.
 
@@ -155,10 +69,10 @@ def congestion_clusters(report: DataFrame, stations: DataFrame, distance: float
         .distinct()
     )
     members = congested.join(stations.select("station_id", "latitude", "longitude"), "station_id")
+    members = members.withColumns(grid_cell(distance)).withColumn("spot", F.xxhash64(*CELL))
     members = materialize(members)
-    links = proximity_links(members, ["match_hour"], "station_id", distance)
-    labels = connected_components(members, links, ["match_hour"], "station_id")
-    sizes = labels.groupBy("match_hour", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, ["match_hour", "label"]).select(
-        "match_hour", "station_id", F.col("label").alias("cluster_id"), "cluster_size"
+    labelled = with_component(members, spot_links(members, distance)).select("match_hour", "station_id", "label")
+    clusters = labelled.groupBy("label").agg(
+        F.min("station_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
+    return labelled.join(clusters, "label").select("match_hour", "station_id", "cluster_id", "cluster_size")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
-from roadlens.operators.clusters import congestion_clusters
+from pyspark.sql import functions as F
+
+from roadlens.operators.clusters import CELL, congestion_clusters, grid_cell, spot_links
 
 
 def _union_find(points, distance):
@@ -53,3 +55,13 @@ def test_dense_area_and_several_hours(spark):
     want = {(h1, k): v for k, v in _union_find(dense + sparse, 0.1).items()}
     want.update({(h2, k): v for k, v in _union_find(sparse[:80], 0.1).items()})
     assert got == want
+
+
+def test_crowded_cells_are_linked_once(spark):
+    hour = datetime(2025, 11, 1, 8)
+    # Two crowds of 40 stations in cells side by side, made up for the test.
+    crowds = [(i, hour, 61.01, 25.0 + 0.06 * (i % 2) + i / 1e5) for i in range(80)]
+    members = spark.createDataFrame(crowds, "station_id bigint, match_hour timestamp, latitude double, longitude double")
+    members = members.withColumns(grid_cell(0.1)).withColumn("spot", F.xxhash64(*CELL))
+    assert members.select("spot").distinct().count() == 2
+    assert spot_links(members, 0.1).count() == 1

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from roadlens.operators.quality import duplicate_readings
+from roadlens.operators.quality import duplicate_readings, reading_quality_profile
 
 T = [datetime(2025, 11, 3, h) for h in range(4)]
 READINGS = (
@@ -33,3 +33,12 @@ def test_repeated_measurements_are_shuffled_once(spark):
     ]
     plan = plan_of(duplicate_readings(spark.createDataFrame(rows, READINGS)))
     assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_readings_are_grouped_after_the_shuffle(spark):
+    rows = [(T[1], 1, 1, "a", 5.0, "u", T[0])] * 3 + [(T[1], 1, 1, None, None, "u", None)] * 2
+    profile = reading_quality_profile(spark.createDataFrame(rows, READINGS))
+    assert [tuple(r) for r in profile.collect()] == [(1, 5, 2, 2, 2, 3, T[0], T[0])]
+    plan = plan_of(reading_quality_profile(spark.createDataFrame(rows, READINGS)))
+    below = plan[plan.rindex("Exchange"):]
+    assert "HashAggregate" not in below

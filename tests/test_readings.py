@@ -6,8 +6,10 @@ All rows are made up for the test.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from roadlens.operators.quality import duplicate_readings, reading_quality_profile
+from roadlens.operators.tiles import congestion_map_tiles
 
 T = [datetime(2025, 11, 3, h) for h in range(4)]
 READINGS = (
@@ -42,3 +44,22 @@ def test_readings_are_grouped_after_the_shuffle(spark):
     plan = plan_of(reading_quality_profile(spark.createDataFrame(rows, READINGS)))
     below = plan[plan.rindex("Exchange"):]
     assert "HashAggregate" not in below
+
+
+def test_each_zoom_is_summed_from_the_next(spark):
+    schema = (
+        "match_hour timestamp, station_id long, latitude double, longitude double, avg_speed_kmh decimal(10,1), "
+        "total_volume_cars long, traffic_status string, probable_cause string"
+    )
+    rows = [
+        (T[0], 1, 61.0, 25.0, Decimal("50.5"), 10, "CONGESTED", "HIGH_VOLUME"),
+        (T[0], 1, 61.0, 25.0, Decimal("70.0"), None, "SLOW", "NORMAL"),
+        (T[0], 2, 61.0, 25.3, Decimal("90.1"), 20, "FREE_FLOW", "NORMAL"),
+    ]
+    tiles = congestion_map_tiles(spark.createDataFrame(rows, schema), 5, 12)
+    found = {(r.zoom, r.tile_x): r for r in tiles.collect()}
+    assert len([1 for zoom, _ in found if zoom == 12]) == 2 and len([1 for zoom, _ in found if zoom == 5]) == 1
+    top = found[5, 18]
+    assert (top.rows, top.stations, top.congested, top.slow, top.free_flow, top.main_cause) == (3, 2, 1, 1, 1, "HIGH_VOLUME")
+    assert abs(top.mean_speed - 210.6 / 3) < 1e-9 and top.mean_volume == 15.0
+    assert "Generate" not in plan_of(tiles)

@@ -300,7 +300,8 @@ def toxicity_score(text: Column, network: Network) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(network)
         for texts in batches:
-            parts = [texts.slice(at, SCORED_TEXTS).fill_null("").to_pylist() for at in range(0, len(texts), SCORED_TEXTS)]
-            yield pa.array(np.concatenate([scorer.score(part) for part in parts]) if parts else [], pa.float64())
+            parts = (texts.slice(at, SCORED_TEXTS) for at in range(0, len(texts), SCORED_TEXTS))
+            scores = [scorer.score(part.fill_null("").to_pylist()) for part in parts]
+            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return F.arrow_udf(score, DoubleType())(text)

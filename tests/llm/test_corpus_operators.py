@@ -1,9 +1,11 @@
 """Corpus operators against brute force and exact round trips, on small made-up rows."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -470,3 +472,21 @@ def test_long_and_periodic_texts_give_few_regions(spark):
     assert (found[0].n_removed, found[0].n_spans, found[0].kept) == (500, 1, varied)
     assert (found[1].n_removed, found[1].n_spans) == (size, 1)
     assert (found[2].kept, found[3].n_removed) == ("start..end", 0)
+
+
+def test_passage_removal_holds_few_texts_in_memory_at_once():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(4000)]
+    rest, spans = pa.array([{"id": i} for i in range(len(texts))]), pa.array([[{"from": 0, "to": 100}]] * len(texts))
+    batch = pa.record_batch({"id": pa.array(range(len(texts))), "text": pa.array(texts), "rest": rest, "spans": spans})
+
+    def peak(rows) -> int:
+        tracemalloc.start()
+        try:
+            assert sum(part.num_rows for part in rows) >= len(texts)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(suffix_dedup._regions(iter([batch]), 200, 40)) < 40_000_000
+    assert peak(suffix_dedup._cut(iter([batch]), 200, True)) < 4_000_000
